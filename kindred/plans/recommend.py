@@ -115,3 +115,10 @@ def score_new_posts(spark: SparkSession, data_dir: str, cutoff: int | None = Non
     top = neighbours(w, k, min_score, queries=queries)
     return nest_recommendations(top, corpus.select("post_id", "title")).join(
         new_posts.select("post_id"), "post_id").select("post_id", "recommendations")
+
+
+def recommendation_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The recommender's JSON Lines output as raw text lines, one JSON object per post."""
+    out = out_dir or scratch_path(spark, "recommend-lines")
+    recommend(spark, data_dir, out)
+    return spark.read.text(f"{out}/recommendations").withColumnRenamed("value", "line")
