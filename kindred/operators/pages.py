@@ -8,16 +8,16 @@ Only the columns the parser needs cross into Python, and callers filter
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from kindred._worker import ship_by_value
 from kindred.functions import html as html_fn
-from kindred.functions.urls import with_resolved_url, with_site_root
+from kindred.functions import rfc3986
 
 ship_by_value(__name__)
 ship_by_value(html_fn.__name__)
+ship_by_value(rfc3986.__name__)
 
 POST_FIELDS = T.StructType([
     T.StructField("title", T.StringType()),
@@ -56,67 +56,68 @@ def parse_posts(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return pages.mapInArrow(_post_batches(html_col), schema)
 
 
-def _link_batches(kind: str):
+def _link_batches(kind: str, against_root: bool, keep_invalid: bool, with_domain: bool):
     def run(batches):
         for batch in batches:
             ids = batch.column("page_id").to_pylist()
             bases = batch.column("url").to_pylist()
             htmls = batch.column("html").to_pylist()
-            out_id, out_pos, out_href, out_base = [], [], [], []
-            for page_id, base, page in zip(ids, bases, htmls):
-                for pos, href in enumerate(html_fn.extract_links(page, kind)):
+            out_id, out_pos, out_href, out_url, out_domain = [], [], [], [], []
+            for page_id, page_url, page in zip(ids, bases, htmls):
+                base = rfc3986.site_root(page_url) if against_root else page_url
+                pos = 0
+                for href in html_fn.extract_links(page, kind):
+                    url = rfc3986.resolve(base, href)
+                    if url is None and not keep_invalid:
+                        continue
                     out_id.append(page_id)
                     out_pos.append(pos)
                     out_href.append(href)
-                    out_base.append(base)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_id, pa.int64()), pa.array(out_pos, pa.int32()), pa.array(out_href, pa.string()),
-                 pa.array(out_base, pa.string())],
-                names=["page_id", "raw_pos", "href", "base"])
+                    out_url.append(url)
+                    if with_domain:
+                        out_domain.append(rfc3986.host(url, lower=True))
+                    pos += 1
+            arrays = [pa.array(out_id, pa.int64()), pa.array(out_pos, pa.int32()),
+                      pa.array(out_href, pa.string()), pa.array(out_url, pa.string())]
+            if with_domain:
+                arrays.append(pa.array(out_domain, pa.string()))
+            yield pa.RecordBatch.from_arrays(arrays, names=LINK_COLUMNS[:len(arrays)])
     return run
 
 
+LINK_COLUMNS = ["page_id", "pos", "href", "url", "domain"]
 LINK_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()), T.StructField("raw_pos", T.IntegerType()),
-    T.StructField("href", T.StringType()), T.StructField("base", T.StringType())])
+    T.StructField("page_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("href", T.StringType()), T.StructField("url", T.StringType()),
+    T.StructField("domain", T.StringType())])
 
 
-def page_links_with_base(pages: DataFrame, kind: str) -> DataFrame:
-    """(page_id, raw_pos, href, base) for each selected link in document order; base is the page url."""
-    return pages.select("page_id", "url", "html").mapInArrow(_link_batches(kind), LINK_SCHEMA)
+def page_links(pages: DataFrame, kind: str, against_root: bool = False, keep_invalid: bool = False,
+               with_domain: bool = False) -> DataFrame:
+    """(page_id, pos, href, url[, domain]) for the selected links of each page, in document order.
 
-
-def _renumber(links: DataFrame) -> DataFrame:
-    """0-based position among the kept links of each page, document order kept.
-
-    A page's links all come from one parse, so the window per page is bounded
-    by the size of one page.
+    Each page is parsed once and its links are resolved in the same pass
+    (against the page url, or its site root), so ``pos`` numbers the emitted
+    links of a page without a shuffle.  Unresolvable links are skipped unless
+    ``keep_invalid``, in which case their url is null.  ``domain`` is the
+    lower-case host of the resolved url.
     """
-    w = Window.partitionBy("page_id").orderBy("raw_pos")
-    return links.withColumn("pos", (F.row_number().over(w) - 1).cast("int")).drop("raw_pos")
-
-
-def resolved_links(pages: DataFrame, kind: str, against_root: bool = False) -> DataFrame:
-    """(page_id, raw_pos, href, url): links resolved against the page url (or its site root)."""
-    links = page_links_with_base(pages, kind)
-    if against_root:
-        links = with_site_root(links, "base", "_kd_root").drop("base").withColumnRenamed("_kd_root", "base")
-    return with_resolved_url(links, "base", "href", "url").drop("base")
+    fields = LINK_SCHEMA.fields[:5 if with_domain else 4]
+    return pages.select("page_id", "url", "html").mapInArrow(
+        _link_batches(kind, against_root, keep_invalid, with_domain), T.StructType(fields))
 
 
-def extract_tag_links(index_pages: DataFrame) -> DataFrame:
-    """(page_id, pos, url): links whose href starts with '/t/', resolved against the site root."""
-    kept = resolved_links(index_pages, "tag", against_root=True).where(F.col("url").isNotNull())
-    return _renumber(kept).select("page_id", "pos", "url")
+def extract_tag_links(index_pages: DataFrame, with_domain: bool = False) -> DataFrame:
+    """(page_id, pos, url[, domain]): links whose href starts with '/t/', resolved against the site root."""
+    links = page_links(index_pages, "tag", against_root=True, with_domain=with_domain)
+    return links.drop("href")
 
 
 def extract_post_links(tag_pages: DataFrame) -> DataFrame:
     """(page_id, pos, url): hrefs of links with an aria-labelledby attribute, resolved; repeats kept."""
-    kept = resolved_links(tag_pages, "post").where(F.col("url").isNotNull())
-    return _renumber(kept).select("page_id", "pos", "url")
+    return page_links(tag_pages, "post").select("page_id", "pos", "url")
 
 
 def all_links_resolved(pages: DataFrame) -> DataFrame:
     """(page_id, pos, href, url) for every link with an href; invalid ones have a null url."""
-    return resolved_links(pages, "any").withColumnRenamed("raw_pos", "pos") \
-        .select("page_id", "pos", "href", "url")
+    return page_links(pages, "any", keep_invalid=True)

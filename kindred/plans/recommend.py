@@ -117,8 +117,12 @@ def score_new_posts(spark: SparkSession, data_dir: str, cutoff: int | None = Non
         new_posts.select("post_id"), "post_id").select("post_id", "recommendations")
 
 
-def recommendation_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The recommender's JSON Lines output as raw text lines, one JSON object per post."""
+def write_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the recommender into ``out_dir`` (overwritten) and return the JSON Lines read back.
+
+    Each line holds post_id, title and recommendations; a null title is
+    written as null and non-ASCII text appears as itself.
+    """
     out = out_dir or scratch_path(spark, "recommend-lines")
     recommend(spark, data_dir, out)
-    return spark.read.text(f"{out}/recommendations").withColumnRenamed("value", "line")
+    return rec_io.read_recommendations(spark, f"{out}/recommendations")

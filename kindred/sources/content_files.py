@@ -26,24 +26,45 @@ WRITE_REPORT = T.StructType([
     T.StructField("n_bytes", T.LongType()), T.StructField("error", T.StringType())])
 
 
-def _target(base: str, content_path: str, absolute_root: str | None) -> str:
-    if content_path.startswith("/"):
-        return content_path if absolute_root is None else absolute_root.rstrip("/") + content_path
-    return base.rstrip("/") + "/" + content_path
+def _open(root: str):
+    """(filesystem, path inside it) for a folder given as a plain path or a URI.
 
+    Only the root is parsed as a URI; file names are appended as plain
+    paths, so names with non-ASCII characters need no escaping.
+    """
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
+    if "://" not in root:
+        return pafs.LocalFileSystem(), root.rstrip("/")
+    fs, path = pafs.FileSystem.from_uri(root)
+    return fs, path.rstrip("/")
+
+
+class _Targets:
+    """Maps content paths to (filesystem, path): relative ones under ``base``, absolute ones
+    as given or under ``absolute_root``."""
 
-def _filesystem(uri: str):
-    return pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri)
+    def __init__(self, base: str, absolute_root: str | None):
+        self.base = _open(base)
+        self.absolute = _open(absolute_root) if absolute_root is not None else (pafs.LocalFileSystem(), "")
+
+    def __call__(self, content_path: str):
+        if content_path.startswith("/"):
+            fs, root = self.absolute
+            return fs, root + content_path
+        fs, root = self.base
+        return fs, root + "/" + content_path
 
 
 def _writer(base: str, absolute_root: str | None):
     def run(batches):
+        targets = _Targets(base, absolute_root)
         for batch in batches:
             paths, bodies = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             oks, sizes, errors = [], [], []
             for path, body in zip(paths, bodies):
                 try:
-                    fs, target = _filesystem(_target(base, path, absolute_root))
+                    fs, target = targets(path)
                     fs.create_dir(posixpath.dirname(target), recursive=True)
                     data = (body or "").encode("utf-8")
                     with fs.open_output_stream(target) as out:
@@ -51,7 +72,7 @@ def _writer(base: str, absolute_root: str | None):
                     oks.append(True)
                     sizes.append(len(data))
                     errors.append(None)
-                except Exception as exc:  # a failed file is reported, not fatal
+                except (OSError, ValueError, pa.ArrowException) as exc:
                     oks.append(False)
                     sizes.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
@@ -72,30 +93,28 @@ def write_content_files(bodies: DataFrame, base: str, absolute_root: str | None
     return bodies.select(F.col(path_col), F.col(body_col)).mapInArrow(_writer(base, absolute_root), WRITE_REPORT)
 
 
-def _lister(batches):
-    for batch in batches:
-        out_paths = []
-        for folder in batch.column(0).to_pylist():
-            fs, root = _filesystem(folder)
-            infos = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
-            prefix = root.rstrip("/") + "/"
-            out_paths += [folder.rstrip("/") + "/" + i.path[len(prefix):] for i in infos
-                          if i.type == pafs.FileType.File]
-        yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string())], names=["file"])
+def _lister(base: str):
+    def run(batches):
+        fs, root = _open(base)
+        for batch in batches:
+            out_paths = []
+            for folder in batch.column(0).to_pylist():
+                infos = fs.get_file_info(pafs.FileSelector(root + "/" + folder, recursive=True,
+                                                           allow_not_found=True))
+                out_paths += [i.path[len(root) + 1:] for i in infos if i.type == pafs.FileType.File]
+            yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string())], names=["content_path"])
+    return run
 
 
 def _reader(base: str):
-    prefix = base.rstrip("/") + "/"
-
     def run(batches):
+        fs, root = _open(base)
         for batch in batches:
-            files = batch.column(0).to_pylist()
+            rel = batch.column(0).to_pylist()
             texts = []
-            for f in files:
-                fs, target = _filesystem(f)
-                with fs.open_input_stream(target) as stream:
+            for name in rel:
+                with fs.open_input_stream(root + "/" + name) as stream:
                     texts.append(stream.read().decode("utf-8"))
-            rel = [f[len(prefix):] if f.startswith(prefix) else f for f in files]
             yield pa.RecordBatch.from_arrays([pa.array(rel, pa.string()), pa.array(texts, pa.string())],
                                              names=["content_path", "text"])
     return run
@@ -105,15 +124,18 @@ READ_SCHEMA = T.StructType([T.StructField("content_path", T.StringType()), T.Str
 
 
 def list_files(spark: SparkSession, base: str) -> DataFrame:
-    """(file) for every file under ``base``; each top-level folder is listed by its own task."""
-    top_fs, root = _filesystem(base)
-    top = top_fs.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
-    prefix = base.rstrip("/") + "/"
-    folders = [prefix + posixpath.basename(i.path) for i in top if i.type == pafs.FileType.Directory]
-    files = [prefix + posixpath.basename(i.path) for i in top if i.type == pafs.FileType.File]
+    """(content_path relative to ``base``) for every file under it, hidden names included.
+
+    The driver lists only the top level; each top-level folder is then
+    listed recursively by its own task.
+    """
+    fs, root = _open(base)
+    top = fs.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
+    folders = [posixpath.basename(i.path) for i in top if i.type == pafs.FileType.Directory]
+    files = [posixpath.basename(i.path) for i in top if i.type == pafs.FileType.File]
     listed = spark.createDataFrame([(f,) for f in folders], "folder string") \
-        .repartition(max(1, len(folders))).mapInArrow(_lister, "file string")
-    return listed.unionByName(spark.createDataFrame([(f,) for f in files], "file string"))
+        .repartition(max(1, len(folders))).mapInArrow(_lister(base), "content_path string")
+    return listed.unionByName(spark.createDataFrame([(f,) for f in files], "content_path string"))
 
 
 def read_content_files(spark: SparkSession, base: str, lower: bool = True) -> DataFrame:
@@ -123,17 +145,18 @@ def read_content_files(spark: SparkSession, base: str, lower: bool = True) -> Da
     """
     files = list_files(spark, base)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = files.repartition(n, "file").mapInArrow(_reader(base), READ_SCHEMA)
+    texts = files.repartition(n, "content_path").mapInArrow(_reader(base), READ_SCHEMA)
     return texts.withColumn("text", F.lower("text")) if lower else texts
 
 
 def _path_reader(base: str, absolute_root: str | None):
     def run(batches):
+        targets = _Targets(base, absolute_root)
         for batch in batches:
             paths = batch.column(0).to_pylist()
             texts = []
             for p in paths:
-                fs, target = _filesystem(_target(base, p, absolute_root))
+                fs, target = targets(p)
                 with fs.open_input_stream(target) as stream:
                     texts.append(stream.read().decode("utf-8"))
             yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())],

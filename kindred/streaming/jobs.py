@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kindred._worker import ship_by_value
-from kindred.functions.urls import with_resolved_url
 from kindred.operators import crawl as crawl_ops
 from kindred.operators import pages
 from kindred.sources.url_list import clean_url_lines
@@ -78,9 +77,8 @@ def start_extract_posts(log_stream: DataFrame, sink: str, checkpoint: str,
 
 def post_link_stream(tag_pages_stream: DataFrame) -> DataFrame:
     """(url, first_page_id) rows of resolved post links, before dedup."""
-    raw = pages.page_links_with_base(tag_pages_stream, "post")
-    resolved = with_resolved_url(raw, "base", "href", "url")
-    return resolved.where(F.col("url").isNotNull()).select("url", F.col("page_id").alias("first_page_id"))
+    links = pages.page_links(tag_pages_stream, "post")
+    return links.select("url", F.col("page_id").alias("first_page_id"))
 
 
 def start_discover_post_urls(tag_pages_stream: DataFrame, out: str, checkpoint: str,
