@@ -24,7 +24,9 @@ OVER_WEIGHTS = {
 STANDALONE = {
     "dedup_by_url": "dedup_by_url", "assign_post_ids": "assign_post_ids",
     "fetch_outcomes": "fetch_outcomes", "successful_fetches": "successful_fetches",
-    "read_pages": "read_pages",
+    "read_pages": "read_pages", "admit_new_urls": "admit_new_urls",
+    "next_fetch_batch": "next_fetch_batch", "read_url_list": "read_url_list",
+    "digest_fetch_log": "digest_fetch_log", "retry_schedule": "retry_schedule",
 }
 
 
