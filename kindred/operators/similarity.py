@@ -40,6 +40,8 @@ SCORE_DECIMALS = 9
 CHUNK_CELLS = 4_000_000
 # Non-zero weights per block that a tile task should hold at most.
 BLOCK_NNZ = 400_000
+# Tile partitions per executor core, at most.
+TASKS_PER_CORE = 4
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType(), False),
@@ -213,8 +215,12 @@ def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score:
         tiles = left.unionByName(right)
         n_tiles = left_blocks * right_blocks
     kernel = make_tile_kernel(right_blocks, symmetric, min_score, k, include_self)
-    # An explicit partition count keeps AQE from merging these CPU-heavy tasks.
-    return (tiles.repartition(n_tiles, "tile")
+    # An explicit partition count keeps AQE from merging these CPU-heavy tasks.  The
+    # number of tiles grows as B^2, so beyond a few tasks per core several tiles share
+    # a partition (each is still its own group) instead of creating B^2 tiny tasks.
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(n_tiles, max(shuffle_partitions, TASKS_PER_CORE * parallelism)))
+    return (tiles.repartition(partitions, "tile")
             .groupBy("tile").applyInArrow(kernel, PAIR_SCHEMA))
 
 
