@@ -83,11 +83,8 @@ def upsert_corpus(existing: DataFrame, batch_meta: DataFrame, bodies: DataFrame)
     """
     known = existing.select("url")
     fresh = dedup_by_url(batch_meta).join(known, "url", "left_anti")
-    next_id = existing.agg(F.coalesce(F.max("post_id") + 1, F.lit(0)).alias("_kd_next"))
-    numbered = assign_post_ids(fresh, id_col="_kd_local")
-    added = (numbered.crossJoin(next_id)
-             .withColumn("post_id", F.col("_kd_next") + F.col("_kd_local"))
-             .drop("_kd_next", "_kd_local"))
+    next_id = existing.agg(F.coalesce(F.max("post_id") + 1, F.lit(0)).alias("n")).first()["n"]
+    added = assign_post_ids(fresh, start=int(next_id))
     added = attach_content(added, bodies).withColumn("tags", split_tags())
     cols = [c for c in existing.columns]
     return existing.unionByName(added.select(*cols))

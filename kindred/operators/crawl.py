@@ -78,9 +78,11 @@ def host_fetch_slots(batch: DataFrame, policies: DataFrame, seed: int = 0,
     items = batch.join(pol, "domain", "left").withColumn(
         "delay_ms", F.coalesce(F.col("_kd_delay"), F.lit(DEFAULT_DELAY_MS)).cast("long"))
     ranked = rank_within_group(items, ["domain"], ["rank"], "_kd_k")
-    start = batch_start if batch_start is not None else F.col("_kd_start")
     if batch_start is None:
-        ranked = ranked.crossJoin(batch.agg(F.max("discovered_at").alias("_kd_start")))
+        # Default start: the latest discovery time in the batch, read once as a literal.
+        latest = batch.agg(F.max("discovered_at").alias("t")).first()["t"]
+        batch_start = F.lit(latest).cast("timestamp")
+    start = batch_start
     ready = plus_ms(F.col("last_request_at"), F.col("delay_ms"))
     first_slot = F.when(F.col("last_request_at").isNull(), start).otherwise(F.greatest(ready, start))
     offset = ((F.col("_kd_k") - 1) * F.col("delay_ms")).cast("long")

@@ -50,19 +50,18 @@ def corpus_size(corpus: DataFrame) -> DataFrame:
     return corpus.agg(F.count(F.lit(1)).cast("long").alias("n_posts"))
 
 
-def _bound(value: int | float, n: "F.Column") -> "F.Column":
-    return F.lit(value) if isinstance(value, int) else F.lit(float(value)) * n
+def _bound(value: int | float, n: int) -> "F.Column":
+    return F.lit(value) if isinstance(value, int) else F.lit(float(value)) * F.lit(n)
 
 
 def vocabulary(tf: DataFrame, n_posts: DataFrame, min_df: int | float = MIN_DF,
                max_df: int | float = MAX_DF, with_ids: bool = True) -> DataFrame:
     """(term, [term_id,] df, idf) for the kept terms; ids follow code-point order."""
-    n = F.col("n_posts")
+    # N is one number: read it once and use it as a literal.
+    n = int(n_posts.first()["n_posts"])
     dfs = tf.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("df"))
-    kept = (dfs.crossJoin(n_posts)
-            .where((F.col("df") >= _bound(min_df, n)) & (F.col("df") <= _bound(max_df, n)))
-            .withColumn("idf", F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
-            .drop("n_posts"))
+    kept = (dfs.where((F.col("df") >= _bound(min_df, n)) & (F.col("df") <= _bound(max_df, n)))
+            .withColumn("idf", F.log(F.lit(1.0 + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)))
     if not with_ids:
         return kept
     return with_dense_index(kept, ["term"], "term_id").select("term", "term_id", "df", "idf")
@@ -79,4 +78,5 @@ def tfidf(tf: DataFrame, vocab: DataFrame, id_col: str = "post_id") -> DataFrame
 
 def corpus_shape(n_posts: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row: number of posts and number of kept terms."""
-    return n_posts.crossJoin(vocab.agg(F.count(F.lit(1)).cast("long").alias("n_terms")))
+    n_terms = vocab.count()
+    return n_posts.select("n_posts", F.lit(n_terms).cast("long").alias("n_terms"))
