@@ -257,3 +257,42 @@ def top_k_neighbours(vectors: DataFrame, k: int = TOP_K, min_score: float = MIN_
         raise ValueError("min_score must be positive")
     pairs = pair_scores(vectors, queries, min_score=min_score, k=k)
     return top_k_from_pairs(pairs, k, min_score)
+
+
+def term_join_pairs(weights: DataFrame, vocab: DataFrame, min_score: float = MIN_SCORE,
+                    prefix_filter: bool = True) -> DataFrame:
+    """All ordered pairs of distinct posts with round(score, 9) >= min_score, by joins only.
+
+    The second exact strategy, written purely as DataFrame joins and
+    aggregations.  Candidates are pairs that share a term; with
+    ``prefix_filter`` a post's terms are taken in (df desc, term) order and the
+    longest leading run whose squared weights sum to less than min_score^2 is
+    not indexed.  By Cauchy-Schwarz a pair reaching the threshold shares an
+    indexed term, so no pair is lost, while the most common terms - those that
+    make a plain term join emit df^2 rows - mostly drop out of the join.
+    Candidates are then rescored exactly on their full vectors.
+    """
+    if min_score <= 0:
+        raise ValueError("min_score must be positive")
+    w = weights.select("post_id", "term_id", "weight")
+    if prefix_filter:
+        run = (Window.partitionBy("post_id").orderBy(F.col("df").desc(), F.col("term_id"))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        # A margin below min_score keeps pairs whose rounded score equals it.
+        cut = (min_score - 10.0 ** -SCORE_DECIMALS) ** 2
+        indexed = (w.join(vocab.select("term_id", "df"), "term_id")
+                   .withColumn("_kd_run", F.sum(F.col("weight") * F.col("weight")).over(run))
+                   .where(F.col("_kd_run") >= F.lit(cut)).select("post_id", "term_id"))
+    else:
+        indexed = w.select("post_id", "term_id")
+    a = indexed.select(F.col("post_id").alias("_kd_a"), "term_id")
+    b = indexed.select(F.col("post_id").alias("_kd_b"), "term_id")
+    candidates = a.join(b, "term_id").where(F.col("_kd_a") < F.col("_kd_b")).select("_kd_a", "_kd_b").distinct()
+    wa = w.select(F.col("post_id").alias("_kd_a"), "term_id", F.col("weight").alias("_kd_wa"))
+    wb = w.select(F.col("post_id").alias("_kd_b"), "term_id", F.col("weight").alias("_kd_wb"))
+    scored = (candidates.join(wa, "_kd_a").join(wb, ["_kd_b", "term_id"])
+              .groupBy("_kd_a", "_kd_b").agg(F.sum(F.col("_kd_wa") * F.col("_kd_wb")).alias("score")))
+    kept = _rounded(scored).where(F.col("score") >= min_score)
+    forward = kept.select(F.col("_kd_a").alias("post_id"), F.col("_kd_b").alias("id"), "score")
+    backward = kept.select(F.col("_kd_b").alias("post_id"), F.col("_kd_a").alias("id"), "score")
+    return forward.unionByName(backward)

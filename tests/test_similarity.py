@@ -92,3 +92,34 @@ def test_min_score_must_be_positive(spark):
     _, vectors = _weights(spark, 1)
     with pytest.raises(ValueError):
         sim.similar_pairs(vectors, 0.0)
+
+
+def _weights_table(spark, seed):
+    dense, _ = _weights(spark, seed)
+    rows = [(int(i), int(t), float(dense[i, t])) for i, t in zip(*np.nonzero(dense))]
+    weights = spark.createDataFrame(rows, "post_id long, term_id long, weight double")
+    vocab = weights.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
+    return dense, weights, vocab
+
+
+@pytest.mark.parametrize("prefix_filter", [True, False])
+@pytest.mark.parametrize("min_score", [0.2, 0.5])
+def test_term_join_equals_brute_force(spark, prefix_filter, min_score):
+    dense, weights, vocab = _weights_table(spark, 17)
+    got = {(r["post_id"], r["id"]): r["score"]
+           for r in sim.term_join_pairs(weights, vocab, min_score, prefix_filter).collect()}
+    want = _brute_pairs(dense, min_score)
+    assert set(got) == set(want)
+    for key, score in want.items():
+        assert abs(got[key] - score) < 1e-9
+
+
+def test_term_join_equals_tiled_on_corpus(spark, data_root):
+    import os
+    from kindred.plans.recommend import Lexicon, fit_weights, read_corpus
+    folder = os.path.join(data_root, "sf0.01")
+    w = fit_weights(read_corpus(spark, folder), Lexicon.read(spark, folder))
+    tiled = sorted(map(tuple, sim.similar_pairs(w.vectors).collect()))
+    joined = sorted(map(tuple, sim.term_join_pairs(w.weights, w.vocab).collect()))
+    assert [r[:2] for r in tiled] == [r[:2] for r in joined]
+    assert all(abs(x[2] - y[2]) < 1e-9 for x, y in zip(tiled, joined))
