@@ -24,12 +24,18 @@ SEEN_STATE = "seen boolean"
 
 def _first_arrival_fn(order: list[str]):
     def emit_once(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if state.exists or not frames:
+        # Keep only the running first row, so a key holding a large share of a
+        # micro-batch never has all its rows in memory at once.
+        best = None
+        for batch in batches:
+            if len(batch):
+                head = batch.sort_values(order, kind="stable").iloc[:1]
+                best = head if best is None else \
+                    pd.concat([best, head], ignore_index=True).sort_values(order, kind="stable").iloc[:1]
+        if state.exists or best is None:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
         state.update((True,))
-        yield rows.iloc[:1]
+        yield best
     return emit_once
 
 
