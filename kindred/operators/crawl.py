@@ -104,14 +104,18 @@ def is_success() -> Column:
 
 
 def distinct_fetches(log: DataFrame) -> DataFrame:
-    """One row per fetch_id; rows repeated under one fetch_id are exact copies."""
-    return log.dropDuplicates(["fetch_id"])
+    """One row per fetch_id; rows repeated under one fetch_id are exact copies.
+
+    Because repeats are exact copies, a plain ``distinct`` gives the same rows
+    as deduplicating on fetch_id, and runs as a hash aggregation with map-side
+    combine instead of sorting every page by fetch_id.
+    """
+    return log.distinct()
 
 
 def successful_fetches(log: DataFrame) -> DataFrame:
     """Fetches with status exactly 200 and no error, one row per fetch_id."""
-    return distinct_fetches(log.where(is_success())) \
-        .select("fetch_id", "url", "attempt", "fetched_at", "html")
+    return distinct_fetches(log.where(is_success()).select("fetch_id", "url", "attempt", "fetched_at", "html"))
 
 
 def outcome_columns(ok_attempt: Column, max_counted: Column) -> tuple[Column, Column]:

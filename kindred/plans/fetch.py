@@ -30,8 +30,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored fetches as pages: one row per fetch_id, text unchanged, no status filter."""
-    return ops.distinct_fetches(_log(spark, data_dir)) \
-        .select("fetch_id", "url", "status", "error", "fetched_at", "html")
+    return ops.distinct_fetches(_log(spark, data_dir)
+                                .select("fetch_id", "url", "status", "error", "fetched_at", "html"))
 
 
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
