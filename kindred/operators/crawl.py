@@ -180,3 +180,26 @@ def frontier_items(urls: DataFrame) -> DataFrame:
     """Items from url, depth, discovered_at and the recomputed ``domain`` (null when the URL is invalid)."""
     return urls.select("url", "depth", F.col("depth").alias("priority"), "domain",
                        "discovered_at", F.col("domain").isNotNull().alias("valid"))
+
+
+def host_fetch_summary(log: DataFrame) -> DataFrame:
+    """Per host: attempts delivered, distinct urls, and urls per outcome.
+
+    Outcomes are those of :func:`fetch_outcomes`.  Rows are first reduced per
+    url (with map-side combine), then per host, so a host holding a large
+    share of the log is summed in partial aggregates rather than in one task.
+    """
+    counted = F.col("attempt") <= MAX_ATTEMPTS
+    per_url = log.distinct().groupBy("domain", "url").agg(
+        F.count(F.lit(1)).alias("_kd_rows"),
+        F.min(F.when(counted & is_success(), F.col("attempt"))).alias("_kd_ok"),
+        F.max(F.when(counted, F.col("attempt"))).alias("_kd_max"))
+    outcome, _ = outcome_columns(F.col("_kd_ok"), F.col("_kd_max"))
+    per_url = per_url.withColumn("_kd_outcome", outcome)
+
+    def n_with(value: str):
+        return F.count(F.when(F.col("_kd_outcome") == value, F.lit(1))).cast("long").alias(f"n_{value}")
+
+    return per_url.groupBy("domain").agg(
+        F.sum("_kd_rows").cast("long").alias("n_attempts"), F.count(F.lit(1)).cast("long").alias("n_urls"),
+        n_with("ok"), n_with("retry"), n_with("failed"))

@@ -53,6 +53,11 @@ def digest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return written.select("url", "outcome", "attempts_seen", "ok_attempt", "retry_after_ms", "fetch_id", "html")
 
 
+def host_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: attempts, distinct urls and how many urls are ok, waiting for a retry or failed."""
+    return ops.host_fetch_summary(_log(spark, data_dir))
+
+
 def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.retry_schedule(ops.digest_fetch_log(_log(spark, data_dir)))
 

@@ -19,6 +19,7 @@ OVER_WEIGHTS = {
     "term_counts": "term_counts", "vocabulary": "vocabulary", "idf": "idf", "tfidf": "tfidf",
     "corpus_shape": "corpus_shape", "cosine_pairs": "cosine_pairs", "similar_pairs": "similar_pairs",
     "top_k_neighbours": "top_k_neighbours", "attach_titles": "attach_titles",
+    "missing_bodies": "missing_bodies",
 }
 # Statements that stand alone.
 STANDALONE = {
@@ -27,6 +28,7 @@ STANDALONE = {
     "read_pages": "read_pages", "admit_new_urls": "admit_new_urls",
     "next_fetch_batch": "next_fetch_batch", "read_url_list": "read_url_list",
     "digest_fetch_log": "digest_fetch_log", "retry_schedule": "retry_schedule",
+    "host_fetch_summary": "host_fetch_summary",
 }
 
 
