@@ -7,7 +7,7 @@ import random
 
 from kindred.functions import html
 from kindred.operators import crawl as ops
-from kindred.operators.paths import assign_content_paths
+from kindred.operators.paths import assign_content_paths, assign_in_order
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -99,3 +99,18 @@ def test_extract_links_kinds():
     assert html.extract_links(page, "tag") == ["/t/go#top", "/t/"]
     assert html.extract_links(page, "post") == [" ../p "]
     assert html.extract_links(page, "any") == ["/t/go#top", "/x", " ../p ", "/t/"]
+
+
+def test_content_paths_equal_sequential_rule(spark):
+    rng = random.Random(9)
+    # Slugs chosen to collide: plain repeats, numbered look-alikes and '.txt' endings.
+    names = ["a", "a", "a_1", "a_2", "a.txt", "b", "b", "b", "c_1", "c", "post", "d.txt", "d.txt", "e_1_1", "e"]
+    urls = [f"https://h.example/x{i}/{rng.choice(names)}" for i in range(300)]
+    order = list(range(300))
+    rng.shuffle(order)
+    df = spark.createDataFrame(list(zip(order, urls)), "row_no long, url string")
+    got = {r["row_no"]: r["content_path"] for r in assign_content_paths(df, "row_no").collect()}
+    by_order = sorted(zip(order, urls))
+    want = dict(zip([o for o, _ in by_order], assign_in_order([u.rsplit("/", 1)[1] for _, u in by_order])))
+    assert got == want
+    assert len(set(got.values())) == 300
