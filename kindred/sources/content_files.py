@@ -93,16 +93,21 @@ def write_content_files(bodies: DataFrame, base: str, absolute_root: str | None
     return bodies.select(F.col(path_col), F.col(body_col)).mapInArrow(_writer(base, absolute_root), WRITE_REPORT)
 
 
-def _lister(base: str):
+def _lister(base: str, recursive: bool):
+    """Lists each folder (relative to ``base``): (is_dir, path) for its entries."""
     def run(batches):
         fs, root = _open(base)
         for batch in batches:
-            out_paths = []
+            dirs, paths = [], []
             for folder in batch.column(0).to_pylist():
-                infos = fs.get_file_info(pafs.FileSelector(root + "/" + folder, recursive=True,
+                infos = fs.get_file_info(pafs.FileSelector(root + "/" + folder, recursive=recursive,
                                                            allow_not_found=True))
-                out_paths += [i.path[len(root) + 1:] for i in infos if i.type == pafs.FileType.File]
-            yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string())], names=["content_path"])
+                for i in infos:
+                    if i.type == pafs.FileType.File or (not recursive and i.type == pafs.FileType.Directory):
+                        dirs.append(i.type == pafs.FileType.Directory)
+                        paths.append(i.path[len(root) + 1:])
+            yield pa.RecordBatch.from_arrays([pa.array(dirs, pa.bool_()), pa.array(paths, pa.string())],
+                                             names=["is_dir", "path"])
     return run
 
 
@@ -123,19 +128,31 @@ def _reader(base: str):
 READ_SCHEMA = T.StructType([T.StructField("content_path", T.StringType()), T.StructField("text", T.StringType())])
 
 
-def list_files(spark: SparkSession, base: str) -> DataFrame:
+LISTING = "is_dir boolean, path string"
+
+
+def list_files(spark: SparkSession, base: str, fan_out_levels: int = 2) -> DataFrame:
     """(content_path relative to ``base``) for every file under it, hidden names included.
 
-    The driver lists only the top level; each top-level folder is then
-    listed recursively by its own task.
+    The driver lists only the top level.  The next ``fan_out_levels - 1``
+    levels are listed one folder per task, and the folders found below them
+    are then listed recursively, again one per task, so a single top-level
+    folder holding every file (``posts/``) does not put the whole listing in
+    one task.
     """
     fs, root = _open(base)
     top = fs.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
-    folders = [posixpath.basename(i.path) for i in top if i.type == pafs.FileType.Directory]
-    files = [posixpath.basename(i.path) for i in top if i.type == pafs.FileType.File]
-    listed = spark.createDataFrame([(f,) for f in folders], "folder string") \
-        .repartition(max(1, len(folders))).mapInArrow(_lister(base), "content_path string")
-    return listed.unionByName(spark.createDataFrame([(f,) for f in files], "content_path string"))
+    folders = spark.createDataFrame([(posixpath.basename(i.path),) for i in top
+                                     if i.type == pafs.FileType.Directory], "folder string")
+    files = spark.createDataFrame([(posixpath.basename(i.path),) for i in top if i.type == pafs.FileType.File],
+                                  "content_path string")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for _ in range(max(0, fan_out_levels - 1)):
+        level = folders.repartition(n).mapInArrow(_lister(base, recursive=False), LISTING).checkpoint()
+        files = files.unionByName(level.where(~F.col("is_dir")).select(F.col("path").alias("content_path")))
+        folders = level.where(F.col("is_dir")).select(F.col("path").alias("folder"))
+    deep = folders.repartition(n).mapInArrow(_lister(base, recursive=True), LISTING)
+    return files.unionByName(deep.select(F.col("path").alias("content_path")))
 
 
 def read_content_files(spark: SparkSession, base: str, lower: bool = True) -> DataFrame:
