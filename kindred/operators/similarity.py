@@ -7,9 +7,10 @@ blocks, and every block pair (i <= j) is sent to one task.  A task builds
 dense sub-matrices over the terms both blocks use and multiplies them with
 BLAS, a chunk of rows at a time, so its memory is bounded by the chunk
 budget whatever the block contents.  Only scores that can pass the threshold
-leave the task; for top-k, only each post's best k from that tile (plus exact
-ties at the k-th place), which is enough because the global top k of a post
-is contained in the union of its per-tile top k under the same total order.
+leave the task; for top-k, only each post's best k from that tile, ranked by
+the rounded score and id exactly as the merge ranks them, which is enough
+because the global top k of a post is contained in the union of its per-tile
+top k under the same total order.
 A window over (post) then merges the tiles.
 
 Shuffle volume is B x (non-zero weights); nothing is collected or broadcast.
@@ -78,21 +79,23 @@ def _dense(rows_idx, cols, vals, lo, hi, width):
     return m
 
 
-def _local_top_k(a: np.ndarray, b: np.ndarray, s: np.ndarray, k: int):
-    """Per a: the k best (rounded score desc, b asc), plus exact ties with the k-th."""
+def _local_top_k(a: np.ndarray, b: np.ndarray, r: np.ndarray, k: int):
+    """Per a: the k best by (rounded score desc, b asc), at most k rows.
+
+    ``r`` is already rounded and is what the final ranking sees, so this is
+    the same total order as the merge; ties never widen the selection, and a
+    post with many equal-scoring partners (copies) still emits k rows per tile.
+    """
     if len(a) == 0:
-        return a, b, s
-    r = _round(s)
+        return a, b, r
     order = np.lexsort((b, -r, a))
-    a, b, s, r = a[order], b[order], s[order], r[order]
+    a, b, r = a[order], b[order], r[order]
     first = np.r_[True, a[1:] != a[:-1]]
     starts = np.flatnonzero(first)
-    ends = np.r_[starts[1:], len(a)]
     group = np.cumsum(first) - 1
     rank = np.arange(len(a)) - starts[group]
-    kth = np.minimum(starts + k - 1, ends - 1)
-    keep = (rank < k) | (r >= r[kth[group]] - 10.0 ** -SCORE_DECIMALS)
-    return a[keep], b[keep], s[keep]
+    keep = rank < k
+    return a[keep], b[keep], r[keep]
 
 
 def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k: int | None,
@@ -156,7 +159,8 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
                 out_s += [v, v] if mirror else [v]
         a, b, s = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)
         if k is not None:
-            a, b, s = _local_top_k(a, b, s, k)
+            # Scores leave the task rounded, exactly as the merge ranks them.
+            a, b, s = _local_top_k(a, b, _round(s), k)
         return pa.table({"post_id": pa.array(a, pa.int64()), "id": pa.array(b, pa.int64()),
                          "score": pa.array(s, pa.float64())})
 
@@ -170,6 +174,13 @@ def _block_count(vectors: DataFrame) -> tuple[int, int]:
     return n, nnz
 
 
+def symmetric_blocks(n: int, nnz: int, parallelism: int, block_nnz: int = BLOCK_NNZ) -> int:
+    """Blocks B for an all-pairs run: enough that a block holds about ``block_nnz`` weights,
+    and enough that the B(B+1)/2 tiles keep every core busy."""
+    b_min = math.ceil(math.sqrt(4 * parallelism))
+    return max(1, min(n, max(math.ceil(nnz / block_nnz), b_min)))
+
+
 def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score: float = MIN_SCORE,
                 k: int | None = None, include_self: bool = False, block_nnz: int = BLOCK_NNZ) -> DataFrame:
     """Raw cosine scores (post_id, id, score) between ``queries`` and ``vectors``.
@@ -187,8 +198,7 @@ def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score:
         return spark.createDataFrame([], PAIR_SCHEMA)
     symmetric = queries is None
     if symmetric:
-        b_min = math.ceil(math.sqrt(4 * parallelism))
-        blocks = max(1, min(n, max(math.ceil(nnz / block_nnz), b_min)))
+        blocks = symmetric_blocks(n, nnz, parallelism, block_nnz)
         right_blocks = blocks
         blk = F.pmod(F.xxhash64("post_id"), F.lit(blocks)).cast("int")
         x = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_kd_x")

@@ -123,3 +123,23 @@ def test_term_join_equals_tiled_on_corpus(spark, data_root):
     joined = sorted(map(tuple, sim.term_join_pairs(w.weights, w.vocab).collect()))
     assert [r[:2] for r in tiled] == [r[:2] for r in joined]
     assert all(abs(x[2] - y[2]) < 1e-9 for x, y in zip(tiled, joined))
+
+
+def test_copies_emit_at_most_k_per_tile(spark):
+    # Forty identical made-up vectors plus a few others: every copy ties with every other at 1.0.
+    rows = [(i, t, w) for i in range(40) for t, w in [(0, 0.6), (1, 0.8)]]
+    rows += [(40 + i, 2 + i, 1.0) for i in range(5)]
+    vectors = sim.post_vectors(spark.createDataFrame(rows, "post_id long, term_id long, weight double"))
+    pairs = sim.pair_scores(vectors, min_score=0.4, k=5, block_nnz=10)
+    per_post = {r["post_id"]: r["n"] for r in pairs.groupBy("post_id").count().withColumnRenamed("count", "n").collect()}
+    # A post meets each of the B blocks in one tile and keeps at most k rows per tile.
+    blocks = sim.symmetric_blocks(45, 90, spark.sparkContext.defaultParallelism, 10)
+    assert max(per_post.values()) <= 5 * blocks
+    top = sim.top_k_from_pairs(pairs, 5, 0.4).collect()
+    got = {}
+    for r in top:
+        got.setdefault(r["post_id"], []).append((r["rank"], r["id"]))
+    for post, ranked in got.items():
+        expected = [i for i in range(40) if i != post][:5]
+        assert [i for _, i in sorted(ranked)] == expected
+    assert set(got) == set(range(40))
