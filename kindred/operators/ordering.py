@@ -70,7 +70,3 @@ def bounded_rows(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
     return df.limit(limit + 1).count() <= limit
 
-
-def broadcast_if_bounded(df: DataFrame, limit: int) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if bounded_rows(df, limit) else df
