@@ -43,6 +43,12 @@ CHUNK_CELLS = 4_000_000
 BLOCK_NNZ = 400_000
 # Tile partitions per executor core, at most.
 TASKS_PER_CORE = 4
+# Products of one left and one right weight that the sparse path holds at once.
+SPARSE_PRODUCTS = 8_000_000
+# One sparse product costs about as much time as this many dense multiply-adds (BLAS is
+# that much faster per operation; measured on blocks of 1,000-2,700 posts with Zipf-like
+# terms).  The sparse path wins only for very sparse blocks with few shared terms.
+SPARSE_COST_RATIO = 3000
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType(), False),
@@ -98,12 +104,48 @@ def _local_top_k(a: np.ndarray, b: np.ndarray, r: np.ndarray, k: int):
     return a[keep], b[keep], r[keep]
 
 
+def _sparse_products(lr, lc, lw, rr, rc, rw, n_left: int, n_right: int):
+    """Yield (left row, right row, score) chunks of the sparse product over shared terms.
+
+    Right entries are sorted by term; each left entry meets the right entries
+    of its term.  Left rows are taken in groups whose products fit the budget,
+    so every (left, right) sum is complete within one chunk.
+    """
+    order = np.argsort(rc, kind="stable")
+    rr_s, rc_s, rw_s = rr[order], rc[order], rw[order]
+    starts = np.searchsorted(rc_s, lc, "left")
+    counts = np.searchsorted(rc_s, lc, "right") - starts
+    row_cost = np.cumsum(np.bincount(lr, weights=counts, minlength=n_left))
+    lo = 0
+    while lo < n_left:
+        done = row_cost[lo - 1] if lo else 0.0
+        hi = max(lo + 1, int(np.searchsorted(row_cost, done + SPARSE_PRODUCTS, "right")))
+        e_lo, e_hi = np.searchsorted(lr, lo), np.searchsorted(lr, hi)
+        c = counts[e_lo:e_hi]
+        total = int(c.sum())
+        if total:
+            entry = np.repeat(np.arange(e_lo, e_hi), c)
+            offset = np.arange(total) - np.repeat(np.cumsum(c) - c, c)
+            partner = np.repeat(starts[e_lo:e_hi], c) + offset
+            key = lr[entry].astype(np.int64) * n_right + rr_s[partner]
+            keys, inverse = np.unique(key, return_inverse=True)
+            yield keys // n_right, keys % n_right, np.bincount(inverse, weights=lw[entry] * rw_s[partner])
+        lo = hi
+
+
+def _sparse_cost(lc, rc) -> int:
+    rc_sorted = np.sort(rc)
+    return int((np.searchsorted(rc_sorted, lc, "right") - np.searchsorted(rc_sorted, lc, "left")).sum())
+
+
 def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k: int | None,
-                     include_self: bool):
+                     include_self: bool, product: str = "auto"):
     """Build the per-tile function for ``applyInArrow``.
 
     Input rows: tile, side ('L'/'R' block membership via blk), post_id, terms, weights.
-    Output rows: (post_id, id, score) with raw scores.
+    Output rows: (post_id, id, score) with raw scores (rounded ones for top-k).
+    ``product`` picks dense sub-matrix products, the sparse product, or
+    (``auto``) whichever costs less for the tile.
     """
     cut = min_score - 10.0 ** -SCORE_DECIMALS if min_score > 0 else 0.0
 
@@ -137,9 +179,24 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
         lr, lc, lw = lr[lm], np.searchsorted(common, lt[lm]), lw[lm]
         rr, rc, rw = rr[rm], np.searchsorted(common, rt[rm]), rw[rm]
         lids, rids = ids[left_rows], ids[right_rows]
-        step = max(1, CHUNK_CELLS // len(common))
         out_a, out_b, out_s = [], [], []
-        for r0 in range(0, len(right_rows), step):
+        use_sparse = product == "sparse" or (
+            product == "auto"
+            and _sparse_cost(lc, rc) * SPARSE_COST_RATIO < len(left_rows) * len(right_rows) * len(common))
+        if use_sparse:
+            # Diagonal tiles are computed in both directions directly; others are mirrored.
+            mirror = symmetric and not diagonal
+            for li, ri, v in _sparse_products(lr, lc, lw, rr, rc, rw, len(left_rows), len(right_rows)):
+                hit = v >= cut if min_score > 0 else v > 0
+                a, b = lids[li], rids[ri]
+                if not include_self:
+                    hit &= a != b
+                a, b, v = a[hit], b[hit], v[hit]
+                out_a += [a, b] if mirror else [a]
+                out_b += [b, a] if mirror else [b]
+                out_s += [v, v] if mirror else [v]
+        step = max(1, CHUNK_CELLS // len(common))
+        for r0 in range(0, len(right_rows) if not use_sparse else 0, step):
             r1 = min(len(right_rows), r0 + step)
             rmat = _dense(rr, rc, rw, r0, r1, len(common))
             for l0 in range(0, len(left_rows), step):
@@ -157,6 +214,8 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
                 out_a += [a, b] if mirror else [a]
                 out_b += [b, a] if mirror else [b]
                 out_s += [v, v] if mirror else [v]
+        if not out_a:
+            return empty
         a, b, s = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)
         if k is not None:
             # Scores leave the task rounded, exactly as the merge ranks them.
@@ -182,7 +241,8 @@ def symmetric_blocks(n: int, nnz: int, parallelism: int, block_nnz: int = BLOCK_
 
 
 def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score: float = MIN_SCORE,
-                k: int | None = None, include_self: bool = False, block_nnz: int = BLOCK_NNZ) -> DataFrame:
+                k: int | None = None, include_self: bool = False, block_nnz: int = BLOCK_NNZ,
+                product: str = "auto") -> DataFrame:
     """Raw cosine scores (post_id, id, score) between ``queries`` and ``vectors``.
 
     Without ``queries`` every post is scored against every other post, and
@@ -224,7 +284,7 @@ def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score:
                          F.lit(1).alias("side"), "blk", "post_id", "terms", "weights"))
         tiles = left.unionByName(right)
         n_tiles = left_blocks * right_blocks
-    kernel = make_tile_kernel(right_blocks, symmetric, min_score, k, include_self)
+    kernel = make_tile_kernel(right_blocks, symmetric, min_score, k, include_self, product)
     # An explicit partition count keeps AQE from merging these CPU-heavy tasks.  The
     # number of tiles grows as B^2, so beyond a few tasks per core several tiles share
     # a partition (each is still its own group) instead of creating B^2 tiny tasks.

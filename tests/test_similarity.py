@@ -35,11 +35,12 @@ def _brute_pairs(dense, min_score):
             if a != b and s[a, b] >= min_score}
 
 
+@pytest.mark.parametrize("product", ["dense", "sparse", "auto"])
 @pytest.mark.parametrize("block_nnz", [10, 50, 10_000])
-def test_similar_pairs_equal_brute_force(spark, block_nnz):
+def test_similar_pairs_equal_brute_force(spark, block_nnz, product):
     dense, vectors = _weights(spark, 7)
     got = {(r["post_id"], r["id"]): r["score"]
-           for r in sim.pair_scores(vectors, min_score=0.2, block_nnz=block_nnz)
+           for r in sim.pair_scores(vectors, min_score=0.2, block_nnz=block_nnz, product=product)
            .withColumn("score", F.round("score", 9)).where(F.col("score") >= 0.2).collect()}
     want = _brute_pairs(dense, 0.2)
     assert set(got) == set(want)
@@ -48,10 +49,11 @@ def test_similar_pairs_equal_brute_force(spark, block_nnz):
     assert got[(0, 1)] == pytest.approx(1.0) and got[(1, 0)] == pytest.approx(1.0)
 
 
+@pytest.mark.parametrize("product", ["dense", "sparse"])
 @pytest.mark.parametrize("block_nnz", [10, 10_000])
-def test_top_k_equal_brute_force(spark, block_nnz):
+def test_top_k_equal_brute_force(spark, block_nnz, product):
     dense, vectors = _weights(spark, 11)
-    pairs = sim.pair_scores(vectors, min_score=0.1, k=3, block_nnz=block_nnz)
+    pairs = sim.pair_scores(vectors, min_score=0.1, k=3, block_nnz=block_nnz, product=product)
     got = sorted((r["post_id"], r["rank"], r["id"]) for r in sim.top_k_from_pairs(pairs, 3, 0.1).collect())
     s = np.round(dense @ dense.T, 9)
     want = []
@@ -61,11 +63,12 @@ def test_top_k_equal_brute_force(spark, block_nnz):
     assert got == sorted(want)
 
 
-def test_queries_against_corpus(spark):
+@pytest.mark.parametrize("product", ["dense", "sparse"])
+def test_queries_against_corpus(spark, product):
     dense, vectors = _weights(spark, 3)
     queries = vectors.where(F.col("post_id") >= 50)
-    got = {(r["post_id"], r["id"]) for r in sim.pair_scores(vectors, queries, min_score=0.0,
-                                                             include_self=True, block_nnz=20).collect()}
+    got = {(r["post_id"], r["id"]) for r in sim.pair_scores(vectors, queries, min_score=0.0, include_self=True,
+                                                             block_nnz=20, product=product).collect()}
     s = dense @ dense.T
     want = {(a, b) for a in range(50, N_POSTS) for b in range(N_POSTS) if s[a, b] > 0}
     assert got == want
@@ -143,3 +146,23 @@ def test_copies_emit_at_most_k_per_tile(spark):
         expected = [i for i in range(40) if i != post][:5]
         assert [i for _, i in sorted(ranked)] == expected
     assert set(got) == set(range(40))
+
+
+def test_sparse_product_chunks_equal_dense(monkeypatch):
+    rng = np.random.default_rng(21)
+    left = np.where(rng.random((30, 12)) < 0.3, rng.random((30, 12)), 0.0)
+    right = np.where(rng.random((25, 12)) < 0.3, rng.random((25, 12)), 0.0)
+    lr, lc = np.nonzero(left)
+    rr, rc = np.nonzero(right)
+    want = left @ right.T
+    for budget in (1, 7, 10_000):
+        monkeypatch.setattr(sim, "SPARSE_PRODUCTS", budget)
+        got = np.zeros_like(want)
+        seen = set()
+        for li, ri, v in sim._sparse_products(lr, lc, left[lr, lc], rr, rc, right[rr, rc], 30, 25):
+            for a, b, s in zip(li, ri, v):
+                assert (a, b) not in seen
+                seen.add((a, b))
+                got[a, b] = s
+        assert np.allclose(got, want)
+        assert seen == {tuple(x) for x in zip(*np.nonzero(want))}
