@@ -35,10 +35,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches with status exactly 200 and no error, one row per fetch_id."""
     return ops.successful_fetches(_log(spark, data_dir))
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per url: ok at the first success within three attempts, retry with its wait, or failed."""
     return ops.fetch_outcomes(_log(spark, data_dir))
 
 
@@ -59,6 +61,7 @@ def host_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urls to fetch again with their next attempt number and earliest start time."""
     return ops.retry_schedule(ops.digest_fetch_log(_log(spark, data_dir)))
 
 
@@ -68,26 +71,32 @@ def posts_from_log(log: DataFrame) -> DataFrame:
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One post row per successful fetch: title, author, date, tags and body parsed from its page."""
     return posts_from_log(_log(spark, data_dir))
 
 
 def post_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title of each successfully fetched article: text of the header's h1."""
     return extract_posts(spark, data_dir).select("fetch_id", "title")
 
 
 def post_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author of each successfully fetched article: the header's crayons-link text run together."""
     return extract_posts(spark, data_dir).select("fetch_id", "author")
 
 
 def post_published_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication time string of each article: datetime of the header's first time element."""
     return extract_posts(spark, data_dir).select("fetch_id", "published_at")
 
 
 def post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags of each article in page order, as a list and joined by '/'."""
     return extract_posts(spark, data_dir).select("fetch_id", "tags", F.array_join("tags", "/").alias("tags_joined"))
 
 
 def post_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body text of each successfully fetched article: all text of the article main block."""
     return extract_posts(spark, data_dir).select("fetch_id", "body")
 
 

@@ -45,6 +45,7 @@ class Weights:
 
 
 def read_corpus(spark: SparkSession, data_dir: str, keep_ids: bool = False) -> DataFrame:
+    """The corpus table from post_meta and post_bodies: one row per distinct url with its body."""
     meta = read_table(spark, data_dir, "post_meta")
     bodies = read_table(spark, data_dir, "post_bodies")
     return corpus_ops.assemble_corpus(meta, bodies, keep_ids=keep_ids)
@@ -65,6 +66,7 @@ def fit_weights(corpus: DataFrame, lexicon: Lexicon, min_df: int | float = tf_op
 
 def neighbours(w: Weights, k: int = sim.TOP_K, min_score: float = sim.MIN_SCORE,
                queries: DataFrame | None = None) -> DataFrame:
+    """Top k neighbours per post (or per query post) from fitted weights, by the tiled join."""
     return sim.top_k_neighbours(w.vectors, k=k, min_score=min_score, queries=queries)
 
 

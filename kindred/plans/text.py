@@ -20,19 +20,23 @@ def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unicode lower-cased text of each body."""
     return _bodies(spark, data_dir).select("content_path", T.lowercase("body").alias("text"))
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased body text with every non-word, non-space character deleted."""
     return _bodies(spark, data_dir).select("content_path", T.strip_punctuation(T.lowercase("body")).alias("text"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each body's normalised text, split on runs of white space."""
     text = T.strip_punctuation(T.lowercase("body"))
     return _bodies(spark, data_dir).select("content_path", T.tokenize(text).alias("tokens"))
 
 
 def drop_short_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of three or more characters of each body, order and repeats kept."""
     return _bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens"))
 
 
@@ -46,12 +50,14 @@ def remove_stop_words_from_arrays(rows: DataFrame, key: list[str], stop_words: D
 
 
 def drop_stopwords(spark: SparkSession, data_dir: str, stop_words: DataFrame | None = None) -> DataFrame:
+    """Tokens of each body without stop words, order and repeats kept."""
     rows = _bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens"))
     stop = stop_words if stop_words is not None else read_table(spark, data_dir, "stop_words")
     return remove_stop_words_from_arrays(rows, ["content_path"], stop).select("content_path", "tokens")
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each body mapped to their noun lemmas; unknown tokens pass through."""
     rows = drop_stopwords(spark, data_dir)
     tokens = rows.select(F.explode("tokens").alias("token"))
     lemmas = lemma_table(tokens, read_table(spark, data_dir, "lemma_nouns"),
@@ -60,6 +66,7 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully normalised text of each body: lemmas joined by single spaces."""
     return lemmatize(spark, data_dir).select("content_path", F.array_join("tokens", " ").alias("text"))
 
 
