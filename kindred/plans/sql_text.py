@@ -19,8 +19,12 @@ OVER_WEIGHTS = {
     "term_counts": "term_counts", "vocabulary": "vocabulary", "idf": "idf", "tfidf": "tfidf",
     "corpus_shape": "corpus_shape", "cosine_pairs": "cosine_pairs", "similar_pairs": "similar_pairs",
     "top_k_neighbours": "top_k_neighbours", "attach_titles": "attach_titles",
-    "missing_bodies": "missing_bodies",
+    "missing_bodies": "missing_bodies", "score_new_posts": "new_post_recommendations",
 }
+# Final statements over the same expressions with each post's metadata row number as its id.
+OVER_WEIGHTS_GIVEN_IDS = {"recommend_with_given_ids": "recommendations"}
+DENSE_IDS = "(row_number() OVER (ORDER BY m.row_no) - 1)::BIGINT AS post_id"
+GIVEN_IDS = "m.row_no AS post_id"
 # Statements that stand alone.
 STANDALONE = {
     "dedup_by_url": "dedup_by_url", "assign_post_ids": "assign_post_ids",
@@ -40,8 +44,13 @@ def statement(job: str) -> str:
     """The complete SQL statement for ``job``."""
     if job in OVER_WEIGHTS:
         return read_sql("corpus_weights") + "\n" + read_sql(OVER_WEIGHTS[job])
+    if job in OVER_WEIGHTS_GIVEN_IDS:
+        shared = read_sql("corpus_weights")
+        if DENSE_IDS not in shared:
+            raise ValueError("corpus_weights.sql no longer numbers posts densely")
+        return shared.replace(DENSE_IDS, GIVEN_IDS) + "\n" + read_sql(OVER_WEIGHTS_GIVEN_IDS[job])
     return read_sql(STANDALONE[job])
 
 
 def statements() -> dict[str, str]:
-    return {job: statement(job) for job in [*OVER_WEIGHTS, *STANDALONE]}
+    return {job: statement(job) for job in [*OVER_WEIGHTS, *OVER_WEIGHTS_GIVEN_IDS, *STANDALONE]}
