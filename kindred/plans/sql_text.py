@@ -32,7 +32,8 @@ STANDALONE = {
     "read_pages": "read_pages", "admit_new_urls": "admit_new_urls",
     "next_fetch_batch": "next_fetch_batch", "read_url_list": "read_url_list",
     "digest_fetch_log": "digest_fetch_log", "retry_schedule": "retry_schedule",
-    "host_fetch_summary": "host_fetch_summary",
+    "host_fetch_summary": "host_fetch_summary", "write_url_list": "url_list_twice",
+    "resolve_content_path": "resolve_content_path", "attach_content": "attach_content",
 }
 
 
