@@ -38,13 +38,25 @@ def _first_arrival_fn(order: list[str]):
     return emit_once
 
 
+def _batch_firsts_fn(key: str, order: list[str]):
+    def keep_firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.sort_values(order, kind="stable").drop_duplicates(key, keep="first")
+    return keep_firsts
+
+
 def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Each key's first row ever; inside one micro-batch the smallest ``order`` wins.
 
-    The per-key state is one flag and never expires, so a key seen before a
-    restart is never emitted again.
+    Before the shuffle each input batch keeps only its best row per key (a
+    map-side combine), so a key repeated in a large share of the arrivals
+    sends at most one row per batch to its stateful task.  The per-key state
+    is one flag and never expires, so a key seen before a restart is never
+    emitted again.
     """
-    return stream.groupBy(key).applyInPandasWithState(
+    reduced = stream.mapInPandas(_batch_firsts_fn(key, order), stream.schema)
+    return reduced.groupBy(key).applyInPandasWithState(
         _first_arrival_fn(order), stream.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
 

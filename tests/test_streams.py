@@ -84,3 +84,17 @@ def test_url_sink_appends_clean_lines(spark):
     got = sorted(r["value"] for r in spark.read.text(f"{root}/sink").collect())
     assert got == sorted(f"https://h.example/{i % 4}" for i in range(20) if i % 5)
     assert not spark.read.text(f"{root}/sink").where(F.col("value").contains(" ")).count()
+
+
+def test_new_urls_hot_key_keeps_its_earliest_arrival(spark):
+    schema = "url string, priority int, depth int, domain string, discovered_at timestamp"
+    # One url holds most arrivals, newest first, so its earliest row of each half comes last.
+    rows = [("https://h.example/hot", 0, 1, "h.example", T0 + dt.timedelta(seconds=100 - i)) for i in range(60)]
+    rows += [(f"https://h.example/{i}", 0, 0, "h.example", T0 + dt.timedelta(seconds=i)) for i in range(5)]
+    root = _run_in_two_parts(spark, rows, schema, lambda s, r, c: jobs.start_new_urls(
+        s, f"{r}/sink", c, {"availableNow": True}))
+    got = {r["url"]: r["discovered_at"] for r in spark.read.parquet(f"{root}/sink").collect()}
+    half = len(rows) // 2
+    want = {"https://h.example/hot": min(r[4] for r in rows[:half])}
+    want.update({f"https://h.example/{i}": T0 + dt.timedelta(seconds=i) for i in range(5)})
+    assert got == want
