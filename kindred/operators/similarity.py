@@ -4,9 +4,9 @@ Joining weights on the term would emit one row for every pair of posts that
 share a term, so a common term alone produces df^2 rows in one task.  Instead
 each post's sparse vector is packed into arrays, posts are hashed into B
 blocks, and every block pair (i <= j) is sent to one task.  A task builds
-dense sub-matrices over the terms both blocks use and multiplies them with
-BLAS, a chunk of rows at a time, so its memory is bounded by the chunk
-budget whatever the block contents.  Only scores that can pass the threshold
+dense sub-matrices and multiplies them with BLAS, a chunk of rows at a
+time, each chunk only over the terms its left rows use, so its memory is
+bounded by the chunk budget whatever the block contents.  Only scores that can pass the threshold
 leave the task; for top-k, only each post's best k from that tile, ranked by
 the rounded score and id exactly as the merge ranks them, which is enough
 because the global top k of a post is contained in the union of its per-tile
@@ -39,6 +39,9 @@ SCORE_DECIMALS = 9
 
 # Cells of one dense sub-matrix built inside a tile task (8 bytes each).
 CHUNK_CELLS = 4_000_000
+# Left rows multiplied together in the dense path; their product runs only over the
+# terms these rows use, so a smaller chunk means a narrower inner dimension.
+LEFT_CHUNK_ROWS = 128
 # Non-zero weights per block that a tile task should hold at most.
 BLOCK_NNZ = 400_000
 # Tile partitions per executor core, at most.
@@ -85,6 +88,41 @@ def _dense(rows_idx, cols, vals, lo, hi, width):
     return m
 
 
+def _dense_products(lr, lc, lw, rr, rc, rw, n_left: int, n_right: int, n_cols: int, diagonal: bool):
+    """Yield (left start, right start, score matrix, square) of dense products, chunk by chunk.
+
+    Entries are (row, column, weight) with rows ascending.  Each chunk of
+    left rows is multiplied only over the columns it uses, and the right
+    side is rebuilt on just those columns, so the inner dimension is the
+    chunk's own vocabulary rather than every term the two blocks share.
+    On a diagonal tile (left and right are the same posts) a chunk meets
+    its own square in both directions (``square`` true) and the rows after
+    it once, to be mirrored; rows before it were met by earlier chunks.
+    """
+    colpos = np.full(n_cols, -1, dtype=np.int64)
+    for l0 in range(0, n_left, LEFT_CHUNK_ROWS):
+        l1 = min(n_left, l0 + LEFT_CHUNK_ROWS)
+        a, b = np.searchsorted(lr, l0), np.searchsorted(lr, l1)
+        cols = np.unique(lc[a:b])
+        if len(cols) == 0:
+            continue
+        colpos[cols] = np.arange(len(cols))
+        lmat = np.zeros((l1 - l0, len(cols)), dtype=np.float64)
+        lmat[lr[a:b] - l0, colpos[lc[a:b]]] = lw[a:b]
+        pos = colpos[rc]
+        keep = pos >= 0
+        sr, sc, sw = rr[keep], pos[keep], rw[keep]
+        colpos[cols] = -1
+        step = max(1, CHUNK_CELLS // len(cols))
+        if diagonal:
+            spans = [(l0, l1, True)] + [(r0, min(n_right, r0 + step), False) for r0 in range(l1, n_right, step)]
+        else:
+            spans = [(r0, min(n_right, r0 + step), False) for r0 in range(0, n_right, step)]
+        for r0, r1, square in spans:
+            rmat = _dense(sr, sc, sw, r0, r1, len(cols))
+            yield l0, r0, lmat @ rmat.T, square
+
+
 def _local_top_k(a: np.ndarray, b: np.ndarray, r: np.ndarray, k: int):
     """Per a: the k best by (rounded score desc, b asc), at most k rows.
 
@@ -180,9 +218,11 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
         rr, rc, rw = rr[rm], np.searchsorted(common, rt[rm]), rw[rm]
         lids, rids = ids[left_rows], ids[right_rows]
         out_a, out_b, out_s = [], [], []
+        # A dense chunk multiplies over at most the terms its left rows use.
+        width = min(len(common), LEFT_CHUNK_ROWS * len(lc) / max(1, len(left_rows)))
         use_sparse = product == "sparse" or (
             product == "auto"
-            and _sparse_cost(lc, rc) * SPARSE_COST_RATIO < len(left_rows) * len(right_rows) * len(common))
+            and _sparse_cost(lc, rc) * SPARSE_COST_RATIO < len(left_rows) * len(right_rows) * width)
         if use_sparse:
             # Diagonal tiles are computed in both directions directly; others are mirrored.
             mirror = symmetric and not diagonal
@@ -195,25 +235,19 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
                 out_a += [a, b] if mirror else [a]
                 out_b += [b, a] if mirror else [b]
                 out_s += [v, v] if mirror else [v]
-        step = max(1, CHUNK_CELLS // len(common))
-        for r0 in range(0, len(right_rows) if not use_sparse else 0, step):
-            r1 = min(len(right_rows), r0 + step)
-            rmat = _dense(rr, rc, rw, r0, r1, len(common))
-            for l0 in range(0, len(left_rows), step):
-                l1 = min(len(left_rows), l0 + step)
-                if diagonal and l0 > r0:
-                    continue
-                lmat = _dense(lr, lc, lw, l0, l1, len(common))
-                s = lmat @ rmat.T
-                hit = s >= cut if min_score > 0 else s > 0
-                if not include_self:
-                    hit &= lids[l0:l1, None] != rids[None, r0:r1]
-                li, ri = np.nonzero(hit)
-                a, b, v = lids[l0 + li], rids[r0 + ri], s[li, ri]
-                mirror = symmetric and (not diagonal or l0 != r0)
-                out_a += [a, b] if mirror else [a]
-                out_b += [b, a] if mirror else [b]
-                out_s += [v, v] if mirror else [v]
+        dense = () if use_sparse else _dense_products(
+            lr, lc, lw, rr, rc, rw, len(left_rows), len(right_rows), len(common), diagonal)
+        for l0, r0, s, square in dense:
+            l1, r1 = l0 + s.shape[0], r0 + s.shape[1]
+            hit = s >= cut if min_score > 0 else s > 0
+            if not include_self:
+                hit &= lids[l0:l1, None] != rids[None, r0:r1]
+            li, ri = np.nonzero(hit)
+            a, b, v = lids[l0 + li], rids[r0 + ri], s[li, ri]
+            mirror = symmetric and not square
+            out_a += [a, b] if mirror else [a]
+            out_b += [b, a] if mirror else [b]
+            out_s += [v, v] if mirror else [v]
         if not out_a:
             return empty
         a, b, s = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)

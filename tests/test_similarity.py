@@ -166,3 +166,32 @@ def test_sparse_product_chunks_equal_dense(monkeypatch):
                 got[a, b] = s
         assert np.allclose(got, want)
         assert seen == {tuple(x) for x in zip(*np.nonzero(want))}
+
+
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_dense_product_chunks_equal_full_product(monkeypatch, diagonal):
+    rng = np.random.default_rng(22)
+    left = np.where(rng.random((30, 12)) < 0.3, rng.random((30, 12)), 0.0)
+    right = left if diagonal else np.where(rng.random((25, 12)) < 0.3, rng.random((25, 12)), 0.0)
+    lr, lc = np.nonzero(left)
+    rr, rc = np.nonzero(right)
+    want = left @ right.T
+    for rows, cells in ((1, 1), (4, 10), (7, 30), (128, 4_000_000)):
+        monkeypatch.setattr(sim, "LEFT_CHUNK_ROWS", rows)
+        monkeypatch.setattr(sim, "CHUNK_CELLS", cells)
+        got = np.full_like(want, np.nan)
+        for l0, r0, s, square in sim._dense_products(lr, lc, left[lr, lc], rr, rc, right[rr, rc],
+                                                     left.shape[0], right.shape[0], 12, diagonal):
+            block = got[l0:l0 + s.shape[0], r0:r0 + s.shape[1]]
+            assert np.isnan(block).all()
+            block[:] = s
+            if diagonal and not square:
+                # Mirrored by the caller; the two halves never overlap.
+                assert r0 >= l0 + s.shape[0]
+                got[r0:r0 + s.shape[1], l0:l0 + s.shape[0]] = s.T
+        # Rows with no weights are skipped; their scores are all zero.
+        empty = ~left.any(axis=1)
+        got[empty] = 0.0
+        if diagonal:
+            got[:, empty] = 0.0
+        assert np.allclose(got, want)
