@@ -76,8 +76,11 @@ def map_token_arrays(df: DataFrame, key: list[str], tokens_col: str, lookup: Dat
         value = F.coalesce(F.col("_kd_lem"), F.col("_kd_tok"))
     item = F.when(F.col("_kd_pos").isNotNull(), F.struct(F.col("_kd_pos").alias("p"), value.alias("v")))
     regrouped = exploded.groupBy(*key).agg(F.array_sort(F.collect_list(item)).alias("_kd_items"))
+    tokens = F.coalesce(F.transform("_kd_items", lambda s: s["v"]), F.array().cast("array<string>"))
     rest = df.drop(tokens_col) if out_col == tokens_col else df
-    return (rest.join(regrouped, key, "left")
-            .withColumn(out_col, F.coalesce(F.transform("_kd_items", lambda s: s["v"]),
-                                            F.array().cast("array<string>")))
-            .drop("_kd_items"))
+    if stop_words is None and set(rest.columns) <= set(key):
+        # Without stop words no exploded row is removed and the outer explode keeps
+        # every key (an empty list gives one null row), so with nothing else to carry
+        # the regrouped rows are the whole result.
+        return regrouped.select(*key, tokens.alias(out_col))
+    return rest.join(regrouped, key, "left").withColumn(out_col, tokens).drop("_kd_items")

@@ -51,3 +51,16 @@ def test_map_token_arrays_keeps_order_repeats_and_empty_rows(spark):
     lemmas = spark.createDataFrame([("cats", "cat")], "token string, lemma string")
     got = {r["id"]: r["tokens"] for r in map_token_arrays(rows, ["id"], "tokens", lemmas, stop).collect()}
     assert got == {1: ["cat", "cat"], 2: [], 3: []}
+
+
+def test_map_token_arrays_with_and_without_other_columns(spark):
+    rows = spark.createDataFrame([(1, "a", ["the", "cats"]), (2, "b", None), (3, "c", [])],
+                                 "id int, note string, tokens array<string>")
+    stop = spark.createDataFrame([("the",)], "word string")
+    lemmas = spark.createDataFrame([("cats", "cat")], "token string, lemma string")
+    carried = map_token_arrays(rows, ["id"], "tokens", lemmas, stop)
+    assert sorted(tuple(r) for r in carried.select("id", "note", "tokens").collect()) == \
+        [(1, "a", ["cat"]), (2, "b", []), (3, "c", [])]
+    alone = map_token_arrays(rows.drop("note"), ["id"], "tokens", lemmas, stop)
+    assert alone.columns == ["id", "tokens"]
+    assert sorted(tuple(r) for r in alone.collect()) == [(1, ["cat"]), (2, []), (3, [])]
