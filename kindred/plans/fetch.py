@@ -18,14 +18,14 @@ from kindred.operators.recommend import nest_recommendations
 from kindred.plans.recommend import Lexicon, fit_weights, neighbours
 from kindred.session import scratch_path
 from kindred.sources import content_files, posts_csv
-from kindred.sources.tables import read_table
+from kindred.sources.tables import read_table, read_table_spread
 from kindred.sources.url_list import clean_url_lines
 
 POST_COLUMNS = ["fetch_id", "url", "fetched_at", "title", "author", "published_at", "tags", "body"]
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fetch_log")
+    return read_table_spread(spark, data_dir, "fetch_log")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

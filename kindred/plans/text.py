@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kindred.functions import text as T
 from kindred.operators.lexicon import build_lemma_table as lemma_table, map_token_arrays
 from kindred.operators.ordering import bounded_rows
-from kindred.sources.tables import read_table
+from kindred.sources.tables import read_table, read_table_spread
 
 # A stop list at most this long is inlined into the filter expression;
 # longer lists are applied with a join.
@@ -16,7 +16,7 @@ INLINE_STOP_WORDS = 50_000
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_bodies")
+    return read_table_spread(spark, data_dir, "post_bodies")
 
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for CPU-heavy per-row work (regex normalisation, HTML parsing).
+
+    A file with a single row group is read by one task, so the work after it
+    would run on one core.  When the scan yields fewer partitions than the
+    cluster has cores, its rows are spread round-robin over that many
+    partitions; a scan large enough to split on its own is returned as it
+    is, so big inputs take no extra shuffle.
+    """
+    df = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -54,3 +54,25 @@ def test_scan_prunes_columns_and_pushes_filters(spark, folder):
     ok = _plan(fetch.successful_fetches(spark, folder))
     assert "EqualTo(status,200)" in ok and "IsNull(error)" in ok
     assert "SortAggregate" not in ok
+
+
+def test_cpu_heavy_reads_are_spread_over_the_cores(spark, folder, tmp_path):
+    from kindred.sources.tables import SCHEMAS, read_table, read_table_spread
+    cores = spark.sparkContext.defaultParallelism
+    plain = read_table(spark, folder, "post_bodies")
+    spread = read_table_spread(spark, folder, "post_bodies")
+    assert spread.rdd.getNumPartitions() >= min(cores, max(1, plain.count()))
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+    # A scan that already yields enough partitions is returned as it is.
+    many = str(tmp_path / "many")
+    plain.repartition(cores + 1).write.parquet(f"{many}/post_bodies.parquet")
+    # Small files are packed into shared partitions; a tiny split size keeps one per file.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        split = read_table_spread(spark, many, "post_bodies")
+        assert split.rdd.getNumPartitions() >= cores
+        assert "Exchange" not in _plan(split)
+        assert split.schema == SCHEMAS["post_bodies"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
