@@ -7,13 +7,16 @@ only badly misnested formatting markup can end up with a different tree.
 Comments are dropped; script and style text is kept as text; character
 references are decoded in text and attribute values.
 
-Selections supported are the ones the crawl needs: tag, ``.class``,
-``[attr]``, ``[attr^=value]`` and descendant.
+Which elements make up a post is set by :class:`Selectors`: a tag, classes and an
+attribute for each, with the present site's markup as defaults.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = frozenset(
@@ -27,10 +30,49 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPE_BOUNDARIES = frozenset("html table td th caption marquee object applet template button".split())
 _CLASS_SPLIT = re.compile(r"[ \t\n\f\r]+")
 
-HEADER_CLASS = "crayons-article__header__meta"
-MAIN_CLASS = "crayons-article__main"
-LINK_CLASS = "crayons-link"
-TAG_CLASS = "crayons-tag"
+_SELECTOR = re.compile(r"([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)\])?")
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_REFERENCE = re.compile(r"&(?:#(?:\d+|[xX][0-9a-fA-F]+);?|([A-Za-z][A-Za-z0-9]*)(;?)(=?))")
+_CUT_OFF_TAG = re.compile(r"<(?:/?[A-Za-z]|[!?])")
+
+
+@dataclass(frozen=True)
+class Selectors:
+    """Where a post's parts are: ``tag``, ``.class``, ``tag.class`` or ``tag[attribute]`` for each.
+
+    Title, author, time and tags are looked up inside the header block, the body in the whole page.
+    """
+    header: str = ".crayons-article__header__meta"
+    title: str = "h1"
+    author: str = "a.crayons-link"
+    time: str = "time"
+    tags: str = "a.crayons-tag"
+    body: str = ".crayons-article__main"
+
+
+def matches(el: "Element", selector: str) -> bool:
+    found = _SELECTOR.fullmatch(selector)
+    if not found or not selector:
+        raise ValueError(f"not a selector: {selector!r}")
+    tag, classes, attribute = found.groups()
+    return ((not tag or el.tag == tag.lower()) and all(el.has_class(c) for c in classes.split(".") if c)
+            and (attribute is None or attribute.lower() in el.attrs))
+
+
+def unescape_attribute(value: str) -> str:
+    """Decode character references as in attribute values.
+
+    A named reference without its semicolon stays text when a letter, a digit
+    or ``=`` follows, so that ``?a=1&section=2`` keeps its parameter.
+    """
+    def decode(found: re.Match) -> str:
+        name, closed, equals = found.groups()
+        if name is None:
+            return unescape(found[0])
+        if closed:
+            return html5.get(name + ";", "&" + name + ";") + equals
+        return found[0] if equals or name not in html5 else html5[name]
+    return _REFERENCE.sub(decode, value) if "&" in value else value
 
 
 class Element:
@@ -78,12 +120,18 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
             self._close_open({"p"})
+        if tag == "a":
+            self._close_open({"a"})
         if tag == "li":
             self._close_open({"li"}, SCOPE_BOUNDARIES | {"ol", "ul"})
         elif tag in ("dd", "dt"):
             self._close_open({"dd", "dt"}, SCOPE_BOUNDARIES | {"dl"})
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
+        raw = self.get_starttag_text() if attrs else None
+        if raw and "&" in raw:
+            attrs = [(name.lower(), unescape_attribute(value[1:-1] if value[:1] in ("'", '"') else value))
+                     for name, value in _ATTRIBUTE.findall(raw[1 + len(tag):].removesuffix(">"))]
         values: dict[str, str] = {}
         for name, value in attrs:
             values.setdefault(name, "" if value is None else value)
@@ -112,38 +160,43 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str | None) -> Element:
     builder = _TreeBuilder()
     if html:
-        builder.feed(html)
+        builder.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
+        # What is left is a script without its end, a tag cut off by the end of the page, or text.
+        if builder.cdata_elem:
+            builder.handle_data(builder.rawdata)
+            builder.rawdata = ""
+        elif _CUT_OFF_TAG.match(builder.rawdata):
+            builder.rawdata = ""
         builder.close()
     return builder.root
 
 
-def iter_elements(root: Element):
-    """Elements in document order with a flag: has an ancestor carrying HEADER_CLASS."""
+def iter_elements(root: Element, header: str | None = None):
+    """Elements in document order with a flag: has an ancestor that matches ``header``."""
     stack = [(child, False) for child in reversed(root.children) if isinstance(child, Element)]
     while stack:
         el, in_header = stack.pop()
         yield el, in_header
-        inner = in_header or el.has_class(HEADER_CLASS)
+        inner = in_header or (header is not None and matches(el, header))
         stack.extend((c, inner) for c in reversed(el.children) if isinstance(c, Element))
 
 
-def extract_post(html: str | None) -> tuple[str, str, str, list[str], str]:
+def extract_post(html: str | None, selectors: Selectors = Selectors()) -> tuple[str, str, str, list[str], str]:
     """(title, author, published_at, tags, body) of an article page; '' when absent."""
     title, author, tags, body = [], [], [], []
     published_at = None
-    for el, in_header in iter_elements(parse(html)):
-        if el.has_class(MAIN_CLASS):
+    for el, in_header in iter_elements(parse(html), selectors.header):
+        if matches(el, selectors.body):
             body.append(el.text())
         if not in_header:
             continue
-        if el.tag == "h1":
+        if matches(el, selectors.title):
             title.append(el.text())
-        elif el.tag == "a":
-            if el.has_class(LINK_CLASS):
-                author.append(el.text())
-            if el.has_class(TAG_CLASS):
-                tags.append(el.text().strip())
-        elif el.tag == "time" and published_at is None:
+        if matches(el, selectors.author):
+            author.append(el.text())
+        if matches(el, selectors.tags):
+            tags.append(el.text().strip())
+        if published_at is None and matches(el, selectors.time):
             published_at = el.attrs.get("datetime", "")
     return ("".join(title).strip(), "".join(author).strip(), published_at or "", tags,
             "".join(body).strip())

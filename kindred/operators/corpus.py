@@ -9,13 +9,11 @@ millions of times, unlike a window over the URL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.ordering import with_dense_index
 
-META_COLUMNS = ["url", "title", "author", "published_at", "content_path", "tags"]
-
 
 def dedup_by_url(meta: DataFrame, order_col: str = "row_no") -> DataFrame:
     """Keep the row with the smallest ``order_col`` for every exact URL string."""
@@ -74,17 +72,22 @@ def missing_bodies(corpus: DataFrame) -> DataFrame:
     return corpus.where(~F.col("body_found")).select("post_id", "url", "content_path")
 
 
-def upsert_corpus(existing: DataFrame, batch_meta: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Merge new metadata rows into a corpus keyed by URL.
+def new_corpus_rows(existing: DataFrame, batch_meta: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Corpus rows for the URLs of a metadata batch that the corpus lacks.
 
-    URLs already in the corpus keep their row and id (first arrival wins).
-    New URLs are deduplicated and numbered after the current largest id in
-    file order.  Running the same batch twice adds nothing the second time.
+    They are deduplicated and numbered after the current largest id in file
+    order.  URLs already in the corpus keep their row and id (first arrival
+    wins), so the same batch adds nothing the second time.
     """
-    known = existing.select("url")
-    fresh = dedup_by_url(batch_meta).join(known, "url", "left_anti")
+    fresh = dedup_by_url(batch_meta).join(existing.select("url"), "url", "left_anti")
     next_id = existing.agg(F.coalesce(F.max("post_id") + 1, F.lit(0)).alias("n")).first()["n"]
     added = assign_post_ids(fresh, start=int(next_id))
-    added = attach_content(added, bodies).withColumn("tags", split_tags())
-    cols = [c for c in existing.columns]
-    return existing.unionByName(added.select(*cols))
+    return attach_content(added, bodies).withColumn("tags", split_tags()).select(*existing.columns)
+
+
+def upsert_corpus_table(spark: SparkSession, path: str, batch_meta: DataFrame, bodies: DataFrame) -> None:
+    """Merge a metadata batch into the corpus table at ``path``, keyed by URL.
+
+    Known URLs never change, so merging appends the new rows in one committed write.
+    """
+    new_corpus_rows(spark.read.parquet(path), batch_meta, bodies).write.mode("append").parquet(path)

@@ -129,15 +129,15 @@ def outcome_columns(ok_attempt: Column, max_counted: Column) -> tuple[Column, Co
     return outcome, retry_after
 
 
-def digest_fetch_log(log: DataFrame) -> DataFrame:
-    """Per URL: outcome, attempts seen, ok attempt, retry wait, and the winning fetch's page.
+def outcome_digest(log: DataFrame) -> DataFrame:
+    """Per URL: outcome, attempts seen, ok attempt, retry wait, and which fetch won; no page is read.
 
     Only attempts 1..3 count; later attempts never change the outcome.  The
     winner is the lowest successful attempt, then the earliest fetch, then the
     lowest fetch_id.
     """
     counted = F.col("attempt") <= MAX_ATTEMPTS
-    win = F.when(counted & is_success(), F.struct("attempt", "fetched_at", "fetch_id", "html"))
+    win = F.when(counted & is_success(), F.struct("attempt", "fetched_at", "fetch_id"))
     agg = log.groupBy("url").agg(
         F.count_distinct(F.when(counted, F.col("attempt"))).cast("int").alias("attempts_seen"),
         F.max(F.when(counted, F.col("attempt"))).alias("_kd_max"),
@@ -148,8 +148,23 @@ def digest_fetch_log(log: DataFrame) -> DataFrame:
         "url", outcome.alias("outcome"), "attempts_seen",
         F.col("_kd_win.attempt").cast("int").alias("ok_attempt"), retry_after.alias("retry_after_ms"),
         F.col("_kd_win.fetch_id").alias("fetch_id"), F.col("_kd_win.fetched_at").alias("fetched_at"),
-        F.col("_kd_win.html").alias("html"), F.col("_kd_max").cast("int").alias("max_attempt"),
-        F.col("_kd_last").alias("last_fetched_at"))
+        F.col("_kd_max").cast("int").alias("max_attempt"), F.col("_kd_last").alias("last_fetched_at"))
+
+
+def with_pages(fetches: DataFrame, log: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``html`` to rows with a fetch_id.
+
+    Only successful fetches within the counted attempts are read.  Their
+    copies are dropped by a hash aggregation, which never sorts pages.
+    """
+    pages = log.where(is_success() & (F.col("attempt") <= MAX_ATTEMPTS)).select("fetch_id", "html")
+    wanted = fetches.select("fetch_id").where("fetch_id is not null")
+    return fetches.join(pages.join(wanted, "fetch_id", "left_semi").distinct(), "fetch_id", how)
+
+
+def digest_fetch_log(log: DataFrame) -> DataFrame:
+    """:func:`outcome_digest` with the winning fetch's page, null where no fetch won."""
+    return with_pages(outcome_digest(log), log, "left")
 
 
 def fetch_outcomes(log: DataFrame) -> DataFrame:
@@ -164,9 +179,10 @@ def fetch_outcomes(log: DataFrame) -> DataFrame:
 
 
 def winning_fetches(log: DataFrame) -> DataFrame:
-    """(url, fetch_id, fetched_at, html) of every URL whose outcome is ok."""
-    return digest_fetch_log(log).where(F.col("outcome") == "ok") \
-        .select("url", "fetch_id", "fetched_at", "html")
+    """(url, fetch_id, fetched_at) of the fetch that won each URL whose outcome is ok."""
+    ok = log.where(is_success() & (F.col("attempt") <= MAX_ATTEMPTS))
+    return (ok.groupBy("url").agg(F.min(F.struct("attempt", "fetched_at", "fetch_id")).alias("win"))
+            .select("url", "win.fetch_id", "win.fetched_at"))
 
 
 def retry_schedule(digest: DataFrame) -> DataFrame:
@@ -190,7 +206,8 @@ def host_fetch_summary(log: DataFrame) -> DataFrame:
     share of the log is summed in partial aggregates rather than in one task.
     """
     counted = F.col("attempt") <= MAX_ATTEMPTS
-    per_url = log.distinct().groupBy("domain", "url").agg(
+    fetches = log.select("fetch_id", "domain", "url", "attempt", "status", "error").distinct()
+    per_url = fetches.groupBy("domain", "url").agg(
         F.count(F.lit(1)).alias("_kd_rows"),
         F.min(F.when(counted & is_success(), F.col("attempt"))).alias("_kd_ok"),
         F.max(F.when(counted, F.col("attempt"))).alias("_kd_max"))

@@ -64,9 +64,3 @@ def rank_within_group(df: DataFrame, group: list[str], order: list[str], rank_co
     return (indexed.join(offsets, [*group, chunk])
             .withColumn(rank_col, (F.col(off) + F.row_number().over(in_chunk)).cast("long"))
             .drop(pos, chunk, off))
-
-
-def bounded_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-

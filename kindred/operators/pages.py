@@ -28,11 +28,11 @@ POST_FIELDS = T.StructType([
 ])
 
 
-def _post_batches(html_col: str):
+def _post_batches(html_col: str, selectors: html_fn.Selectors):
     def run(batches):
         for batch in batches:
             idx = batch.schema.get_field_index(html_col)
-            parsed = [html_fn.extract_post(h) for h in batch.column(idx).to_pylist()]
+            parsed = [html_fn.extract_post(h, selectors) for h in batch.column(idx).to_pylist()]
             kept = batch.remove_column(idx)
             columns = list(kept.columns) + [
                 pa.array([p[0] for p in parsed], pa.string()),
@@ -45,7 +45,8 @@ def _post_batches(html_col: str):
     return run
 
 
-def parse_posts(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def parse_posts(pages: DataFrame, html_col: str = "html",
+                selectors: html_fn.Selectors = html_fn.Selectors()) -> DataFrame:
     """Replace ``html_col`` by title, author, published_at, tags (array) and body.
 
     Every input row yields exactly one output row (missing elements give '');
@@ -53,7 +54,7 @@ def parse_posts(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """
     kept = [f for f in pages.schema.fields if f.name != html_col]
     schema = T.StructType(kept + POST_FIELDS.fields)
-    return pages.mapInArrow(_post_batches(html_col), schema)
+    return pages.mapInArrow(_post_batches(html_col, selectors), schema)
 
 
 def _link_batches(kind: str, against_root: bool, keep_invalid: bool, with_domain: bool):

@@ -44,6 +44,10 @@ CHUNK_CELLS = 4_000_000
 LEFT_CHUNK_ROWS = 128
 # Non-zero weights per block that a tile task should hold at most.
 BLOCK_NNZ = 400_000
+# Posts per block, whatever their weights: it bounds the hits that a tile can have.
+BLOCK_POSTS = 16_000
+# Hits that a tile keeps before it reduces them to each post's best.
+KEPT_HITS = 2_000_000
 # Tile partitions per executor core, at most.
 TASKS_PER_CORE = 4
 # Products of one left and one right weight that the sparse path holds at once.
@@ -218,6 +222,12 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
         rr, rc, rw = rr[rm], np.searchsorted(common, rt[rm]), rw[rm]
         lids, rids = ids[left_rows], ids[right_rows]
         out_a, out_b, out_s = [], [], []
+
+        def reduce_hits():
+            if k is not None and sum(map(len, out_s)) > KEPT_HITS:
+                best = _local_top_k(np.concatenate(out_a), np.concatenate(out_b), _round(np.concatenate(out_s)), k)
+                out_a[:], out_b[:], out_s[:] = ([column] for column in best)
+
         # A dense chunk multiplies over at most the terms its left rows use.
         width = min(len(common), LEFT_CHUNK_ROWS * len(lc) / max(1, len(left_rows)))
         use_sparse = product == "sparse" or (
@@ -235,6 +245,7 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
                 out_a += [a, b] if mirror else [a]
                 out_b += [b, a] if mirror else [b]
                 out_s += [v, v] if mirror else [v]
+                reduce_hits()
         dense = () if use_sparse else _dense_products(
             lr, lc, lw, rr, rc, rw, len(left_rows), len(right_rows), len(common), diagonal)
         for l0, r0, s, square in dense:
@@ -248,6 +259,7 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
             out_a += [a, b] if mirror else [a]
             out_b += [b, a] if mirror else [b]
             out_s += [v, v] if mirror else [v]
+            reduce_hits()
         if not out_a:
             return empty
         a, b, s = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)
@@ -271,7 +283,7 @@ def symmetric_blocks(n: int, nnz: int, parallelism: int, block_nnz: int = BLOCK_
     """Blocks B for an all-pairs run: enough that a block holds about ``block_nnz`` weights,
     and enough that the B(B+1)/2 tiles keep every core busy."""
     b_min = math.ceil(math.sqrt(4 * parallelism))
-    return max(1, min(n, max(math.ceil(nnz / block_nnz), b_min)))
+    return max(1, min(n, max(math.ceil(nnz / block_nnz), math.ceil(n / BLOCK_POSTS), b_min)))
 
 
 def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score: float = MIN_SCORE,
@@ -304,8 +316,8 @@ def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score:
         qn, qnnz = _block_count(queries)
         if qn == 0:
             return spark.createDataFrame([], PAIR_SCHEMA)
-        left_blocks = max(1, min(qn, math.ceil(qnnz / block_nnz)))
-        right_blocks = max(1, min(n, max(math.ceil(nnz / block_nnz), math.ceil(2 * parallelism / left_blocks))))
+        left_blocks = max(1, min(qn, max(math.ceil(qnnz / block_nnz), math.ceil(qn / BLOCK_POSTS))))
+        right_blocks = max(1, min(n, max(math.ceil(nnz / block_nnz), math.ceil(n / BLOCK_POSTS), math.ceil(2 * parallelism / left_blocks))))
         lblk = F.pmod(F.xxhash64("post_id"), F.lit(left_blocks)).cast("int")
         rblk = F.pmod(F.xxhash64("post_id"), F.lit(right_blocks)).cast("int")
         left = (queries.select("*", lblk.alias("blk"))
@@ -324,7 +336,8 @@ def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score:
     # a partition (each is still its own group) instead of creating B^2 tiny tasks.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(n_tiles, max(shuffle_partitions, TASKS_PER_CORE * parallelism)))
-    return (tiles.repartition(partitions, "tile")
+    # By range, tiles spread evenly; a hash would put several in one partition and none in another.
+    return (tiles.repartitionByRange(partitions, "tile")
             .groupBy("tile").applyInArrow(kernel, PAIR_SCHEMA))
 
 
@@ -334,8 +347,6 @@ def _rounded(df: DataFrame) -> DataFrame:
 
 def cosine_pairs(vectors: DataFrame, queries: DataFrame | None = None) -> DataFrame:
     """Every (query post, corpus post) pair sharing a kept term, self included."""
-    if queries is None:
-        queries = vectors
     return pair_scores(vectors, queries, min_score=0.0, include_self=True)
 
 

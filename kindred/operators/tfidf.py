@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.text import normalized_tokens
 from kindred.operators.lexicon import build_lemma_table, remove_stop_words
+from kindred.session import stored
 from kindred.operators.ordering import with_dense_index
 
 MIN_DF = 2
@@ -38,7 +39,8 @@ def token_counts(corpus: DataFrame, stop_words: DataFrame, id_col: str = "post_i
 def term_counts(corpus: DataFrame, stop_words: DataFrame, nouns: DataFrame, exceptions: DataFrame,
                 id_col: str = "post_id", text_col: str = "content_text") -> DataFrame:
     """(id, term, tf): raw count of each lemmatised term in each post."""
-    counts = token_counts(corpus, stop_words, id_col, text_col)
+    # The counts feed the lemma table and the result; stored, each text is normalised once.
+    counts = stored(token_counts(corpus, stop_words, id_col, text_col), "token-counts")
     lemmas = build_lemma_table(counts.select("token"), nouns, exceptions)
     return (counts.join(lemmas, "token")
             .groupBy(id_col, F.col("lemma").alias("term"))

@@ -14,11 +14,13 @@ from kindred.operators import crawl as ops
 from kindred.operators import pages
 from kindred.operators.ordering import with_dense_index
 from kindred.operators.paths import assign_content_paths
-from kindred.operators.recommend import nest_recommendations
-from kindred.plans.recommend import Lexicon, fit_weights, neighbours
-from kindred.session import scratch_path
+from kindred.functions.html import Selectors
+from kindred.operators.corpus import assemble_corpus, missing_bodies
+from kindred.plans.recommend import Lexicon, recommend_corpus
+from kindred.session import scratch_path, stored
 from kindred.sources import content_files, posts_csv
-from kindred.sources.tables import read_table
+from kindred.sources import recommendations as rec_io
+from kindred.sources.tables import read_table, table_path
 from kindred.sources.url_list import clean_url_lines
 
 POST_COLUMNS = ["fetch_id", "url", "fetched_at", "title", "author", "published_at", "tags", "body"]
@@ -62,7 +64,7 @@ def host_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urls to fetch again with their next attempt number and earliest start time."""
-    return ops.retry_schedule(ops.digest_fetch_log(_log(spark, data_dir)))
+    return ops.retry_schedule(ops.outcome_digest(_log(spark, data_dir)))
 
 
 def posts_from_log(log: DataFrame) -> DataFrame:
@@ -100,9 +102,9 @@ def post_body(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_posts(spark, data_dir).select("fetch_id", "body")
 
 
-def winning_posts(log: DataFrame) -> DataFrame:
-    """Posts parsed from the winning fetch of every URL whose outcome is ok."""
-    return pages.parse_posts(ops.winning_fetches(log)).select(*POST_COLUMNS)
+def numbered_winners(log: DataFrame, id_col: str) -> DataFrame:
+    """The winning fetch of every URL whose outcome is ok, numbered from 0 by time; no page is read."""
+    return with_dense_index(ops.winning_fetches(log), ["fetched_at", "fetch_id"], id_col)
 
 
 def extract_post_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,12 +115,13 @@ def extract_post_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or scratch_path(spark, "extract")
     log = _log(spark, data_dir)
-    posts = with_dense_index(winning_posts(log), ["fetched_at", "fetch_id"], "seq")
-    placed = assign_content_paths(posts, "seq").checkpoint()
-    rows = placed.select("seq", "url", "title", "author", "published_at", "content_path",
-                         F.array_join("tags", "/").alias("tags"))
+    # Numbers and paths need only the URL; each page joins afterwards and is parsed once.
+    placed = assign_content_paths(numbered_winners(log, "seq"), "seq")
+    posts = stored(pages.parse_posts(ops.with_pages(placed, log)), "posts")
+    rows = posts.select("seq", "url", "title", "author", "published_at", "content_path",
+                        F.array_join("tags", "/").alias("tags"))
     posts_csv.write_posts_csv(rows, f"{out}/posts.csv", order_col="seq")
-    report = content_files.write_content_files(placed.select("content_path", "body"), f"{out}/files")
+    report = content_files.write_content_files(posts.select("content_path", "body"), f"{out}/files")
     report.where(~F.col("ok")).write.mode("overwrite").parquet(f"{out}/write_failed")
     ops.fetch_outcomes(log).where(F.col("outcome") != "ok").write.mode("overwrite").parquet(f"{out}/not_ok")
     return posts_csv.read_posts_csv(spark, f"{out}/posts.csv").drop("row_no")
@@ -129,7 +132,7 @@ def extract_listed_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_path(spark, "listed")
     listed = clean_url_lines(read_table(spark, data_dir, "url_list_lines")).select("url").distinct()
     log = _log(spark, data_dir).join(listed, "url", "left_semi")
-    digest = ops.digest_fetch_log(log).checkpoint()
+    digest = stored(ops.digest_fetch_log(log), "digest")
     ok = pages.parse_posts(digest.where(F.col("outcome") == "ok").select("url", "html"))
     result = (listed.join(digest.select("url", "outcome"), "url", "left")
               .withColumn("outcome", F.coalesce("outcome", F.lit("missing")))
@@ -143,9 +146,46 @@ def extract_listed_posts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def pages_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning article fetches -> posts -> related-post recommendations, no files in between."""
-    posts = with_dense_index(winning_posts(_log(spark, data_dir)), ["fetched_at", "fetch_id"], "post_id")
-    corpus = posts.select("post_id", "url", "title", F.col("body").alias("content_text")).checkpoint()
-    w = fit_weights(corpus, Lexicon.read(spark, data_dir))
-    records = nest_recommendations(neighbours(w), corpus.select("post_id", "title"))
-    return records.join(corpus.select("post_id", "url"), "post_id") \
-        .select("post_id", "url", "title", "recommendations")
+    log = _log(spark, data_dir)
+    posts = pages.parse_posts(ops.with_pages(numbered_winners(log, "post_id"), log))
+    corpus = stored(posts.select("post_id", "url", "title", F.col("body").alias("content_text")), "corpus")
+    return recommend_corpus(corpus, Lexicon.read(spark, data_dir)) \
+        .join(corpus.select("post_id", "url"), "post_id").select("post_id", "url", "title", "recommendations")
+
+
+def recommend_from_files(spark: SparkSession, csv_path: str, base: str, lexicon: Lexicon,
+                         out_dir: str | None = None) -> DataFrame:
+    """The recommender over a metadata CSV and its body files, written as JSON Lines.
+
+    Relative content paths start at ``base``.  Posts whose body file is missing
+    count as empty text and are listed in <out>/missing_bodies.
+    """
+    out = out_dir or scratch_path(spark, "recommend-files")
+    bodies = content_files.read_content_files(spark, base, lower=False).withColumnRenamed("text", "body")
+    corpus = stored(assemble_corpus(posts_csv.read_posts_csv(spark, csv_path), bodies), "corpus")
+    missing_bodies(corpus).write.mode("overwrite").parquet(f"{out}/missing_bodies")
+    rec_io.write_recommendations(recommend_corpus(corpus, lexicon), f"{out}/recommendations")
+    return rec_io.read_recommendations(spark, f"{out}/recommendations")
+
+
+def recommend_files_of_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts the fetch log's posts to files and recommends from those files alone."""
+    out = scratch_path(spark, "extract")
+    extract_post_files(spark, data_dir, out)
+    return recommend_from_files(spark, f"{out}/posts.csv", f"{out}/files", Lexicon.read(spark, data_dir))
+
+
+def recommend_other_site(spark: SparkSession, data_dir: str,
+                         selectors: Selectors = Selectors(header="article", body="article")) -> DataFrame:
+    """Related posts among another site's stored pages, found by the caller's own selectors.
+
+    Of pages with one URL the smallest page_id stays, and is the post's id.
+    """
+    stored_pages = spark.read.parquet(table_path(data_dir, "pages")).where("url is not null and html is not null")
+    first = stored_pages.groupBy("url").agg(F.min("page_id").alias("page_id"))
+    posts = pages.parse_posts(stored_pages.join(first, ["url", "page_id"]).select("page_id", "url", "html"),
+                              selectors=selectors)
+    corpus = stored(posts.select(F.col("page_id").alias("post_id"), "url", "title",
+                                 F.col("body").alias("content_text")), "corpus")
+    return recommend_corpus(corpus, Lexicon.read(spark, data_dir)) \
+        .join(corpus.select("post_id", "url"), "post_id").select("post_id", "url", "title", "recommendations")

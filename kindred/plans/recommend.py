@@ -9,6 +9,7 @@ returned DataFrame is exactly the file contents and nothing is computed twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from kindred.operators import corpus as corpus_ops
 from kindred.operators import similarity as sim
 from kindred.operators import tfidf as tf_ops
 from kindred.operators.recommend import nest_recommendations
-from kindred.session import scratch_path
+from kindred.session import scratch_path, stored
 from kindred.sources import recommendations as rec_io
 from kindred.sources.tables import read_table
 
@@ -36,12 +37,15 @@ class Lexicon:
 
 @dataclass
 class Weights:
-    """Everything the scoring steps need, materialised once."""
+    """Everything the scoring steps need; what is read more than once is stored once."""
     n_posts: DataFrame
     tf: DataFrame
     vocab: DataFrame
     weights: DataFrame
-    vectors: DataFrame
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return stored(sim.post_vectors(self.weights), "vectors")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, keep_ids: bool = False) -> DataFrame:
@@ -56,12 +60,11 @@ def fit_weights(corpus: DataFrame, lexicon: Lexicon, min_df: int | float = tf_op
     """Term counts, vocabulary and unit-length weights for ``corpus`` (post_id, text)."""
     posts = corpus.select("post_id", text_col)
     n_posts = tf_ops.corpus_size(posts)
-    tf = tf_ops.term_counts(posts, lexicon.stop_words, lexicon.nouns, lexicon.exceptions,
-                            text_col=text_col).checkpoint()
+    tf = stored(tf_ops.term_counts(posts, lexicon.stop_words, lexicon.nouns, lexicon.exceptions,
+                                   text_col=text_col), "term-counts")
     vocab = tf_ops.vocabulary(tf, n_posts, min_df, max_df)
     weights = tf_ops.tfidf(tf, vocab)
-    vectors = sim.post_vectors(weights).checkpoint()
-    return Weights(n_posts, tf, vocab, weights, vectors)
+    return Weights(n_posts, tf, vocab, weights)
 
 
 def neighbours(w: Weights, k: int = sim.TOP_K, min_score: float = sim.MIN_SCORE,
@@ -87,7 +90,7 @@ def recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     found), and returns the written records.
     """
     out = out_dir or scratch_path(spark, "recommend")
-    corpus = read_corpus(spark, data_dir, keep_ids=keep_ids).checkpoint()
+    corpus = stored(read_corpus(spark, data_dir, keep_ids=keep_ids), "corpus")
     corpus_ops.missing_bodies(corpus).write.mode("overwrite").parquet(f"{out}/missing_bodies")
     records = recommend_corpus(corpus, Lexicon.read(spark, data_dir), k, min_score)
     path = f"{out}/recommendations"
@@ -107,7 +110,7 @@ def score_new_posts(spark: SparkSession, data_dir: str, cutoff: int | None = Non
     Weights are fitted on the whole corpus; only the new block is scored
     against it.  The default cutoff leaves the last 10% of ids as new.
     """
-    corpus = read_corpus(spark, data_dir).checkpoint()
+    corpus = stored(read_corpus(spark, data_dir), "corpus")
     w = fit_weights(corpus, Lexicon.read(spark, data_dir))
     if cutoff is None:
         n = w.n_posts.first()["n_posts"]

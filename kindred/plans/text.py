@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from kindred.functions import text as T
 from kindred.operators.lexicon import build_lemma_table as lemma_table, map_token_arrays
-from kindred.operators.ordering import bounded_rows
+from kindred.session import stored
 from kindred.sources.tables import read_table, read_table_spread
 
-# A stop list at most this long is inlined into the filter expression;
-# longer lists are applied with a join.
-INLINE_STOP_WORDS = 50_000
-
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_spread(spark, data_dir, "post_bodies")
@@ -40,29 +36,23 @@ def drop_short_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens"))
 
 
-def remove_stop_words_from_arrays(rows: DataFrame, key: list[str], stop_words: DataFrame,
-                                  tokens_col: str = "tokens") -> DataFrame:
-    """Drop stop words from an array column, inline when the list is small, else by join."""
-    if bounded_rows(stop_words, INLINE_STOP_WORDS):
-        words = [r["word"] for r in stop_words.where(F.col("word").isNotNull()).select("word").distinct().collect()]
-        return rows.withColumn(tokens_col, T.drop_listed_tokens(tokens_col, words))
-    return map_token_arrays(rows, key, tokens_col, stop_words=stop_words)
-
-
 def drop_stopwords(spark: SparkSession, data_dir: str, stop_words: DataFrame | None = None) -> DataFrame:
     """Tokens of each body without stop words, order and repeats kept."""
     rows = _bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens"))
     stop = stop_words if stop_words is not None else read_table(spark, data_dir, "stop_words")
-    return remove_stop_words_from_arrays(rows, ["content_path"], stop).select("content_path", "tokens")
+    return map_token_arrays(stored(rows, "tokens"), ["content_path"], "tokens", stop_words=stop) \
+        .select("content_path", "tokens")
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each body mapped to their noun lemmas; unknown tokens pass through."""
-    rows = drop_stopwords(spark, data_dir)
-    tokens = rows.select(F.explode("tokens").alias("token"))
-    lemmas = lemma_table(tokens, read_table(spark, data_dir, "lemma_nouns"),
+    rows = stored(_bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens")), "tokens")
+    lemmas = lemma_table(rows.select(F.explode("tokens").alias("token")), read_table(spark, data_dir, "lemma_nouns"),
                          read_table(spark, data_dir, "lemma_exceptions"))
-    return map_token_arrays(rows, ["content_path"], "tokens", lookup=lemmas).select("content_path", "tokens")
+    # Most tokens are their own lemma and need no entry.
+    changed = lemmas.where("token <> lemma")
+    return map_token_arrays(rows, ["content_path"], "tokens", lookup=changed,
+                            stop_words=read_table(spark, data_dir, "stop_words")).select("content_path", "tokens")
 
 
 def preprocess_text(spark: SparkSession, data_dir: str) -> DataFrame:

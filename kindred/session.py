@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package relies on.  Timestamps are UTC; AQE is on
 # so that joins against small lexicon tables become broadcasts at run time and
@@ -58,6 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back, so later steps read only their columns."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared checkpoint folder for job outputs."""
     return f"{checkpoint_dir(spark).rstrip('/')}/kindred-{label}-{uuid.uuid4().hex}"

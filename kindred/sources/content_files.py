@@ -26,6 +26,15 @@ WRITE_REPORT = T.StructType([
     T.StructField("n_bytes", T.LongType()), T.StructField("error", T.StringType())])
 
 
+def qualified(spark: SparkSession, root: str) -> str:
+    """A folder with its filesystem spelled out; one without a scheme is on Spark's default filesystem."""
+    if "://" in root or root.startswith("file:"):
+        return root
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _open(root: str):
     """(filesystem, path inside it) for a folder given as a plain path or a URI.
 
@@ -40,13 +49,16 @@ def _open(root: str):
     return fs, path.rstrip("/")
 
 
+def _roots(spark: SparkSession, base: str, absolute_root: str | None) -> tuple[str, str]:
+    return qualified(spark, base), qualified(spark, absolute_root if absolute_root is not None else "/")
+
+
 class _Targets:
     """Maps content paths to (filesystem, path): relative ones under ``base``, absolute ones
-    as given or under ``absolute_root``."""
+    under ``absolute_root``."""
 
-    def __init__(self, base: str, absolute_root: str | None):
-        self.base = _open(base)
-        self.absolute = _open(absolute_root) if absolute_root is not None else (pafs.LocalFileSystem(), "")
+    def __init__(self, base: str, absolute_root: str):
+        self.base, self.absolute = _open(base), _open(absolute_root)
 
     def __call__(self, content_path: str):
         if content_path.startswith("/"):
@@ -90,7 +102,8 @@ def write_content_files(bodies: DataFrame, base: str, absolute_root: str | None
     when one is set.  Returns a per-row report (content_path, ok, n_bytes,
     error); it is lazy, so the files are written when the report is computed.
     """
-    return bodies.select(F.col(path_col), F.col(body_col)).mapInArrow(_writer(base, absolute_root), WRITE_REPORT)
+    return bodies.select(F.col(path_col), F.col(body_col)).mapInArrow(
+        _writer(*_roots(bodies.sparkSession, base, absolute_root)), WRITE_REPORT)
 
 
 def _lister(base: str, recursive: bool):
@@ -140,6 +153,7 @@ def list_files(spark: SparkSession, base: str, fan_out_levels: int = 2) -> DataF
     folder holding every file (``posts/``) does not put the whole listing in
     one task.
     """
+    base = qualified(spark, base)
     fs, root = _open(base)
     top = fs.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
     folders = spark.createDataFrame([(posixpath.basename(i.path),) for i in top
@@ -160,6 +174,7 @@ def read_content_files(spark: SparkSession, base: str, lower: bool = True) -> Da
 
     Empty files give '' and names starting with '_' or '.' are read like any other.
     """
+    base = qualified(spark, base)
     files = list_files(spark, base)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = files.repartition(n, "content_path").mapInArrow(_reader(base), READ_SCHEMA)
@@ -187,4 +202,5 @@ def read_files_at(paths: DataFrame, base: str, absolute_root: str | None = None,
 
     Paths are resolved as in :func:`write_content_files`; a missing file is an error.
     """
-    return paths.select(F.col(path_col)).mapInArrow(_path_reader(base, absolute_root), READ_SCHEMA)
+    return paths.select(F.col(path_col)).mapInArrow(
+        _path_reader(*_roots(paths.sparkSession, base, absolute_root)), READ_SCHEMA)

@@ -18,6 +18,7 @@ from kindred.sources.url_list import clean_url_lines
 
 ship_by_value(__name__)
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SEEN_STATE = "seen boolean"
 
 
@@ -55,11 +56,17 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     is one flag and never expires, so a key seen before a restart is never
     emitted again.
     """
+    _keep_state_on_disk(stream)
     reduced = stream.mapInPandas(_batch_firsts_fn(key, order), stream.schema)
     return reduced.groupBy(key).applyInPandasWithState(
         _first_arrival_fn(order), stream.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def _keep_state_on_disk(stream: DataFrame) -> None:
+    """State that never expires belongs in RocksDB, not in the executors' heap."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     return (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(**trigger).start(path))
@@ -86,6 +93,7 @@ STREAM_POST_COLUMNS = ["fetch_id", "url", "title", "author", "published_at", "ta
 def start_extract_posts(log_stream: DataFrame, sink: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Successful fetches -> post rows as they arrive; a repeated fetch_id yields one post."""
+    _keep_state_on_disk(log_stream)
     ok = (log_stream.where(crawl_ops.is_success()).select("fetch_id", "url", "html")
           .dropDuplicates(["fetch_id"]))
     posts = pages.parse_posts(ok).select(*STREAM_POST_COLUMNS)
@@ -104,8 +112,11 @@ def start_discover_post_urls(tag_pages_stream: DataFrame, out: str, checkpoint:
     firsts = first_arrivals(post_link_stream(tag_pages_stream), "url", ["first_page_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/found/batch_id={batch_id}")
-        batch.select(F.col("url").alias("value")).write.mode("overwrite").text(f"{out}/urls/batch_id={batch_id}")
+        found = f"{out}/found/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(found)
+        # Read back what was written: the pages behind the batch are parsed once.
+        urls = batch.sparkSession.read.schema(batch.schema).parquet(found)
+        urls.select(F.col("url").alias("value")).write.mode("overwrite").text(f"{out}/urls/batch_id={batch_id}")
 
     return (firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
@@ -117,27 +128,34 @@ def read_discovered(spark: SparkSession, out: str) -> DataFrame:
 
 def start_fetch_outcomes(log_stream: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Per-URL outcome state updated as attempts arrive, late ones included; nothing expires.
+    """Keeps a table of outcomes with one row per URL, updated as attempts arrive, late ones included.
 
-    Each micro-batch's changed URLs are written under ``out/updates/batch_id=N``
-    (overwritten on replay); :func:`read_outcomes` resolves the latest row per URL.
+    Each micro-batch's changed URLs replace their rows in the table.  The new
+    table is written beside the old one, which the next batch overwrites, so a
+    replayed batch starts from the same rows and two copies are all there is.
     """
+    _keep_state_on_disk(log_stream)
     counted = F.col("attempt") <= crawl_ops.MAX_ATTEMPTS
     state = log_stream.groupBy("url").agg(
         F.min(F.when(counted & crawl_ops.is_success(), F.col("attempt"))).alias("ok_attempt"),
         F.max(F.when(counted, F.col("attempt"))).alias("max_attempt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        table = batch
+        if batch_id:
+            before = batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/outcomes/copy={(batch_id - 1) % 2}")
+            table = before.join(batch.select("url"), "url", "left_anti").unionByName(batch)
+        table.withColumn("as_of", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/outcomes/copy={batch_id % 2}")
 
     return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
 
 
 def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """The outcome table: for each URL its latest update, turned into outcome columns."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("url").agg(F.max_by(F.struct("ok_attempt", "max_attempt"), "batch_id").alias("s"))
-    outcome, retry_after = crawl_ops.outcome_columns(F.col("s.ok_attempt"), F.col("s.max_attempt"))
-    return latest.select("url", outcome.alias("outcome"), F.col("s.ok_attempt").cast("int").alias("ok_attempt"),
-                         retry_after.alias("retry_after_ms"))
+    """The outcome table as of the last finished micro-batch."""
+    copies = spark.read.parquet(f"{out}/outcomes")
+    last = copies.agg(F.max("as_of")).first()[0]
+    outcome, retry_after = crawl_ops.outcome_columns(F.col("ok_attempt"), F.col("max_attempt"))
+    return copies.where(F.col("as_of") == F.lit(last)).select(
+        "url", outcome.alias("outcome"), F.col("ok_attempt").cast("int").alias("ok_attempt"),
+        retry_after.alias("retry_after_ms"))
