@@ -108,18 +108,26 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
         if taken[y] < LANDMARKS_PER_LANGUAGE:
             taken[y] += 1
             marks.append(s)
-    landmarks = np.zeros((N_GRAMS, len(marks)), np.float32)
+    # Only n-grams of the landmarks count in the kernel; the others have no row.
+    known = np.unique(np.concatenate(marks))
+    landmarks = np.zeros((len(known), len(marks)), np.float32)
     for i, s in enumerate(marks):
-        landmarks[s, i] = 1 / np.sqrt(len(s))
-    kernel = np.stack([landmarks[s].sum(0) / np.sqrt(len(s)) for s, _ in pairs]).astype(float)
-    among = np.stack([landmarks[s].sum(0) / np.sqrt(len(s)) for s in marks]).astype(float)
+        landmarks[np.searchsorted(known, s), i] = 1 / np.sqrt(len(s))
+
+    def kernel_row(s: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(known, s).clip(0, len(known) - 1)
+        return landmarks[at[known[at] == s]].sum(0, dtype=float) / np.sqrt(len(s))
+
+    kernel, among = np.stack([kernel_row(s) for s, _ in pairs]), np.stack([kernel_row(s) for s in marks])
     targets = np.array([[y == name for name in languages] for _, y in pairs], float)
     # Each language weighs the same, however many texts it has.
     weight = 1 / np.array([sum(y == other for _, other in pairs) for _, y in pairs])[:, None]
     # Ridge regression in the Nystroem space: its penalty is the kernel among the landmarks.
     inner = kernel.T @ (weight * kernel) + RIDGE * (among + 1e-6 * np.eye(len(marks)))
     solution = np.linalg.lstsq(inner, kernel.T @ (weight * targets), rcond=None)[0]
-    return LanguageModel(spectrum, languages, (landmarks @ solution).astype(np.float32))
+    weights = np.zeros((N_GRAMS, len(languages)), np.float32)
+    weights[known] = landmarks @ solution
+    return LanguageModel(spectrum, languages, weights)
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
