@@ -26,8 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the classifier, learned from the labelled ones among them, calls toxic."""
-    labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, read(spark, data_dir, "labels"))
     found = toxicity.score_toxicity(docs, model, [F.struct(*docs.columns).alias("doc")])
     return found.where(F.col("score") < TOXIC).select("doc.*")
 

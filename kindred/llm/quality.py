@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred._worker import ship_by_value
-from kindred.llm.samples import labelled_sample
+from kindred.llm.samples import labelled_texts
 
 ship_by_value(__name__)
 
@@ -112,13 +112,10 @@ def fit(texts: list[str | None], labels: list[int], seed: int = 0) -> ByteNetwor
     return network
 
 
-def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality") -> ByteNetwork:
-    """Fit on a bounded sample of the rows whose label is 0 or 1; without any, the scores say nothing."""
-    rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                           F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    found = labelled_sample(rows, "label", "doc_id", DOCS_PER_LABEL).orderBy("doc_id").toArrow().to_pydict()
-    return fit(found["text"], found["label"])
+def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> ByteNetwork:
+    """Fit on a bounded sample of the documents (doc_id, text) labelled 0 or 1 in ``labels`` (doc_id, quality);
+    without any, the scores say nothing."""
+    return fit(*labelled_texts(docs, labels, label, DOCS_PER_LABEL))
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, keep: list[Column], text_col: str = "text") -> DataFrame:

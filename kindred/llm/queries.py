@@ -59,15 +59,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, model, [F.col("doc_id"), _held_out(4, 2).alias("held_out")])
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "documents").select("doc_id", "text").join(read(spark, data_dir, "labels"), "doc_id")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from four of five labelled ones."""
-    network = quality.learn_quality(_labelled(spark, data_dir).where(~_held_out(5, 0)))
-    return quality.score_quality(read(spark, data_dir, "documents"), network,
-                                 [F.col("doc_id"), _held_out(5, 0).alias("held_out")]) \
+    docs = read(spark, data_dir, "documents")
+    network = quality.learn_quality(docs, read(spark, data_dir, "labels").where(~_held_out(5, 0)))
+    return quality.score_quality(docs, network, [F.col("doc_id"), _held_out(5, 0).alias("held_out")]) \
         .withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
@@ -79,9 +75,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from two of three labelled ones."""
-    model = toxicity.learn_toxicity(_labelled(spark, data_dir).where(~_held_out(3, 1)))
-    return toxicity.score_toxicity(read(spark, data_dir, "documents"), model,
-                                   [F.col("doc_id"), _held_out(3, 1).alias("held_out")]) \
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.learn_toxicity(docs, read(spark, data_dir, "labels").where(~_held_out(3, 1)))
+    return toxicity.score_toxicity(docs, model, [F.col("doc_id"), _held_out(3, 1).alias("held_out")]) \
         .withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 

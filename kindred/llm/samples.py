@@ -17,3 +17,17 @@ def labelled_sample(rows: DataFrame, label: str, id_col: str, per_label: int) ->
         return rows
     size = F.create_map(*[F.lit(x) for r in sizes for x in (r["of"], r["size"])])
     return rows.where(F.pmod(F.xxhash64(id_col), F.element_at(size, F.col(label))) < per_label)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int, id_col: str = "doc_id",
+                   text_col: str = "text") -> tuple[list[str | None], list[int]]:
+    """(texts, labels) of a bounded sample of the documents whose ``label`` is 0 or 1.
+
+    The sample is drawn from the narrow label table, so only its own texts are
+    read into the join; it has about ``2 * per_label`` rows and is broadcast.
+    """
+    known = labels.select(F.col(id_col), F.col(label).cast("int").alias("known_label")).where("known_label in (0, 1)")
+    sample = labelled_sample(known, "known_label", id_col, per_label)
+    found = (docs.select(F.col(id_col), F.col(text_col).alias("known_text")).join(F.broadcast(sample), id_col)
+             .orderBy(id_col).select("known_text", "known_label").toArrow().to_pydict())
+    return found["known_text"], found["known_label"]

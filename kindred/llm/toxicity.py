@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred._worker import ship_by_value
-from kindred.llm.samples import labelled_sample
+from kindred.llm.samples import labelled_texts
 from kindred.llm.worker import text_slices
 
 ship_by_value(__name__)
@@ -114,13 +114,10 @@ def fit(texts: list[str | None], labels: list[int],
     return ToxicityModel({f: float(weights[i]) for f, i in names.items() if weights[i]}, float(bias))
 
 
-def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample of the rows whose label is 0 or 1; without any toxic one, nothing is toxic."""
-    rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                           F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    found = labelled_sample(rows, "label", "doc_id", DOCS_PER_LABEL).orderBy("doc_id").toArrow().to_pydict()
-    return fit(found["text"], found["label"])
+def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+    """Fit on a bounded sample of the documents (doc_id, text) labelled 0 or 1 in ``labels`` (doc_id, toxic);
+    without any toxic one, nothing is toxic."""
+    return fit(*labelled_texts(docs, labels, label, DOCS_PER_LABEL))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[Column], text_col: str = "text") -> DataFrame:
