@@ -29,7 +29,7 @@ from kindred.llm.worker import text_slices
 
 ship_by_value(__name__)
 
-GROUP_PIECES = 32_768
+GROUP_PIECES = 8192
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id",

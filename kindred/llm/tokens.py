@@ -24,7 +24,7 @@ ship_by_value(__name__)
 
 END_ID = 0
 # Words remembered by one worker process; beyond it the memory starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 
 def tokenizer_json(path: str) -> str:

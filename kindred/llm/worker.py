@@ -14,7 +14,7 @@ from kindred._worker import ship_by_value
 
 ship_by_value(__name__)
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def remembered(key: tuple, make: Callable[[], object]) -> object:
