@@ -10,13 +10,16 @@ def labelled_sample(rows: DataFrame, label: str, id_col: str, per_label: int) ->
     """About ``per_label`` rows of each label (all, if it has fewer), picked by a hash of the id.
 
     Rows without a label are left out.  The choice doesn't depend on partitions or on order.
+    An id that is repeated very often could bring in all its rows at once, so the
+    sample never has more than twice ``per_label`` rows for each label.
     """
     rows = rows.where(F.col(label).isNotNull())
     sizes = rows.groupBy(F.col(label).alias("of")).agg(F.count(F.lit(1)).alias("size")).collect()
     if not sizes:
         return rows
     size = F.create_map(*[F.lit(x) for r in sizes for x in (r["of"], r["size"])])
-    return rows.where(F.pmod(F.xxhash64(id_col), F.element_at(size, F.col(label))) < per_label)
+    return rows.where(F.pmod(F.xxhash64(id_col), F.element_at(size, F.col(label))) < per_label) \
+        .limit(2 * per_label * len(sizes))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int, id_col: str = "doc_id",
@@ -26,7 +29,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     The sample is drawn from the narrow label table, so only its own texts are
     read into the join; it has about ``2 * per_label`` rows and is broadcast.
     """
-    known = labels.select(F.col(id_col), F.col(label).cast("int").alias("known_label")).where("known_label in (0, 1)")
+    known = labels.select(F.col(id_col), F.col(label).cast("int").alias("known_label")) \
+        .where("known_label in (0, 1)").distinct()
     sample = labelled_sample(known, "known_label", id_col, per_label)
     found = (docs.select(F.col(id_col), F.col(text_col).alias("known_text")).join(F.broadcast(sample), id_col)
              .orderBy(id_col).select("known_text", "known_label").toArrow().to_pydict())

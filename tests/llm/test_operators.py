@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from kindred.llm import (decontamination, language_id, main_text, packing, preference, quality, simhash, token_files,
+from kindred.llm import (decontamination, language_id, main_text, packing, preference, quality, samples, simhash, token_files,
                          toxicity, vector_search)
 from kindred.llm.components import connected
 from kindred.llm.tokens import WordEncoder, default_tokenizer, tokenizer_json
@@ -246,3 +246,10 @@ def test_preference_pairs_share_their_prompt(spark):
         (1, "chosen", 1, True), (1, "chosen", 2, False), (1, "prompt", 0, False), (1, "rejected", 1, True),
         (2, "prompt", 0, False)]
     assert rows[0]["text"] == "<|im_start|>assistant\ngood<|im_end|>\n"
+
+
+def test_sample_is_bounded_when_one_id_repeats(spark):
+    rows = spark.createDataFrame([(7, "a")] * 500 + [(i, "b") for i in range(5)] + [(1, None)], "doc_id long, kind string")
+    assert samples.labelled_sample(rows, "kind", "doc_id", 10).count() <= 40
+    assert samples.labelled_sample(rows.where("kind = 'b'"), "kind", "doc_id", 10).count() == 5
+    assert samples.labelled_sample(rows.limit(0), "kind", "doc_id", 10).count() == 0
