@@ -192,6 +192,17 @@ def retry_schedule(digest: DataFrame) -> DataFrame:
         .select("url", (F.col("max_attempt") + 1).cast("int").alias("next_attempt"), due.alias("not_before"))
 
 
+def fetches_due(urls: DataFrame, digest: DataFrame) -> DataFrame:
+    """(url, next_attempt, not_before) for those of ``urls`` that are neither fetched nor given up.
+
+    ``digest`` is their history (:func:`outcome_digest`).  A url without a
+    counted attempt may be fetched at once, so its not_before is null.
+    """
+    return (urls.join(digest, "url", "left").where("outcome is null or outcome = 'retry'")
+            .select("url", (F.coalesce("max_attempt", F.lit(0)) + 1).cast("int").alias("next_attempt"),
+                    plus_ms(F.col("last_fetched_at"), F.col("retry_after_ms")).alias("not_before")))
+
+
 def frontier_items(urls: DataFrame) -> DataFrame:
     """Items from url, depth, discovered_at and the recomputed ``domain`` (null when the URL is invalid)."""
     return urls.select("url", "depth", F.col("depth").alias("priority"), "domain",

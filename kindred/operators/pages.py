@@ -122,3 +122,18 @@ def extract_post_links(tag_pages: DataFrame) -> DataFrame:
 def all_links_resolved(pages: DataFrame) -> DataFrame:
     """(page_id, pos, href, url) for every link with an href; invalid ones have a null url."""
     return page_links(pages, "any", keep_invalid=True)
+
+
+def at_resolved_urls(rows: DataFrame) -> DataFrame:
+    """``rows`` with each url resolved against itself, so spellings that differ in escapes or fragment meet.
+
+    Rows whose url is invalid are dropped.
+    """
+    place = rows.columns.index("url")
+
+    def run(batches):
+        for batch in batches:
+            urls = [rfc3986.resolve(u, u) for u in batch.column(place).to_pylist()]
+            yield batch.set_column(place, "url", pa.array(urls, pa.string()))
+
+    return rows.mapInArrow(run, rows.schema).where("url is not null")

@@ -127,6 +127,25 @@ def extract_post_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return posts_csv.read_posts_csv(spark, f"{out}/posts.csv").drop("row_no")
 
 
+def extract_new_posts(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+    """Continue an extraction in the folder ``out`` with the posts that its CSV lacks; returns their CSV rows.
+
+    Known URLs keep their row and file, whatever the log says about them now.
+    New posts get paths that no earlier post holds, so no body file is
+    overwritten.  Bodies are written before the CSV rows that name them; the
+    same log adds nothing the second time.
+    """
+    earlier = posts_csv.read_posts_csv(spark, f"{out}/posts.csv").select("url", "content_path")
+    fresh = ops.winning_fetches(log).join(earlier, "url", "left_anti")
+    placed = assign_content_paths(with_dense_index(fresh, ["fetched_at", "fetch_id"], "seq"), "seq", held=earlier)
+    posts = stored(pages.parse_posts(ops.with_pages(placed, log)), "posts")
+    report = stored(content_files.write_content_files(posts.select("content_path", "body"), f"{out}/files"), "report")
+    report.where(~F.col("ok")).write.mode("append").parquet(f"{out}/write_failed")
+    rows = posts.withColumn("tags", F.array_join("tags", "/"))
+    posts_csv.write_posts_csv(rows, f"{out}/posts.csv", order_col="seq", mode="append")
+    return rows.select(*posts_csv.CSV_COLUMNS)
+
+
 def extract_listed_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract driven by a URL list: each distinct listed URL gets its outcome and, if ok, its post."""
     out = out_dir or scratch_path(spark, "listed")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,37 @@ def recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     return rec_io.read_recommendations(spark, path)
 
 
+def refresh_recommendations(spark: SparkSession, corpus_path: str, table: str, lexicon: Lexicon) -> DataFrame:
+    """Bring the recommendations table up to date with the corpus table and tell whose lists changed.
+
+    ``change`` is new for a post that the table lacked, changed when the ordered
+    ids of its neighbours differ, and same otherwise.  Every refresh is a
+    new folder of the table, the highest version counts, and without new posts
+    nothing is written.  The corpus only grows, so equal sizes mean equal posts.
+    """
+    corpus = spark.read.parquet(corpus_path)
+    try:
+        versions = spark.read.parquet(table)
+        version = versions.agg(F.max("version")).first()[0]
+        before = versions.where(F.col("version") == version).drop("version")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, before = -1, None
+    if before is not None and before.count() == corpus.count():
+        return before.withColumn("change", F.lit("same"))
+    records = recommend_corpus(corpus, lexicon)
+    if before is None:
+        records = records.withColumn("change", F.lit("new"))
+    else:
+        old = before.select("post_id", F.col("recommendations.id").alias("_kd_old"))
+        change = (F.when(F.col("_kd_old").isNull(), "new").when(F.col("_kd_old") == F.col("recommendations.id"), "same")
+                  .otherwise("changed"))
+        records = records.join(old, "post_id", "left").withColumn("change", change).drop("_kd_old")
+    records.write.mode("overwrite").parquet(f"{table}/version={version + 1}")
+    return spark.read.parquet(f"{table}/version={version + 1}")
+
+
 def recommend_with_given_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The recommender keeping each post's metadata row number as its id."""
     return recommend(spark, data_dir, out_dir, keep_ids=True)

@@ -21,6 +21,7 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("error", S), ("fetched_at", TS), ("html", S)),
     "index_pages": _schema(("page_id", L), ("url", S), ("html", S), ("fetched_at", TS)),
     "tag_pages": _schema(("page_id", L), ("url", S), ("tag", S), ("html", S), ("fetched_at", TS)),
+    "crawl_tag_pages": _schema(("page_id", L), ("url", S), ("html", S), ("fetched_at", TS)),
     "frontier": _schema(("url", S), ("priority", I), ("depth", I), ("domain", S), ("discovered_at", TS)),
     "seen_urls": _schema(("url", S)),
     "host_policies": _schema(("domain", S), ("delay_ms", L), ("last_request_at", TS)),
