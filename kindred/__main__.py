@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from kindred.plans import corpus, crawl, fetch, recommend, text, weights
+from kindred.plans import corpus, crawl, crawl_run, fetch, recommend, text, weights
 from kindred.session import get_session
 
-MODULES = [recommend, fetch, crawl, corpus, text, weights]
+MODULES = [recommend, fetch, crawl, crawl_run, corpus, text, weights]
 
 
 def jobs() -> dict:
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="folder for the result (Parquet); without it the result is shown")
+    parser.add_argument("--files", help="folder for the files that the job itself writes (JSON Lines, CSV, URL lists)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -45,8 +46,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
+    job, options = available[args.job], {}
+    if args.files:
+        if "out_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} writes no files of its own")
+        options["out_dir"] = args.files
     spark = get_session(app_name=f"kindred-{args.job}")
-    result = available[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
