@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.operators.ordering import rank_within_group, with_dense_index
+from kindred.operators.ordering import rank_by_position, with_dense_index
 
 MAX_ATTEMPTS = 3
 # Wait before retrying after the n-th failed attempt (n = 1, 2), in milliseconds.
@@ -72,14 +72,15 @@ def host_fetch_slots(batch: DataFrame, policies: DataFrame, seed: int = 0,
     ``batch`` has rank and the frontier columns.  delay_ms comes from the
     host's policy (exact domain match), else the default.  offset_ms of the
     k-th item of a host (k from 0) is k delays.  not_before = max(last request
-    + delay, batch start) + offset.
+    + delay, batch start) + offset.  Without ``batch_start`` it is the latest
+    discovery time of the batch.
     """
     pol = policies.select("domain", F.col("delay_ms").alias("_kd_delay"), "last_request_at")
     items = batch.join(pol, "domain", "left").withColumn(
         "delay_ms", F.coalesce(F.col("_kd_delay"), F.lit(DEFAULT_DELAY_MS)).cast("long"))
-    ranked = rank_within_group(items, ["domain"], ["rank"], "_kd_k")
+    ranked = rank_by_position(items, ["domain"], "rank", "_kd_k")
     if batch_start is None:
-        # Default start: the latest discovery time in the batch, read once as a literal.
+        # Read once as a literal.
         latest = batch.agg(F.max("discovered_at").alias("t")).first()["t"]
         batch_start = F.lit(latest).cast("timestamp")
     start = batch_start

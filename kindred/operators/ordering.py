@@ -51,16 +51,27 @@ def rank_within_group(df: DataFrame, group: list[str], order: list[str], rank_co
     """1-based rank of each row inside its ``group`` by ``order``, safe for hot groups.
 
     A plain ``row_number().over(Window.partitionBy(group))`` sends a hot group
-    to one task.  Here rows first get a global dense position; the position
-    cuts each group into chunks of at most ``chunk_rows`` rows, ranks are
-    computed per chunk and shifted by the sizes of the group's earlier chunks.
+    to one task.  Here rows first get a global dense position, by which
+    :func:`rank_by_position` then ranks them.
     """
-    pos, chunk, cnt, off = "_kd_pos", "_kd_chunk", "_kd_ccnt", "_kd_coff"
-    indexed = with_dense_index(df, order, pos).withColumn(chunk, F.floor(F.col(pos) / chunk_rows))
+    pos = "_kd_pos"
+    return rank_by_position(with_dense_index(df, order, pos), group, pos, rank_col, chunk_rows).drop(pos)
+
+
+def rank_by_position(df: DataFrame, group: list[str], position: str, rank_col: str,
+                     chunk_rows: int = 1 << 20) -> DataFrame:
+    """1-based rank of each row inside its ``group`` by a dense ``position`` that the rows already have.
+
+    The position cuts each group into chunks of at most ``chunk_rows`` rows;
+    ranks are computed per chunk and shifted by the sizes of the group's
+    earlier chunks.
+    """
+    chunk, cnt, off = "_kd_chunk", "_kd_ccnt", "_kd_coff"
+    indexed = df.withColumn(chunk, F.floor(F.col(position) / chunk_rows))
     sizes = indexed.groupBy(*group, chunk).agg(F.count(F.lit(1)).alias(cnt))
     earlier = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, chunk, F.coalesce(F.sum(cnt).over(earlier), F.lit(0)).alias(off))
-    in_chunk = Window.partitionBy(*group, chunk).orderBy(pos)
+    in_chunk = Window.partitionBy(*group, chunk).orderBy(position)
     return (indexed.join(offsets, [*group, chunk])
             .withColumn(rank_col, (F.col(off) + F.row_number().over(in_chunk)).cast("long"))
-            .drop(pos, chunk, off))
+            .drop(chunk, off))

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
+
 from kindred.functions import html
 from kindred.operators import crawl as ops
-from kindred.operators.paths import assign_content_paths, assign_in_order
+from kindred.operators import paths
+from kindred.operators.paths import assign_content_paths
+from naming_rule import assign_in_order
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -114,3 +118,29 @@ def test_content_paths_equal_sequential_rule(spark):
     want = dict(zip([o for o, _ in by_order], assign_in_order([u.rsplit("/", 1)[1] for _, u in by_order])))
     assert got == want
     assert len(set(got.values())) == 300
+
+
+def test_content_paths_of_a_dominant_slug(spark, monkeypatch):
+    monkeypatch.setattr(paths, "PLACES_PER_BLOCK", 16)
+    rng = random.Random(3)
+    # One slug holds most posts; slugs that look like its numbered names come early, late or never.
+    names = ["intro"] * 40 + ["intro_3", "intro_50", "intro_200", "intro_9999999999999999999999", "intro_3_1", "intro.txt"]
+    slugs = [rng.choice(names) for _ in range(600)]
+    df = spark.createDataFrame([(i, f"https://h.example/{s}") for i, s in enumerate(slugs)], "row_no long, url string")
+    got = {r["row_no"]: r["content_path"] for r in assign_content_paths(df, "row_no").collect()}
+    assert got == dict(enumerate(assign_in_order(slugs)))
+
+
+def test_number_runs_see_only_first_uses():
+    slugs = ["a"] * 1000 + ["a_5000", "a_7"] + ["a"] * 5000
+    # Places in base a: its own first post, then both look-alikes; a_7 is taken by then.
+    firsts = pd.DataFrame({"base": ["a", "a", "a", "a_5000", "a_7"], "slug": ["a", "a_5000", "a_7", "a_5000", "a_7"],
+                           "place": [1, 1001, 1002, 1, 1], "number": [None, 5000, 7, None, None],
+                           "last_place": [6002, 6002, 6002, 1, 1]})
+    runs = paths.number_runs(firsts)
+    assert len(runs) == 4
+    want = assign_in_order(slugs)
+    for run in runs.itertuples():
+        for place in range(run.first_place, run.final_place + 1) if run.base == "a" else ():
+            assert want[place - 1] == f"posts/a_{place + run.shift}.txt"
+    assert want[1001] == "posts/a_7_1.txt" and ("a_7", 1, 1, 0) in [tuple(r) for r in runs.to_numpy().tolist()]

@@ -6,7 +6,8 @@ import datetime as dt
 import random
 
 from kindred.operators import crawl as ops
-from kindred.operators.paths import assign_content_paths, assign_in_order
+from kindred.operators.paths import assign_content_paths
+from naming_rule import assign_in_order
 from kindred.plans import crawl_run, fetch, recommend
 from kindred.sources import content_files, posts_csv
 
