@@ -90,14 +90,18 @@ def start_url_sink(lines_stream: DataFrame, sink: str, checkpoint: str,
 STREAM_POST_COLUMNS = ["fetch_id", "url", "title", "author", "published_at", "tags", "body"]
 
 
-def start_extract_posts(log_stream: DataFrame, sink: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Successful fetches -> post rows as they arrive; a repeated fetch_id yields one post."""
+def successful_posts(log_stream: DataFrame) -> DataFrame:
+    """Post rows of the successful fetches of a streamed log; a repeated fetch_id yields one post."""
     _keep_state_on_disk(log_stream)
     ok = (log_stream.where(crawl_ops.is_success()).select("fetch_id", "url", "html")
           .dropDuplicates(["fetch_id"]))
-    posts = pages.parse_posts(ok).select(*STREAM_POST_COLUMNS)
-    return _start(posts, "parquet", sink, checkpoint, trigger or {"processingTime": "1 second"})
+    return pages.parse_posts(ok).select(*STREAM_POST_COLUMNS)
+
+
+def start_extract_posts(log_stream: DataFrame, sink: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Successful fetches -> post rows as they arrive."""
+    return _start(successful_posts(log_stream), "parquet", sink, checkpoint, trigger or {"processingTime": "1 second"})
 
 
 def post_link_stream(tag_pages_stream: DataFrame) -> DataFrame:

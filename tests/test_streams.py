@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from kindred.operators import crawl as ops
-from kindred.streaming import jobs
+from kindred.plans.recommend import Lexicon, fit_weights
+from kindred.streaming import jobs, related
 
 T0 = dt.datetime(2026, 1, 1)
 LOG_SCHEMA = ("fetch_id long, url string, domain string, attempt int, status int, error string, "
@@ -98,3 +101,44 @@ def test_new_urls_hot_key_keeps_its_earliest_arrival(spark):
     want = {"https://h.example/hot": min(r[4] for r in rows[:half])}
     want.update({f"https://h.example/{i}": T0 + dt.timedelta(seconds=i) for i in range(5)})
     assert got == want
+
+
+def test_streamed_articles_get_their_related_posts(spark):
+    # Made-up corpus; urls p0 to p5 are also those of articles, whose own posts don't count.
+    rng = random.Random(5)
+    words = [f"wort{chr(97 + i)}" for i in range(12)]
+    texts = [" ".join(rng.choices(words, k=5)) for _ in range(40)]
+    corpus = spark.createDataFrame([(i, f"https://h.example/p{i}", None if i == 3 else f"Title {i}", t)
+                                    for i, t in enumerate(texts)], "post_id long, url string, title string, content_text string")
+    lexicon = Lexicon(spark.createDataFrame([("worta",)], "word string"), spark.createDataFrame([], "lemma string"),
+                      spark.createDataFrame([], "token string, lemma string"))
+    bodies = [texts[i] if i < 6 else " ".join(rng.choices([*words, "unknown"], k=6)) for i in range(20)] + ["", "unknown words"]
+    page = "<div class='crayons-article__main'>{}</div>"
+    rows = [(i, f"https://h.example/p{i if i < 6 else i + 100}", "h.example", 1, 500 if i == 7 else 200, None, T0, page.format(b))
+            for i, b in enumerate(bodies)]
+    fitted = fit_weights(corpus, lexicon)
+    root = _run_in_two_parts(spark, rows + rows[:4], LOG_SCHEMA, lambda s, r, c: related.start_recommend_posts(
+        s, corpus, fitted, lexicon, f"{r}/out", c, {"availableNow": True}))
+    got = {r["fetch_id"]: [tuple(x) for x in r["recommendations"]]
+           for r in spark.read.parquet(f"{root}/out/recommendations").collect()}
+
+    counts = [Counter(w for w in t.split() if w != "worta") for t in texts]
+    df = Counter(w for c in counts for w in c)
+    idf = {w: math.log(41 / (1 + n)) + 1 for w, n in df.items() if 2 <= n <= 32}
+
+    def weigh(c):
+        w = {t: n * idf[t] for t, n in c.items() if t in idf}
+        length = math.sqrt(sum(x * x for x in w.values()))
+        return {t: x / length for t, x in w.items()}
+
+    posts = [weigh(c) for c in counts]
+    want = {}
+    for i, body in enumerate(bodies):
+        own = weigh(Counter(body.split()))
+        scored = [(-round(sum(x * p.get(t, 0) for t, x in own.items()), 9), j) for j, p in enumerate(posts) if i != j or i > 5]
+        want[i] = [(j, None if j == 3 else f"Title {j}", -s) for s, j in sorted(scored) if -s >= 0.4][:5]
+    del want[7]
+    assert got.keys() == want.keys() and got[20] == got[21] == []
+    for i, found in got.items():
+        assert [x[:2] for x in found] == [x[:2] for x in want[i]]
+        assert all(abs(a[2] - b[2]) < 1e-7 for a, b in zip(found, want[i]))
