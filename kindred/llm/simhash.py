@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kindred._worker import ship_by_value
 from kindred.llm.components import connected
-from kindred.session import scratch_path
+from kindred.session import stored
 
 ship_by_value(__name__)
 
@@ -185,12 +185,10 @@ def near_duplicates(docs: DataFrame, distance: int = 3, words: int = 3, id_col:
     fingerprint but never name one.  Texts without words have fingerprint 0
     and are linked like any other.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    fingerprints(docs, id_col, text_col, words).write.parquet(path)
-    marked = spark.read.parquet(path)
+    marked = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
     nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("node")).where("node is not null")
     roots = connected(near_links(nodes, marked.count(), distance))
-    named = (nodes.join(roots, "node", "left")
-             .select("fp", F.coalesce("component", "node").alias("component_id")))
+    # Stored, so that adaptive execution can split the rows of a very common fingerprint in the last join.
+    named = stored(nodes.join(roots, "node", "left")
+                   .select("fp", F.coalesce("component", "node").alias("component_id")), "components")
     return marked.join(named, "fp", "left").select("doc_id", "fp", "component_id")
