@@ -18,10 +18,11 @@ from kindred.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without any letter."""
+    """Drops documents without any letter; with no language to learn from, the others still stay."""
     model = language_id.learn_languages(docs)
     found = language_id.identify(docs, model, [F.struct(*docs.columns).alias("doc")])
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
+    told = F.col("lang_pred") != language_id.UNDETERMINED
+    return found.where(told | F.col("doc.text").rlike(r"\p{L}")).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from kindred.llm import (decontamination, language_id, main_text, packing, preference, quality, samples, simhash, token_files,
                          toxicity, vector_search)
 from kindred.llm.components import connected
@@ -199,6 +200,12 @@ def test_languages_of_unseen_texts():
     assert language_id.fit([], []).predict(["text"])[0] == ["und"]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()] == [1, 2]
+
+
 def test_quality_of_unseen_texts():
     rng = random.Random(8)
     make = lambda good: _words(rng, 60) if good else " ".join("$$$ ###".split() * 60)[:rng.randrange(200, 900)]
