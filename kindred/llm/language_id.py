@@ -5,12 +5,15 @@ blended-spectrum presence kernel |A & B| / sqrt(|A| |B|) over their n-gram sets.
 Nystroem approximation keeps the kernel to a bounded number of landmark texts, and a
 one-versus-rest ridge regression in that space gives each language's score.
 
-Landmark n-grams and regression weights multiply out to one table (n-gram by
-language), so scoring a batch is one product of its presence matrix with that table.
+N-grams are made of real code points, so every script counts; what is no letter or mark
+is one symbol.  Landmark n-grams and regression weights multiply out to one table (n-gram
+by language), so scoring a text adds up its rows of that table.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kindred._worker import ship_by_value
 from kindred.llm.samples import labelled_sample
+from kindred.llm.worker import remembered
 
 ship_by_value(__name__)
 
@@ -26,8 +30,9 @@ UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 60
 RIDGE = 1e-3
-SYMBOLS = 64
-N_GRAMS = SYMBOLS + SYMBOLS ** 2 + SYMBOLS ** 3
+OTHER, MARK, LETTER = 0, 1, 2
+# A code point takes 21 bits, so three of them fit one code.
+SYMBOL_BITS = 21
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -35,59 +40,44 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def alphabet(texts: list[str]) -> np.ndarray:
-    """Symbol of each code point: 0 for what is no letter, 1 for rare letters, then the commonest ones."""
-    counts = np.zeros(0x110000, np.int64)
-    for text in texts:
-        points, n = np.unique(code_points(text), return_counts=True)
-        counts[points] += n
-    letters = [c for c in np.argsort(-counts, kind="stable")[:4 * SYMBOLS].tolist() if counts[c] and chr(c).isalpha()]
-    return np.array(letters[:SYMBOLS - 2], np.int64)
-
-
-class Spectrum:
-    """Turns texts into sets of n-gram codes over a fixed alphabet."""
+def kinds() -> np.ndarray:
+    """OTHER, MARK or LETTER for each code point."""
+    def make():
+        return np.array([{"L": LETTER, "M": MARK}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
 
-    def __init__(self, letters: np.ndarray):
-        self.letters = letters
+    return remembered(("kinds of code points",), make)
 
-    def symbols(self) -> np.ndarray:
-        if not hasattr(self, "table"):
-            self.table = np.array([chr(c).isalpha() for c in range(0x3000)] + [True] * (0x110000 - 0x3000)).astype(np.uint8)
-            self.table[self.letters] = np.arange(2, 2 + len(self.letters))
-        return self.table
 
-    def __getstate__(self):
-        return {"letters": self.letters}
-
-    def presence(self, text: str) -> np.ndarray:
-        """Codes of the distinct n-grams in the whole text; empty when it has no letter."""
-        seen, points = np.zeros(N_GRAMS, bool), code_points(text)
-        for at in range(0, len(points), CHARS_AT_ONCE):
-            one = self.symbols()[points[at:at + CHARS_AT_ONCE + 2]].astype(np.int32)
-            two = one[:-1] * SYMBOLS + one[1:]
-            seen[one] = seen[SYMBOLS + two] = True
-            seen[SYMBOLS + SYMBOLS ** 2 + two[:-1] * SYMBOLS + one[2:]] = True
-        codes = np.flatnonzero(seen)
-        return codes if seen[1:SYMBOLS].any() else codes[:0]
+def spectrum(text: str) -> np.ndarray:
+    """Sorted codes of the distinct n-grams in the whole text; empty when it has no letter."""
+    points, kind = code_points(text), kinds()
+    codes, lettered = np.zeros(0, np.int64), False
+    for at in range(0, len(points), CHARS_AT_ONCE):
+        part = points[at:at + CHARS_AT_ONCE + 2]
+        kinds_here = kind[part]
+        lettered = lettered or bool((kinds_here == LETTER).any())
+        # Code 1 stands for all that is no letter or mark; 0 is left for the missing places of shorter n-grams.
+        one = np.where(kinds_here == OTHER, 1, part).astype(np.int64)
+        two = one[:-1] << SYMBOL_BITS | one[1:]
+        three = two[:-1] << SYMBOL_BITS | one[2:]
+        codes = np.unique(np.concatenate([codes, np.unique(one), np.unique(two), np.unique(three)]))
+    return codes if lettered else codes[:0]
 
 
 class LanguageModel:
     """Scores for each language in ``languages``; fitted by :func:`fit`."""
 
-    def __init__(self, spectrum: Spectrum, languages: list[str], weights: np.ndarray):
-        self.spectrum, self.languages, self.weights = spectrum, languages, weights
+    def __init__(self, languages: list[str], known: np.ndarray, weights: np.ndarray):
+        self.languages, self.known, self.weights = languages, known, weights
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """(language, score from 0 to 1) of each text; ``und`` and 0 for one that is null or has no letter."""
-        sets = [self.spectrum.presence(t or "") for t in texts]
+        sets = [spectrum(t or "") for t in texts]
         sizes = np.array([len(s) for s in sets])
         some = np.flatnonzero(sizes)
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if len(some) and self.languages:
-            rows = np.concatenate([sets[i] for i in some])
-            starts = np.cumsum(sizes[some]) - sizes[some]
-            values = np.add.reduceat(self.weights[rows], starts, axis=0) / np.sqrt(sizes[some])[:, None]
+            values = np.stack([self.weights[places(self.known, sets[i])].sum(0) for i in some]) / np.sqrt(sizes[some])[:, None]
             best = values.argmax(1)
             scores[some] = values[np.arange(len(some)), best].clip(0, 1)
             for i, b in zip(some, best):
@@ -95,28 +85,36 @@ class LanguageModel:
         return names, scores
 
 
+def places(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where in ``known`` those of the codes lie that it has; both are sorted."""
+    at = np.searchsorted(known, codes).clip(0, len(known) - 1)
+    return at[known[at] == codes]
+
+
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Nystroem kernel ridge regression on texts with known languages."""
-    spectrum = Spectrum(alphabet(texts))
-    pairs = [(s, y) for s, y in ((spectrum.presence(t), y) for t, y in zip(texts, labels)) if len(s)]
+    pairs = [(s, y) for s, y in ((spectrum(t), y) for t, y in zip(texts, labels)) if len(s)]
     languages = sorted({y for _, y in pairs})
     if not languages:
-        return LanguageModel(spectrum, [], np.zeros((N_GRAMS, 0), np.float32))
+        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
     taken = dict.fromkeys(languages, 0)
     marks = []
     for s, y in pairs:
         if taken[y] < LANDMARKS_PER_LANGUAGE:
             taken[y] += 1
             marks.append(s)
-    # Only n-grams of the landmarks count in the kernel; the others have no row.
-    known = np.unique(np.concatenate(marks))
-    landmarks = np.zeros((len(known), len(marks)), np.float32)
-    for i, s in enumerate(marks):
-        landmarks[np.searchsorted(known, s), i] = 1 / np.sqrt(len(s))
+    # Only n-grams of the landmarks count in the kernel.  Those of one landmark are mostly
+    # missing in others, so each n-gram has the list of its landmarks: owner[first[i]:first[i + 1]].
+    codes = np.concatenate(marks)
+    owner = np.repeat(np.arange(len(marks)), [len(s) for s in marks])[np.argsort(codes, kind="stable")]
+    known, count = np.unique(codes, return_counts=True)
+    first = np.cumsum(count) - count
+    scale = 1 / np.sqrt([len(s) for s in marks])
 
     def kernel_row(s: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(known, s).clip(0, len(known) - 1)
-        return landmarks[at[known[at] == s]].sum(0, dtype=float) / np.sqrt(len(s))
+        at = places(known, s)
+        listed = np.repeat(first[at] - np.cumsum(count[at]) + count[at], count[at]) + np.arange(count[at].sum())
+        return np.bincount(owner[listed], minlength=len(marks)) * scale / np.sqrt(len(s))
 
     kernel, among = np.stack([kernel_row(s) for s, _ in pairs]), np.stack([kernel_row(s) for s in marks])
     targets = np.array([[y == name for name in languages] for _, y in pairs], float)
@@ -125,9 +123,10 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     # Ridge regression in the Nystroem space: its penalty is the kernel among the landmarks.
     inner = kernel.T @ (weight * kernel) + RIDGE * (among + 1e-6 * np.eye(len(marks)))
     solution = np.linalg.lstsq(inner, kernel.T @ (weight * targets), rcond=None)[0]
-    weights = np.zeros((N_GRAMS, len(languages)), np.float32)
-    weights[known] = landmarks @ solution
-    return LanguageModel(spectrum, languages, weights)
+    weights = np.empty((len(known), len(languages)), np.float32)
+    for i in range(len(languages)):
+        weights[:, i] = np.add.reduceat((solution[:, i] * scale)[owner], first)
+    return LanguageModel(languages, known, weights)
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -200,6 +200,18 @@ def test_languages_of_unseen_texts():
     assert language_id.fit([], []).predict(["text"])[0] == ["und"]
 
 
+def test_scripts_beyond_the_commonest_letters_are_told_apart():
+    rng = random.Random(10)
+    # Made-up languages: each draws from its own code points, two of them from large sets of rare ones.
+    ranges = {"latin": (0x61, 26), "cyrillic": (0x430, 32), "han": (0x4E00, 900), "hangul": (0xAC00, 900)}
+    make = lambda lang: "".join(chr(ranges[lang][0] + rng.randrange(ranges[lang][1])) for _ in range(300))
+    train = [(make(lang), lang) for lang in ranges for _ in range(20)]
+    tests = [(make(lang), lang) for lang in ranges for _ in range(20)]
+    model = language_id.fit(*zip(*train))
+    assert model.predict([t for t, _ in tests])[0] == [lang for _, lang in tests]
+    assert model.predict(["\U0001F600 \U0001F680", "\u3002\u300C\u300D", "\u0301"])[0] == ["und"] * 3
+
+
 def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 !", None), (4, None, None)],
                                  "doc_id long, text string, lang string")
