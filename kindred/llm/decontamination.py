@@ -4,16 +4,11 @@ Texts are strings over words: lower case, letters and digits only.  An item has
 leaked into a document when some passage lies within ``max_share`` of the item's
 word count in edit distance.
 
-**Embedding.**  The CGK random walk copies a window symbol by symbol, and random
-bits of each symbol decide whether it steps on or copies the symbol again.  After an
-edit two walks soon fall into step, so a small edit distance becomes a small Hamming
-distance.
-
-**Candidates.**  A few sampled places of the walk make one key.  This is repeated with
-new random bits and places.  Document windows have the size of the items they look
-for, in steps of a factor of two, and start at every half window; the benchmark side
-is small, so it is embedded at every start.  Every leaked passage then holds several
-windows, each with several keys.
+**Candidates.**  An edit changes at most q of the runs of q words in an item of n words.
+With k edits allowed, a leaked passage therefore still has n + 1 - q (k + 1) of them, and
+inserted and deleted words shift these against each other by k places at most.  q is the
+largest length for which at least one run is left.  Places with so many shared runs are
+looked up for all items at once; no leaked passage can be missed.
 
 **Verification.**  The exact edit distance between the item and the best passage near
 the candidate's place decides.
@@ -32,9 +27,9 @@ from kindred.llm.worker import text_slices
 
 ship_by_value(__name__)
 
-REPEATS = 4
-PLACES = 4
 FILTER_BITS = 20
+# Words looked up at a time; the runs they share with items are held in memory.
+WORDS_AT_ONCE = 1 << 16
 # Items searched for at a time; a larger benchmark takes more passes over the documents.
 ITEMS_AT_ONCE = 20_000
 
@@ -54,26 +49,14 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[hashes != 0], kept[np.concatenate([[0], np.cumsum(sizes)])]
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray, size: int, repeat: int) -> np.ndarray:
-    """One key for each window of ``size`` words: sampled symbols of its CGK walk.
-
-    The walk takes a step or not by a random bit, so 3/2 steps a word end near the window's end.
-    """
-    random = np.random.default_rng([size, repeat])
-    steps = size + size // 2
-    places = set(random.choice(steps, min(PLACES, steps), replace=False).tolist())
-    coins = random.integers(0, 1 << 63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    words = np.append(words, np.zeros(steps, np.uint64))
-    at, key = starts.astype(np.int64), np.zeros(len(starts), np.uint64)
-    for step in range(max(places) + 1):
-        symbol = words[at]
-        if step in places:
-            key = (key ^ symbol) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        symbol *= coins[step]
-        symbol >>= np.uint64(63)
-        at += symbol.view(np.int64)
-    return key
+def run_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """One key for each run of ``size`` words, by where it starts."""
+    count = max(0, len(words) - size + 1)
+    keys = np.zeros(count, np.uint64)
+    for i in range(size):
+        keys = (keys ^ words[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
 
 
 def best_match(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -100,61 +83,64 @@ def best_match(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class Benchmark:
-    """Items by their window keys, for each window size in use."""
+    """Items by the keys of their word runs, for each run length in use."""
 
     def __init__(self, ids: list[int], texts: list[str | None], max_share: float):
-        self.ids, self.max_share = ids, max_share
+        self.ids = ids
         words, bounds = words_of(pa.array(texts, pa.string()))
         self.items = [words[a:b] for a, b in zip(bounds, bounds[1:])]
         lengths = np.diff(bounds)
-        # With starts at every half window, an item of 3/2 windows holds a whole one wherever it lies.
-        sizes = np.where(lengths > 0, 1 << np.log2(np.maximum((lengths + 1) / 1.5, 1)).astype(int), 0)
+        self.most = (max_share * lengths).astype(np.int64)
+        sizes = np.where(lengths > 0, np.maximum(lengths // (self.most + 1), 1), 0)
+        self.shared = np.maximum(lengths + 1 - sizes * (self.most + 1), 1)
+        # The longest passage that can hold an item.
+        self.reach = int((lengths + self.most).max(initial=0))
         self.tables = []
         for size in np.unique(sizes[sizes > 0]).tolist():
             own = np.flatnonzero(sizes == size)
             count = lengths[own] - size + 1
             item = np.repeat(own, count)
             shift = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
-            for repeat in range(REPEATS):
-                keys = window_keys(words, bounds[item] + shift, size, repeat)
-                order = np.argsort(keys, kind="stable")
-                known = np.zeros(1 << FILTER_BITS, bool)
-                known[keys >> np.uint64(64 - FILTER_BITS)] = True
-                self.tables.append((size, repeat, known, keys[order], item[order], shift[order]))
+            keys = run_keys(words, size)[bounds[item] + shift]
+            order = np.argsort(keys, kind="stable")
+            known = np.zeros(1 << FILTER_BITS, bool)
+            known[keys >> np.uint64(64 - FILTER_BITS)] = True
+            self.tables.append((size, known, keys[order], item[order], shift[order]))
 
     def candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Distinct (text, item, place): where in ``words`` an item may begin."""
-        found, starts_of = [], {}
-        for size, repeat, known, keys, item, shift in self.tables:
-            if size not in starts_of:
-                step = max(1, size // 2)
-                count = np.maximum((np.diff(bounds) - size) // step + 1, 0)
-                text = np.repeat(np.arange(len(count)), count)
-                starts_of[size] = text, bounds[text] + step * (
-                    np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
-            text, starts = starts_of[size]
-            if not len(starts):
-                continue
-            own = window_keys(words, starts, size, repeat)
-            hit = np.flatnonzero(known[own >> np.uint64(64 - FILTER_BITS)])
-            first, last = np.searchsorted(keys, own[hit]), np.searchsorted(keys, own[hit], side="right")
-            hits = np.repeat(hit, last - first)
-            at = np.repeat(first - np.cumsum(last - first) + (last - first), last - first) + np.arange(len(hits))
-            # A place is kept to the nearest four words: the passage around it has room for more.
-            found.append(np.stack([text[hits], item[at], (starts[hits] - shift[at]) // 4 * 4], axis=1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
+        """Distinct (text, item, first, last): where in ``words`` an item may begin, by the runs it shares."""
+        found = [np.zeros((0, 4), np.int64)]
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            part = words[begin:begin + WORDS_AT_ONCE + self.reach]
+            for size, known, keys, item, shift in self.tables:
+                own = run_keys(part, size)
+                hit = np.flatnonzero(known[own >> np.uint64(64 - FILTER_BITS)])
+                first, last = np.searchsorted(keys, own[hit]), np.searchsorted(keys, own[hit], side="right")
+                at = np.repeat(first - np.cumsum(last - first) + (last - first), last - first)
+                at += np.arange(len(at))
+                start = np.repeat(hit, last - first) + begin
+                text = np.searchsorted(bounds, start, side="right") - 1
+                rows = np.stack([text, item[at], start - shift[at]], axis=1)[start + size <= bounds[text + 1]]
+                rows = rows[np.lexsort(rows.T[::-1])]
+                # Enough runs must lie within the shift that the edits allow.
+                end = np.arange(len(rows)) + self.shared[rows[:, 1]] - 1
+                near = np.flatnonzero(end < len(rows))
+                one, other = rows[near], rows[end[near]]
+                near = (one[:, :2] == other[:, :2]).all(1) & (other[:, 2] - one[:, 2] <= self.most[one[:, 1]])
+                found.append(np.column_stack([one, other[:, 2]])[near])
+        return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """(text, item, distance, first word, end word) of each item's best passage in each text that holds it."""
         words, bounds = words_of(texts)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, place in self.candidates(words, bounds).tolist():
+        for text, item, place, last in self.candidates(words, bounds).tolist():
             if best.get((text, item), (1,))[0] == 0:
                 continue
             own = self.items[item]
-            most = int(self.max_share * len(own))
-            begin = max(int(bounds[text]), place - most)
-            passage = words[begin:min(int(bounds[text + 1]), place + 4 + len(own) + most)]
+            most = int(self.most[item])
+            begin = max(int(bounds[text]), last - most)
+            passage = words[begin:min(int(bounds[text + 1]), place + len(own) + most)]
             distance, end = best_match(own, passage)
             if distance <= most:
                 # The same search backwards from the end finds where the passage begins.

@@ -172,6 +172,27 @@ def test_leaks_are_found_edits_included(spark):
     assert decontamination.leaked_items(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def edited(rng, words, edits):
+    """The words with so many of them replaced, deleted or followed by a new one, spread at random."""
+    out = []
+    chosen = set(rng.sample(range(len(words)), edits))
+    for i, word in enumerate(words):
+        kind = rng.randrange(3) if i in chosen else None
+        out += {None: [word], 0: [f"new{i}"], 1: [], 2: [word, f"new{i}"]}[kind]
+    return out
+
+
+def test_every_leak_with_a_fifth_of_its_words_edited_is_found():
+    rng = random.Random(11)
+    items = [_words(rng, n) for n in range(5, 75)]
+    index = decontamination.Benchmark(list(range(len(items))), items, 0.2)
+    for i, item in enumerate(items):
+        words = item.split()
+        texts = [" ".join([_words(rng, rng.randrange(40)), *edited(rng, words, len(words) // 5), _words(rng, 20)])
+                 for _ in range(10)]
+        assert {m[0] for m in index.search(pa.array(texts)) if m[1] == i} == set(range(10))
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies on the site and in the shop for you.</div>
 <article><h1>A &amp; B</h1><p>The river is   long and the bank of the river is in the shade.<br>More.<p>Short.
