@@ -31,13 +31,27 @@ BLOCK_TAGS = frozenset(
     "title tr ul".split())
 DROPPED_TAGS = frozenset(
     "aside audio button canvas dialog footer form head iframe input menu nav noscript object select svg textarea "
-    "video".split())
+    "title video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noscript title".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer menu modal nav navbar navigation newsletter notice pagination popup promo promotion related "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# HTML5's implied ends: a start tag ends the nearest of these elements, unless one of the others lies between.
+CELL = frozenset(["table"])
+INNER = (BLOCK_TAGS | DROPPED_TAGS) - {"address", "div", "p"}
+ENDED_BY = {
+    "li": (frozenset(["li"]), INNER), "dd": (frozenset(["dd", "dt"]), INNER), "dt": (frozenset(["dd", "dt"]), INNER),
+    "td": (frozenset(["td", "th", "caption"]), CELL), "th": (frozenset(["td", "th", "caption"]), CELL),
+    "tr": (frozenset(["tr", "caption"]), CELL),
+    **dict.fromkeys(["tbody", "thead", "tfoot"], (frozenset(["tbody", "thead", "tfoot", "caption"]), CELL))}
+PARAGRAPH = frozenset(["p"])
+PARAGRAPH_STAYS = frozenset("body caption head html tbody td tfoot th thead title tr".split()) | DROPPED_TAGS - frozenset(
+    "aside dialog footer form menu nav".split())
+# An end tag reaches no element outside the innermost of these.
+SCOPE = frozenset("button caption object table td th".split())
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has have in is it not of on or that the this to was were with "
@@ -62,15 +76,28 @@ class Block:
 
 def blocks_of(html: str) -> list[Block]:
     """Non-empty blocks in page order, without elements that never hold article text."""
-    found, article, articles, open_articles = [], 0, 0, []
-    block, in_link, dropped, depth, at = Block(0, False), False, "", 0, 0
-
-    def text_until(end: int) -> None:
-        if not dropped and end > at:
-            piece = unescape(html[at:end])
-            block.pieces.append(piece)
-            if in_link:
-                block.linked += len("".join(piece.split()))
+    found, articles, at = [], 0, 0
+    # Open elements: tag, innermost article, and whether the element or one around it is dropped.
+    opened: list[tuple[str, int, bool]] = []
+    block, in_link = Block(0, False), False
+
+    def end(tags: frozenset[str], within: frozenset[str]) -> None:
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i][0] in tags:
+                del opened[i:]
+                return
+            if opened[i][0] in within:
+                return
+
+    def text_until(stop: int) -> None:
+        if stop > at:
+            if opened and opened[-1][0] == "head" and not html[at:stop].isspace():
+                opened.pop()
+            if not (opened and opened[-1][2]):
+                piece = unescape(html[at:stop])
+                block.pieces.append(piece)
+                if in_link:
+                    block.linked += len("".join(piece.split()))
 
     for mark in MARKUP.finditer(html):
         text_until(mark.start())
@@ -78,30 +105,34 @@ def blocks_of(html: str) -> list[Block]:
         closing, tag = bool(mark[2]), (mark[3] or "").lower()
         if not tag:
             continue
-        if dropped:
-            if tag == dropped:
-                depth += -1 if closing else 1
-                dropped = dropped if depth else ""
-            continue
+        if opened and not closing and (tag == "body" or opened[-1][0] == "head" and tag not in HEAD_TAGS):
+            end(frozenset(["head"]), frozenset())
         if tag == "br":
             block.pieces.append(" ")
         elif tag == "a":
             in_link = not closing
         if tag not in BLOCK_TAGS and tag not in DROPPED_TAGS:
-            if closing or tag in VOID_TAGS or not mark[4] or not _is_dropped(mark[4]):
-                continue
-        if tag in ("article", "main"):
-            if not closing:
-                articles += 1
-                open_articles.append(articles)
-            elif open_articles:
-                open_articles.pop()
+            continue
         found.append(block)
-        article = open_articles[-1] if open_articles else 0
+        if closing:
+            # What follows </body> or </html> still belongs to the page's body.
+            if tag not in ("html", "body"):
+                end(frozenset([tag]), CELL if tag in ENDED_BY and tag[0] == "t" or tag == "table" else SCOPE - {tag})
+        else:
+            if tag in ENDED_BY:
+                end(*ENDED_BY[tag])
+            if tag not in PARAGRAPH_STAYS:
+                end(PARAGRAPH, SCOPE)
+            if tag in HEADINGS and opened and opened[-1][0] in HEADINGS:
+                opened.pop()
+        _, article, dropped = opened[-1] if opened else ("", 0, False)
+        if not closing and tag not in VOID_TAGS and tag not in ("html", "body"):
+            dropped = dropped or tag in DROPPED_TAGS or tag == "header" and not article or bool(mark[4]) and _is_dropped(mark[4])
+            if tag in ("article", "main"):
+                articles += 1
+                article = articles
+            opened.append((tag, article, dropped))
         block, in_link = Block(article, tag in HEADINGS and not closing), False
-        if not closing and tag not in VOID_TAGS and tag not in ("html", "body") and (
-                tag in DROPPED_TAGS or tag == "header" and not article or mark[4] and _is_dropped(mark[4])):
-            dropped, depth = tag, 1
     text_until(len(html))
     for block in [*found, block]:
         block.text = " ".join("".join(block.pieces).split())

@@ -209,6 +209,18 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert rows == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+STORY = "The river is long and the bank of the river is in the shade."
+
+
+@pytest.mark.parametrize("before", [
+    "<head><title>x</title><body><article>", "<title>x</title><article>", "<head><meta charset=utf-8><article>",
+    "<p class=notice>We use cookies.<p>", "<p class=notice>We use cookies.<div>", "<ul><li class=ad>Buy it.<li>",
+    "<div><section class=ad>Buy it.</div><p>", "<dl><dt class=ad>Buy it.<dd>", "<table><tr><td class=ad>Buy it.<td>",
+    "<table><tr class=ad><td>Buy it.<tr><td>", "<div><nav><ul><li>Home</div><p>"])
+def test_dropped_elements_end_where_html_implies_it(before):
+    assert main_text.main_text(before + STORY) == STORY
+
+
 def test_languages_of_unseen_texts():
     rng = random.Random(7)
     parts = {"aa": "ba be bi bo", "bb": "zu zi tsch kra", "cc": "ño ll rra que"}
