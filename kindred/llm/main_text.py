@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags.  What is never article text goes
 first: scripts, forms, menus, page headers and footers, sidebars, adverts, notices and
-reader comments, known by their element or by the names in their class and id.
+reader comments, known by their element or by the whole names in their class, id and role.  A form or a
+named block stays when it holds the article.
 
 **First pass.**  Each block is judged by itself: many links make it boilerplate; enough
 words and enough stop words among them make it text; the rest is undecided.
@@ -34,10 +35,14 @@ DROPPED_TAGS = frozenset(
     "title video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noscript title".split())
-DROPPED_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer footer menu modal nav navbar navigation newsletter notice pagination popup promo promotion related "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Whole names of dropped blocks: one of the middle words, alone or with words that only say where or what part it is.
+DROPPED_NAME = re.compile(
+    r"(?:(?:article|blog|bottom|entry|global|left|main|page|post|primary|reader|right|secondary|site|top|user)[-_]+)*"
+    r"(?:(?:ads?|advert|advertisement|adverts|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|related|share|sharing|sidebar|social|sponsor|"
+    r"sponsored|subscribe|toolbar|widget)(?:[-_]+|\d*\Z))+"
+    r"(?:(?:area|articles|bar|block|body|bottom|box|buttons|container|content|form|icons|inner|items?|left|links?|lists?|message|"
+    r"overlay|policy|posts|primary|right|secondary|section|signup|slot|text|thread|top|unit|widgets|wrap|wrapper|\d+)(?:[-_]+|\Z))*")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # HTML5's implied ends: a start tag ends the nearest of these elements, unless one of the others lies between.
 CELL = frozenset(["table"])
@@ -64,21 +69,22 @@ MOST_LINKS, FEWEST_WORDS, LEAST_STOP_WORDS = 0.4, 8, 0.1
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
 class Block:
-    __slots__ = ("article", "heading", "linked", "pieces", "text")
+    __slots__ = ("article", "heading", "linked", "named", "pieces", "text")
 
-    def __init__(self, article: int, heading: bool):
-        self.article, self.heading, self.pieces, self.linked = article, heading, [], 0
+    def __init__(self, article: int, heading: bool, named: tuple[int, ...] = ()):
+        self.article, self.heading, self.named, self.pieces, self.linked = article, heading, named, [], 0
 
 
 def blocks_of(html: str) -> list[Block]:
     """Non-empty blocks in page order, without elements that never hold article text."""
     found, articles, at = [], 0, 0
-    # Open elements: tag, innermost article, and whether the element or one around it is dropped.
-    opened: list[tuple[str, int, bool]] = []
+    # Open elements: tag, innermost article, whether its tag or one around it is dropped, and which names around it are.
+    opened: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    around: dict[int, tuple[int, ...]] = {}
     block, in_link = Block(0, False), False
 
     def end(tags: frozenset[str], within: frozenset[str]) -> None:
@@ -125,22 +131,39 @@ def blocks_of(html: str) -> list[Block]:
                 end(PARAGRAPH, SCOPE)
             if tag in HEADINGS and opened and opened[-1][0] in HEADINGS:
                 opened.pop()
-        _, article, dropped = opened[-1] if opened else ("", 0, False)
+        _, article, dropped, named = opened[-1] if opened else ("", 0, False, ())
         if not closing and tag not in VOID_TAGS and tag not in ("html", "body"):
-            dropped = dropped or tag in DROPPED_TAGS or tag == "header" and not article or bool(mark[4]) and _is_dropped(mark[4])
+            if tag == "form" or tag != "main" and mark[4] and _is_dropped(mark[4]):
+                named = (*named, len(found))
+            dropped = dropped or tag in DROPPED_TAGS and tag != "form" or tag == "header" and not article
             if tag in ("article", "main"):
                 articles += 1
                 article = articles
-            opened.append((tag, article, dropped))
-        block, in_link = Block(article, tag in HEADINGS and not closing), False
+                around[article] = named
+            opened.append((tag, article, dropped, named))
+        block, in_link = Block(article, tag in HEADINGS and not closing, named), False
     text_until(len(html))
     for block in [*found, block]:
         block.text = " ".join("".join(block.pieces).split())
-    return [b for b in [*found, block] if b.text]
+    found = [b for b in [*found, block] if b.text]
+    kept = _around_article(found, around)
+    return [b for b in found if kept.issuperset(b.named)]
+
+
+def _around_article(blocks: list[Block], around: dict[int, tuple[int, ...]]) -> set[int]:
+    """The named elements and forms to keep: those around an article that has more text than all outside of them."""
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        if not block.named or block.article and block.named == around[block.article]:
+            key = block.article if block.named else 0
+            sizes[key] = sizes.get(key, 0) + len(block.text) - block.linked
+    largest = max(sizes, key=sizes.get, default=0)
+    return set(around[largest]) if largest else set()
 
 
 def _is_dropped(attributes: str) -> bool:
-    return any(not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())) for names in NAMES.findall(attributes))
+    return any(DROPPED_NAME.fullmatch(re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
+               for names in NAMES.findall(attributes) for name in names.strip("\"'").split())
 
 
 def judge(block: Block) -> bool | None:

@@ -221,6 +221,20 @@ def test_dropped_elements_end_where_html_implies_it(before):
     assert main_text.main_text(before + STORY) == STORY
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>", "<article class='post comments-open ad-free'>{}</article>",
+    "<div class=widget><article>{}</article></div>", "<form id=page><main>{}</main></form>", "<main id=menu>{}</main>",
+    "<article class=social>{}</article><div class=comments>It is not for me.</div>", "<p data-id=ad>{}",
+    "<article>{}</article><div class='siteFooter'>It is the end of the page.</div><div id=ad-1>Buy</div>",
+    "<article>{}</article><ol class=comment-list><li><article>It is not for me.</article></ol>"])
+def test_names_drop_only_what_is_not_the_article(page):
+    assert main_text.main_text(page.format(STORY)) == STORY
+
+
+def test_names_of_inline_elements_drop_nothing():
+    assert main_text.main_text(f"<pre>{STORY} <span class='comment'># a note</span></pre>") == STORY + " # a note"
+
+
 def test_languages_of_unseen_texts():
     rng = random.Random(7)
     parts = {"aa": "ba be bi bo", "bb": "zu zi tsch kra", "cc": "ño ll rra que"}
