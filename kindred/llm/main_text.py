@@ -6,16 +6,19 @@ reader comments, known by their element or by the whole names in their class, id
 named block stays when it holds the article.
 
 **First pass.**  Each block is judged by itself: many links make it boilerplate; enough
-words and enough stop words among them make it text; the rest is undecided.
+words and enough stop words among them make it text; the rest is undecided.  The stop
+words are the most frequent words of all pages.  On a page that has few of them, its
+language is a rare one, and the number of words decides alone.
 
 **Second pass.**  An undecided block takes the label of its nearest decided neighbour, one
 within the same article before one outside.  A heading looks ahead first.  Inside an
-article in which nothing is decided, it is text.
+article in which nothing is decided, it is text, and so it is on a page without any text block.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -57,12 +60,9 @@ PARAGRAPH_STAYS = frozenset("body caption head html tbody td tfoot th thead titl
     "aside dialog footer form menu nav".split())
 # An end tag reaches no element outside the innermost of these.
 SCOPE = frozenset("button caption object table td th".split())
-# Common function words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    "a an and are as at be by for from has have in is it not of on or that the this to was were with "
-    "das dem den der des die ein eine für im ist mit nicht sich sie und von zu "
-    "au aux ce dans de des du en est et il la le les ne pas par pour que qui sur un une "
-    "como con del el es la las lo los no para por que se su una y".split())
+STOP_WORDS = 200
+# Scripts written without spaces between words; each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 MOST_LINKS, FEWEST_WORDS, LEAST_STOP_WORDS = 0.4, 8, 0.1
 
 # A comment, a raw-text element with its content, or a tag; unclosed ones reach to the end of the page.
@@ -166,24 +166,56 @@ def _is_dropped(attributes: str) -> bool:
                for names in NAMES.findall(attributes) for name in names.strip("\"'").split())
 
 
-def judge(block: Block) -> bool | None:
-    """True for text, False for boilerplate, None when the block alone can't tell."""
-    if block.linked > MOST_LINKS * len(block.text.replace(" ", "")):
-        return False
-    words = block.text.lower().split()
-    stop_words = sum(w.strip(".,;:!?") in STOP_WORDS for w in words)
-    return True if len(words) >= FEWEST_WORDS and stop_words >= LEAST_STOP_WORDS * len(words) else None
+def words_of(text: str) -> list[str]:
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return [w.strip(".,;:!?") for w in text.lower().split()]
+
+
+def has_many_links(block: Block) -> bool:
+    return block.linked > MOST_LINKS * len(block.text.replace(" ", ""))
+
+
+def judge(blocks: list[Block], stop_words: frozenset[str]) -> list[bool | None]:
+    """For each block True for text, False for boilerplate, None when the block alone can't tell."""
+    counts = []
+    for block in blocks:
+        words = [] if has_many_links(block) else words_of(block.text)
+        counts.append((len(words), sum(w in stop_words for w in words)))
+    known = sum(stops for _, stops in counts) >= LEAST_STOP_WORDS * sum(words for words, _ in counts)
+    return [False if not words else
+            True if words >= FEWEST_WORDS and (not known or stops >= LEAST_STOP_WORDS * words) else None
+            for words, stops in counts]
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, stop_words: frozenset[str] = frozenset()) -> str:
     """The page's article, one line for each block; empty when there is none."""
     blocks = blocks_of(html or "")
-    first = [judge(b) for b in blocks]
+    first = judge(blocks, stop_words)
+    if True not in first:
+        first = [label is None for label in first]
     before, after = _nearest(blocks, first, 1), _nearest(blocks, first, -1)[::-1]
     return "\n".join(b.text for b, label, back, ahead in zip(blocks, first, before, after)
                      if (_inherit(b, back, ahead) if label is None else label))
 
 
+def frequent_words(pages: DataFrame, html_col: str = "html") -> frozenset[str]:
+    """The most frequent words of all pages, without dropped elements and lists of links."""
+    def run(batches):
+        for batch in batches:
+            counts = Counter()
+            for html in batch.column(0):
+                for block in blocks_of(html.as_py() or ""):
+                    if not has_many_links(block):
+                        counts.update(words_of(block.text))
+            yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
+                                              "uses": pa.array(counts.values(), pa.int64())})
+
+    words = pages.select(html_col).mapInArrow(run, "word string, uses long").where("word <> ''")
+    most = words.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(STOP_WORDS)
+    return frozenset(r["word"] for r in most.collect())
+
+
 def _nearest(blocks: list[Block], labels: list[bool | None], step: int) -> list[dict]:
     """For each block in the given direction: (distance, label) of the last decided one, by article and overall."""
     out, last = [], {}
@@ -213,10 +245,11 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     rows = pages.select(*[c for c in pages.columns if c not in (html_col, "text", "n_chars")],
                         F.col(html_col).alias("page_html"))
     kept = rows.drop("page_html").schema
+    stop_words = frequent_words(pages, html_col)
 
     def run(batches):
         for batch in batches:
-            texts = [main_text(h.as_py()) for h in batch.column(batch.num_columns - 1)]
+            texts = [main_text(h.as_py(), stop_words) for h in batch.column(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 [*batch.schema.names[:-1], "text", "n_chars"])

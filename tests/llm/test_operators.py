@@ -231,6 +231,17 @@ def test_names_drop_only_what_is_not_the_article(page):
     assert main_text.main_text(page.format(STORY)) == STORY
 
 
+def test_pages_of_div_elements_in_any_language(spark):
+    story = {1: "Река течёт через старый город, и вечером люди гуляют вдоль берега.", 2: "河水穿过古老的城市，人们傍晚在岸边散步。",
+             3: "Short one.", 4: "The river is long and the bank of the river is in the shade."}
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a></div>"
+    pages = spark.createDataFrame([(i, f"{menu}<div>{t}</div>{menu}") for i, t in story.items()] + [
+        (i, f"<p>{story[4]}") for i in range(5, 60)], "page_id long, html string")
+    texts = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert {i: texts[i] for i in story} == story
+    assert {"the", "river"} <= main_text.frequent_words(pages)
+
+
 def test_names_of_inline_elements_drop_nothing():
     assert main_text.main_text(f"<pre>{STORY} <span class='comment'># a note</span></pre>") == STORY + " # a note"
 
