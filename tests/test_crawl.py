@@ -144,3 +144,18 @@ def test_number_runs_see_only_first_uses():
         for place in range(run.first_place, run.final_place + 1) if run.base == "a" else ():
             assert want[place - 1] == f"posts/a_{place + run.shift}.txt"
     assert want[1001] == "posts/a_7_1.txt" and ("a_7", 1, 1, 0) in [tuple(r) for r in runs.to_numpy().tolist()]
+
+
+def test_numbered_slugs_are_replayed_only_below_repeated_ones(spark, monkeypatch):
+    """A site with item_1, item_2, ... does not send all its slugs to one group."""
+    replay = paths.number_runs
+
+    def small_groups_only(firsts):
+        assert len(firsts) < 20
+        return replay(firsts)
+
+    monkeypatch.setattr(paths, "number_runs", small_groups_only)
+    slugs = [f"item_{i}" for i in range(1, 200)] + ["item", "item_7_1", "item_7", "item_7", "item_9", "item_9"]
+    df = spark.createDataFrame([(i, f"https://blog.example/{s}") for i, s in enumerate(slugs)], "row_no long, url string")
+    got = {r["row_no"]: r["content_path"] for r in assign_content_paths(df, "row_no").collect()}
+    assert got == dict(enumerate(assign_in_order(slugs)))
