@@ -35,10 +35,12 @@ def _docs(spark, texts, first=0):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_encoder_equals_tokenizer(name):
     definition = tokenizer_json(default_tokenizer(name))
-    ids, bounds = WordEncoder(definition).encode(pa.array(ODD_TEXTS, pa.string()), None)
+    rng = random.Random(5)
+    pieces = [*"aB éÉ.,!?'s<|12\n\n\t×Яя_# ", "<|endoftext|>", "H̱", "word"]
+    texts = [*ODD_TEXTS, *["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(5000)]]
+    ids, bounds = WordEncoder(definition).encode(pa.array(texts, pa.string()), None)
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
-    for i, text in enumerate(ODD_TEXTS):
+    for i, text in enumerate(texts):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
@@ -64,7 +66,6 @@ def test_token_file_round_trip(spark, tmp_path):
     token_files.write_token_file(docs.union(docs.where("doc_id = 6")), definition, path)
     rows = token_files.read_token_file(spark, path).orderBy("start").collect()
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     wanted = [plain.encode(ODD_TEXTS[i] or "", add_special_tokens=False).ids + [0] for i in sorted([*range(13), 6])]
     assert [r["ids"] for r in rows] == wanted
     assert [r["start"] for r in rows] == [sum(map(len, wanted[:i])) for i in range(len(wanted))]
