@@ -34,12 +34,12 @@ GROUP_PIECES = 8192
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id",
                  text_col: str = "text", with_ids: bool = True) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32[, ids]): each document's token ids, cut at ``capacity``.
+    """(doc_id, piece, start, length, ids_crc32, doc_tokens[, ids]): each document's token ids, cut at ``capacity``.
 
     ``tokenizer`` is the tokenizer's JSON definition.  A null or empty text is
     the end id alone, so every row gives at least one piece.  Repeated rows
     give repeated pieces.  ``ids_crc32`` covers the ids as little-endian
-    unsigned 32-bit integers.
+    unsigned 32-bit integers, and ``doc_tokens`` counts all ids of the document.
     """
     def cut(batches):
         encode = encoder(tokenizer).encode
@@ -55,7 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col:
             columns = {
                 "doc_id": batch.column("doc_id").take(pa.array(row)), "piece": piece.astype(np.int32),
                 "start": piece * capacity, "length": end - begin,
-                "ids_crc32": np.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(begin, end)], np.int64)}
+                "ids_crc32": np.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(begin, end)], np.int64),
+                "doc_tokens": sizes[row]}
             if with_ids:
                 cuts = np.append(begin, end[-1]).astype(np.int32)
                 columns["ids"] = pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids.astype(np.int32)))
@@ -63,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col:
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start long, "
-                                "length long, ids_crc32 long" + ", ids array<int>" * with_ids)
+                                "length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids)
 
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import decontamination, language_id, main_text, quality, simhash, token_files, toxicity, vector_search
+from kindred.llm.length_packing import pack_by_length
 from kindred.llm.packing import pack_documents
 from kindred.llm.tokens import default_tokenizer, tokenizer_json
 from kindred.session import scratch_path
@@ -87,3 +88,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = tokenizer_json(default_tokenizer("byte_bpe_50k.json"))
     token_files.write_token_file(read(spark, data_dir, "documents"), tokenizer, path)
     return token_files.read_token_file(spark, path, with_ids=False)
+
+
+def pack_by_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces in 1024-token sequences with next to no padding."""
+    tokenizer = tokenizer_json(default_tokenizer("byte_bpe_50k.json"))
+    return pack_by_length(read(spark, data_dir, "documents"), tokenizer, 1024, with_ids=False)
