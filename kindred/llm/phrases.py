@@ -20,10 +20,12 @@ Scores, containment and ranks are joins and windows over the frequent phrases.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred._worker import ship_by_value
@@ -35,7 +37,8 @@ ship_by_value(__name__)
 LONGEST = 4
 # Bits of the map of frequent fingerprints, whatever the corpus holds; it is 16 MB.
 MAP_BITS = 27
-BATCH_BYTES = 8 << 20
+# Text that one batch holds; its arrays take about forty times as much.
+BATCH_BYTES = 4 << 20
 UNKNOWN = "und"
 # Odd multipliers of the polynomials over bytes and over words, and their inverses modulo 2^64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
@@ -88,8 +91,7 @@ class Words:
         langs = pc.fill_null(langs, UNKNOWN).dictionary_encode()
         self.langs = langs.dictionary
         self.lang = langs.indices.to_numpy()[self.text] if len(texts) else np.zeros(0, np.int64)
-        seeds = np.array([int.from_bytes(name.encode(), "little") % (1 << 64 | 13) % (1 << 64)
-                          for name in self.langs.to_pylist()] or [0], np.uint64)
+        seeds = np.array([zlib.crc32(name.encode()) for name in self.langs.to_pylist()], np.uint64)
 
         sums = self._prefixes(self.bytes.astype(np.uint64) + np.uint64(1), BYTE_BACK)
         words = (sums[self.end] - sums[self.start]) * powers(BYTE_BASE, len(sums))[self.start]

@@ -7,12 +7,15 @@ checksum of its id, so its prediction can be judged.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import decontamination, language_id, main_text, quality, simhash, token_files, toxicity, vector_search
 from kindred.llm.length_packing import pack_by_length
 from kindred.llm.packing import pack_documents
+from kindred.llm.phrases import mine_collocations
 from kindred.llm.tokens import default_tokenizer, tokenizer_json
 from kindred.session import scratch_path
 from kindred.sources.tables import table_path
@@ -20,6 +23,10 @@ from kindred.sources.tables import table_path
 GOOD_QUALITY, TOXIC = 0.3, 0.7
 
 
+# What :func:`collocations` returns, stated for DuckDB.
+COLLOCATIONS_SQL = Path(__file__).with_name("collocations.sql").read_text(encoding="utf-8")
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -94,3 +101,8 @@ def pack_by_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces in 1024-token sequences with next to no padding."""
     tokenizer = tokenizer_json(default_tokenizer("byte_bpe_50k.json"))
     return pack_by_length(read(spark, data_dir, "documents"), tokenizer, 1024, with_ids=False)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return mine_collocations(read(spark, data_dir, "documents"), least=30, most=2000)
