@@ -8,8 +8,8 @@ corpus, so runs are counted by fingerprint, and text is written out for frequent
    its bytes, that of a run of words from one over the fingerprints of its words; each is
    the difference of two prefixes.  numpy computes them for a whole batch of texts at once.
 2. **Frequent runs.**  A run can only be frequent if its words are, and a longer one only if
-   its pairs of words are.  So words are counted first, then pairs of frequent words.  What
-   is frequent is kept as a bit map of fixed size.  Two fingerprints may share a bit,
+   its pairs of words are.  So words are counted first, then pairs of frequent words, then
+   runs of frequent pairs.  What is frequent is kept as a bit map of fixed size.  Two fingerprints may share a bit,
    and two runs a fingerprint; either lets a rare run through but never drops one.
 3. **Texts.**  Runs that pass are grouped in each batch by fingerprint and point at their first
    occurrence.  Each other occurrence is compared with the text there, and set apart if it
@@ -38,7 +38,9 @@ LONGEST = 4
 # Bits of the map of frequent fingerprints, whatever the corpus holds; it is 16 MB.
 MAP_BITS = 27
 # Text that one batch holds; its arrays take about forty times as much.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+# Text whose fingerprints are added up in one task.
+BUCKET_BYTES = 8 << 20
 UNKNOWN = "und"
 # Odd multipliers of the polynomials over bytes and over words, and their inverses modulo 2^64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
@@ -157,14 +159,34 @@ class Words:
         return same
 
 
-def _frequent_map(prints: DataFrame, least: int) -> np.ndarray:
-    """The bit map of the fingerprints (fp, uses) that are used at least ``least`` times."""
-    word = F.shiftrightunsigned("fp", 64 - MAP_BITS + 6)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fp, {64 - MAP_BITS}) & 63 AS int))")
-    words = prints.groupBy("fp").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least) \
-        .groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+def _packed(prints: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Fingerprints with their uses, one row for each bucket of the fingerprints' range that has any."""
+    different, uses = np.unique(prints, return_counts=True)
+    edges = np.searchsorted(different, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64))
+    filled = np.flatnonzero(np.diff(np.append(edges, len(different))))
+    cuts = pa.array(np.append(edges[filled], len(different)).astype(np.int32))
+    return pa.RecordBatch.from_pydict({
+        "bucket": filled.astype(np.int32), "fps": pa.ListArray.from_arrays(cuts, pa.array(different.view(np.int64))),
+        "uses": pa.ListArray.from_arrays(cuts, pa.array(uses.astype(np.int32)))})
+
+
+def _frequent_map(packed: DataFrame, least: int) -> np.ndarray:
+    """The bit map of the fingerprints that are used at least ``least`` times."""
+    def add_up(table):
+        prints, uses = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("fps", "uses"))
+        order = np.argsort(prints)
+        prints = prints[order]
+        heads = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+        often = prints[heads][np.add.reduceat(uses[order], heads, dtype=np.int64) >= least].view(np.uint64)
+        place = np.unique(often >> np.uint64(64 - MAP_BITS))
+        words, first = np.unique(place >> np.uint64(6), return_index=True)
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), first) if len(first) else place
+        return pa.table({"word": words.astype(np.int64), "bits": bits.view(np.int64)})
+
+    words = packed.groupBy("bucket").applyInArrow(add_up, "word long, bits long").toArrow()
     out = np.zeros(1 << MAP_BITS - 6, np.int64)
-    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    # Where one bucket ends inside a word of the map, the next one begins.
+    np.bitwise_or.at(out, words.column("word").to_numpy(), words.column("bits").to_numpy())
     return out.view(np.uint64)
 
 
@@ -173,11 +195,6 @@ def _has(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
 
 
-def _grouped(prints: np.ndarray) -> pa.RecordBatch:
-    different, uses = np.unique(prints, return_counts=True)
-    return pa.RecordBatch.from_pydict({"fp": different.view(np.int64), "uses": uses.astype(np.int64)})
-
-
 def frequent_phrases(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """(lang, words, phrase, uses): runs of one to four words used at least ``least`` times in a language.
 
@@ -191,37 +208,46 @@ def frequent_phrases(docs: DataFrame, least: int = 30, lang_col: str = "lang", t
         for batch in text_slices(batches, "text", BATCH_BYTES):
             yield Words(batch.column("text"), batch.column("lang"))
 
-    def words(batches):
-        for found in batches_of(batches):
-            yield _grouped(found.fingerprints(found.runs(1), 1))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = -(-size // BUCKET_BYTES) + 1
 
-    known = spark.sparkContext.broadcast(_frequent_map(rows.mapInArrow(words, "fp long, uses long"), least))
+    def frequent(prints_of):
+        """Broadcasts the map of what ``prints_of`` finds in each batch and is frequent in all."""
+        def run(batches):
+            for found in batches_of(batches):
+                yield _packed(prints_of(found), buckets)
 
-    def pairs(batches):
-        for found in batches_of(batches):
-            frequent = _has(known.value, found.fingerprints(found.runs(1), 1))
-            at = found.runs(2)
-            yield _grouped(found.fingerprints(at[frequent[at] & frequent[at + 1]], 2))
+        packed = rows.mapInArrow(run, "bucket int, fps array<bigint>, uses array<int>")
+        return spark.sparkContext.broadcast(_frequent_map(packed, least))
+
+    def pairs(found):
+        """Where pairs of frequent words begin."""
+        single, at = _has(words.value, found.fingerprints(found.runs(1), 1)), found.runs(2)
+        return at[single[at] & single[at + 1]]
+
+    def longer(found):
+        """For each longer size, where runs of frequent pairs begin."""
+        at = pairs(found)
+        paired = np.zeros(len(found.start), bool)
+        paired[at] = _has(twos.value, found.fingerprints(at, 2))
+        for length in range(3, LONGEST + 1):
+            at = found.runs(length)
+            yield length, at[np.logical_and.reduce([paired[at + i] for i in range(length - 1)])]
 
-    known_pairs = spark.sparkContext.broadcast(_frequent_map(rows.mapInArrow(pairs, "fp long, uses long"), least))
+    words = frequent(lambda found: found.fingerprints(found.runs(1), 1))
+    twos = frequent(lambda found: found.fingerprints(pairs(found), 2))
+    more = frequent(lambda found: np.concatenate([found.fingerprints(at, length) for length, at in longer(found)]))
 
     def texts(batches):
         for found in batches_of(batches):
             for lang, uses in enumerate(np.bincount(found.lang, minlength=len(found.langs)).tolist()):
                 yield pa.RecordBatch.from_pydict({"lang": [found.langs[lang].as_py()], "words": pa.array([0], pa.int32()),
                                                   "phrase": [""], "uses": [uses]})
-            at = found.runs(1)
-            single = _has(known.value, found.fingerprints(at, 1))
-            paired = np.zeros(len(at), bool)
-            pair = found.runs(2)
-            pair = pair[single[pair] & single[pair + 1]]
-            paired[pair] = _has(known_pairs.value, found.fingerprints(pair, 2))
-            for size in range(1, LONGEST + 1):
-                at = found.runs(size)
-                passes = single[at] if size == 1 else np.logical_and.reduce([paired[at + i] for i in range(size - 1)])
-                text, first, uses = found.texts(at[passes], size)
+            for length, at, known in [(1, found.runs(1), words), (2, pairs(found), twos),
+                                      *[(length, at, more) for length, at in longer(found)]]:
+                text, first, uses = found.texts(at[_has(known.value, found.fingerprints(at, length))], length)
                 yield pa.RecordBatch.from_pydict({
-                    "lang": found.langs.take(pa.array(found.lang[first])), "words": np.full(len(first), size, np.int32),
+                    "lang": found.langs.take(pa.array(found.lang[first])), "words": np.full(len(first), length, np.int32),
                     "phrase": text.cast(pa.string()), "uses": uses.astype(np.int64)})
 
     counted = rows.mapInArrow(texts, "lang string, words int, phrase string, uses long") \
