@@ -3,11 +3,10 @@
 Joining weights on the term would emit one row for every pair of posts that
 share a term, so a common term alone produces df^2 rows in one task.  Instead
 each post's sparse vector is packed into arrays, posts are hashed into B
-blocks, and every block pair (i <= j) is sent to one task.  A task builds
-dense sub-matrices and multiplies them with BLAS, a chunk of rows at a
-time, each chunk only over the terms its left rows use, so its memory is
-bounded by the chunk budget whatever the block contents.  Only scores that can pass the threshold
-leave the task; for top-k, only each post's best k from that tile, ranked by
+blocks, and every block pair (i <= j) is sent to one task.  A task multiplies
+a chunk of posts at a time: the few common terms as dense matrices with BLAS,
+all rarer ones entry by entry, so its memory is bounded by the chunk budget
+whatever the block contents.  Only scores that can pass the threshold leave the task; for top-k, only each post's best k from that tile, ranked by
 the rounded score and id exactly as the merge ranks them, which is enough
 because the global top k of a post is contained in the union of its per-tile
 top k under the same total order.
@@ -37,25 +36,20 @@ MIN_SCORE = 0.4
 TOP_K = 5
 SCORE_DECIMALS = 9
 
-# Cells of one dense sub-matrix built inside a tile task (8 bytes each).
-CHUNK_CELLS = 4_000_000
-# Left rows multiplied together in the dense path; their product runs only over the
-# terms these rows use, so a smaller chunk means a narrower inner dimension.
-LEFT_CHUNK_ROWS = 128
+# Scores of one chunk of left posts with all posts of the right block (8 bytes each).
+CHUNK_CELLS = 1_000_000
 # Non-zero weights per block that a tile task should hold at most.
-BLOCK_NNZ = 400_000
+BLOCK_NNZ = 1_000_000
 # Posts per block, whatever their weights: it bounds the hits that a tile can have.
 BLOCK_POSTS = 16_000
 # Hits that a tile keeps before it reduces them to each post's best.
 KEPT_HITS = 2_000_000
 # Tile partitions per executor core, at most.
 TASKS_PER_CORE = 4
-# Products of one left and one right weight that the sparse path holds at once.
-SPARSE_PRODUCTS = 8_000_000
-# One sparse product costs about as much time as this many dense multiply-adds (BLAS is
-# that much faster per operation; measured on blocks of 1,000-2,700 posts with Zipf-like
-# terms).  The sparse path wins only for very sparse blocks with few shared terms.
-SPARSE_COST_RATIO = 3000
+# Products of one left and one right weight that a chunk holds at once.
+SPARSE_PRODUCTS = 2_000_000
+# One such product takes about as long as this many multiply-adds of a dense product.
+DENSE_COST_RATIO = 500
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType(), False),
@@ -85,46 +79,45 @@ def _side(parent: np.ndarray, flat_t: np.ndarray, flat_w: np.ndarray, rows: np.n
     return pos[parent[sel]], flat_t[sel], flat_w[sel]
 
 
-def _dense(rows_idx, cols, vals, lo, hi, width):
-    a, b = np.searchsorted(rows_idx, lo), np.searchsorted(rows_idx, hi)
-    m = np.zeros((hi - lo, width), dtype=np.float64)
-    m[rows_idx[a:b] - lo, cols[a:b]] = vals[a:b]
-    return m
+def _products(lr, lc, lw, rr, rc, rw, n_left: int, n_right: int, n_cols: int):
+    """Yield (first left row, scores) of a chunk of left rows with all right rows.
 
-
-def _dense_products(lr, lc, lw, rr, rc, rw, n_left: int, n_right: int, n_cols: int, diagonal: bool):
-    """Yield (left start, right start, score matrix, square) of dense products, chunk by chunk.
-
-    Entries are (row, column, weight) with rows ascending.  Each chunk of
-    left rows is multiplied only over the columns it uses, and the right
-    side is rebuilt on just those columns, so the inner dimension is the
-    chunk's own vocabulary rather than every term the two blocks share.
-    On a diagonal tile (left and right are the same posts) a chunk meets
-    its own square in both directions (``square`` true) and the rows after
-    it once, to be mirrored; rows before it were met by earlier chunks.
+    Entries are (row, column, weight) with rows ascending.  Columns that many
+    rows of both sides use go through one dense product.  The others, nearly
+    all of them, would fill matrices with zeros; each of their left entries
+    meets just the right entries of its column, and the products are added up
+    by pair.  A chunk has as many rows as its products and scores allow.
     """
-    colpos = np.full(n_cols, -1, dtype=np.int64)
-    for l0 in range(0, n_left, LEFT_CHUNK_ROWS):
-        l1 = min(n_left, l0 + LEFT_CHUNK_ROWS)
-        a, b = np.searchsorted(lr, l0), np.searchsorted(lr, l1)
-        cols = np.unique(lc[a:b])
-        if len(cols) == 0:
-            continue
-        colpos[cols] = np.arange(len(cols))
-        lmat = np.zeros((l1 - l0, len(cols)), dtype=np.float64)
-        lmat[lr[a:b] - l0, colpos[lc[a:b]]] = lw[a:b]
-        pos = colpos[rc]
-        keep = pos >= 0
-        sr, sc, sw = rr[keep], pos[keep], rw[keep]
-        colpos[cols] = -1
-        step = max(1, CHUNK_CELLS // len(cols))
-        if diagonal:
-            spans = [(l0, l1, True)] + [(r0, min(n_right, r0 + step), False) for r0 in range(l1, n_right, step)]
-        else:
-            spans = [(r0, min(n_right, r0 + step), False) for r0 in range(0, n_right, step)]
-        for r0, r1, square in spans:
-            rmat = _dense(sr, sc, sw, r0, r1, len(cols))
-            yield l0, r0, lmat @ rmat.T, square
+    meetings = np.bincount(lc, minlength=n_cols) * np.bincount(rc, minlength=n_cols)
+    dense = meetings * DENSE_COST_RATIO > n_left * n_right
+    place, n_dense = np.cumsum(dense) - 1, int(dense.sum())
+    in_right, in_left = dense[rc], dense[lc]
+    right = np.zeros((n_right, n_dense))
+    right[rr[in_right], place[rc[in_right]]] = rw[in_right]
+    dr, dc, dw = lr[in_left], place[lc[in_left]], lw[in_left]
+
+    lr, lc, lw = lr[~in_left], lc[~in_left], lw[~in_left]
+    by_column = np.flatnonzero(~in_right)[np.argsort(rc[~in_right], kind="stable")]
+    rr, rw = rr[by_column], rw[by_column]
+    ends = np.cumsum(np.bincount(rc[by_column], minlength=n_cols))
+    counts = np.diff(ends, prepend=0)[lc]
+    firsts = ends[lc] - counts
+    cost = np.cumsum(np.bincount(lr, weights=counts, minlength=n_left))
+    most_rows = max(1, CHUNK_CELLS // max(n_right, n_dense))
+    l0 = 0
+    while l0 < n_left:
+        spent = cost[l0 - 1] if l0 else 0.0
+        l1 = min(l0 + most_rows, n_left, max(l0 + 1, int(np.searchsorted(cost, spent + SPARSE_PRODUCTS, "right"))))
+        a, b = np.searchsorted(dr, (l0, l1))
+        left = np.zeros((l1 - l0, n_dense))
+        left[dr[a:b] - l0, dc[a:b]] = dw[a:b]
+        a, b = np.searchsorted(lr, (l0, l1))
+        n = counts[a:b]
+        partner = np.repeat(firsts[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        pair = np.repeat((lr[a:b] - l0) * n_right, n) + rr[partner]
+        scores = np.bincount(pair, np.repeat(lw[a:b], n) * rw[partner], minlength=(l1 - l0) * n_right)
+        yield l0, left @ right.T + scores.reshape(l1 - l0, n_right)
+        l0 = l1
 
 
 def _local_top_k(a: np.ndarray, b: np.ndarray, r: np.ndarray, k: int):
@@ -146,48 +139,12 @@ def _local_top_k(a: np.ndarray, b: np.ndarray, r: np.ndarray, k: int):
     return a[keep], b[keep], r[keep]
 
 
-def _sparse_products(lr, lc, lw, rr, rc, rw, n_left: int, n_right: int):
-    """Yield (left row, right row, score) chunks of the sparse product over shared terms.
-
-    Right entries are sorted by term; each left entry meets the right entries
-    of its term.  Left rows are taken in groups whose products fit the budget,
-    so every (left, right) sum is complete within one chunk.
-    """
-    order = np.argsort(rc, kind="stable")
-    rr_s, rc_s, rw_s = rr[order], rc[order], rw[order]
-    starts = np.searchsorted(rc_s, lc, "left")
-    counts = np.searchsorted(rc_s, lc, "right") - starts
-    row_cost = np.cumsum(np.bincount(lr, weights=counts, minlength=n_left))
-    lo = 0
-    while lo < n_left:
-        done = row_cost[lo - 1] if lo else 0.0
-        hi = max(lo + 1, int(np.searchsorted(row_cost, done + SPARSE_PRODUCTS, "right")))
-        e_lo, e_hi = np.searchsorted(lr, lo), np.searchsorted(lr, hi)
-        c = counts[e_lo:e_hi]
-        total = int(c.sum())
-        if total:
-            entry = np.repeat(np.arange(e_lo, e_hi), c)
-            offset = np.arange(total) - np.repeat(np.cumsum(c) - c, c)
-            partner = np.repeat(starts[e_lo:e_hi], c) + offset
-            key = lr[entry].astype(np.int64) * n_right + rr_s[partner]
-            keys, inverse = np.unique(key, return_inverse=True)
-            yield keys // n_right, keys % n_right, np.bincount(inverse, weights=lw[entry] * rw_s[partner])
-        lo = hi
-
-
-def _sparse_cost(lc, rc) -> int:
-    rc_sorted = np.sort(rc)
-    return int((np.searchsorted(rc_sorted, lc, "right") - np.searchsorted(rc_sorted, lc, "left")).sum())
-
-
 def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k: int | None,
-                     include_self: bool, product: str = "auto"):
+                     include_self: bool):
     """Build the per-tile function for ``applyInArrow``.
 
     Input rows: tile, side ('L'/'R' block membership via blk), post_id, terms, weights.
     Output rows: (post_id, id, score) with raw scores (rounded ones for top-k).
-    ``product`` picks dense sub-matrix products, the sparse product, or
-    (``auto``) whichever costs less for the tile.
     """
     cut = min_score - 10.0 ** -SCORE_DECIMALS if min_score > 0 else 0.0
 
@@ -228,34 +185,14 @@ def make_tile_kernel(n_right_blocks: int, symmetric: bool, min_score: float, k:
                 best = _local_top_k(np.concatenate(out_a), np.concatenate(out_b), _round(np.concatenate(out_s)), k)
                 out_a[:], out_b[:], out_s[:] = ([column] for column in best)
 
-        # A dense chunk multiplies over at most the terms its left rows use.
-        width = min(len(common), LEFT_CHUNK_ROWS * len(lc) / max(1, len(left_rows)))
-        use_sparse = product == "sparse" or (
-            product == "auto"
-            and _sparse_cost(lc, rc) * SPARSE_COST_RATIO < len(left_rows) * len(right_rows) * width)
-        if use_sparse:
-            # Diagonal tiles are computed in both directions directly; others are mirrored.
-            mirror = symmetric and not diagonal
-            for li, ri, v in _sparse_products(lr, lc, lw, rr, rc, rw, len(left_rows), len(right_rows)):
-                hit = v >= cut if min_score > 0 else v > 0
-                a, b = lids[li], rids[ri]
-                if not include_self:
-                    hit &= a != b
-                a, b, v = a[hit], b[hit], v[hit]
-                out_a += [a, b] if mirror else [a]
-                out_b += [b, a] if mirror else [b]
-                out_s += [v, v] if mirror else [v]
-                reduce_hits()
-        dense = () if use_sparse else _dense_products(
-            lr, lc, lw, rr, rc, rw, len(left_rows), len(right_rows), len(common), diagonal)
-        for l0, r0, s, square in dense:
-            l1, r1 = l0 + s.shape[0], r0 + s.shape[1]
+        # Both directions of a diagonal tile are computed; any other tile's scores are mirrored.
+        mirror = symmetric and not diagonal
+        for l0, s in _products(lr, lc, lw, rr, rc, rw, len(left_rows), len(right_rows), len(common)):
             hit = s >= cut if min_score > 0 else s > 0
             if not include_self:
-                hit &= lids[l0:l1, None] != rids[None, r0:r1]
+                hit &= lids[l0:l0 + len(s), None] != rids
             li, ri = np.nonzero(hit)
-            a, b, v = lids[l0 + li], rids[r0 + ri], s[li, ri]
-            mirror = symmetric and not square
+            a, b, v = lids[l0 + li], rids[ri], s[li, ri]
             out_a += [a, b] if mirror else [a]
             out_b += [b, a] if mirror else [b]
             out_s += [v, v] if mirror else [v]
@@ -287,8 +224,7 @@ def symmetric_blocks(n: int, nnz: int, parallelism: int, block_nnz: int = BLOCK_
 
 
 def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score: float = MIN_SCORE,
-                k: int | None = None, include_self: bool = False, block_nnz: int = BLOCK_NNZ,
-                product: str = "auto") -> DataFrame:
+                k: int | None = None, include_self: bool = False, block_nnz: int = BLOCK_NNZ) -> DataFrame:
     """Raw cosine scores (post_id, id, score) between ``queries`` and ``vectors``.
 
     Without ``queries`` every post is scored against every other post, and
@@ -330,7 +266,7 @@ def pair_scores(vectors: DataFrame, queries: DataFrame | None = None, min_score:
                          F.lit(1).alias("side"), "blk", "post_id", "terms", "weights"))
         tiles = left.unionByName(right)
         n_tiles = left_blocks * right_blocks
-    kernel = make_tile_kernel(right_blocks, symmetric, min_score, k, include_self, product)
+    kernel = make_tile_kernel(right_blocks, symmetric, min_score, k, include_self)
     # An explicit partition count keeps AQE from merging these CPU-heavy tasks.  The
     # number of tiles grows as B^2, so beyond a few tasks per core several tiles share
     # a partition (each is still its own group) instead of creating B^2 tiny tasks.

@@ -35,12 +35,11 @@ def _brute_pairs(dense, min_score):
             if a != b and s[a, b] >= min_score}
 
 
-@pytest.mark.parametrize("product", ["dense", "sparse", "auto"])
 @pytest.mark.parametrize("block_nnz", [10, 50, 10_000])
-def test_similar_pairs_equal_brute_force(spark, block_nnz, product):
+def test_similar_pairs_equal_brute_force(spark, block_nnz):
     dense, vectors = _weights(spark, 7)
     got = {(r["post_id"], r["id"]): r["score"]
-           for r in sim.pair_scores(vectors, min_score=0.2, block_nnz=block_nnz, product=product)
+           for r in sim.pair_scores(vectors, min_score=0.2, block_nnz=block_nnz)
            .withColumn("score", F.round("score", 9)).where(F.col("score") >= 0.2).collect()}
     want = _brute_pairs(dense, 0.2)
     assert set(got) == set(want)
@@ -49,11 +48,10 @@ def test_similar_pairs_equal_brute_force(spark, block_nnz, product):
     assert got[(0, 1)] == pytest.approx(1.0) and got[(1, 0)] == pytest.approx(1.0)
 
 
-@pytest.mark.parametrize("product", ["dense", "sparse"])
 @pytest.mark.parametrize("block_nnz", [10, 10_000])
-def test_top_k_equal_brute_force(spark, block_nnz, product):
+def test_top_k_equal_brute_force(spark, block_nnz):
     dense, vectors = _weights(spark, 11)
-    pairs = sim.pair_scores(vectors, min_score=0.1, k=3, block_nnz=block_nnz, product=product)
+    pairs = sim.pair_scores(vectors, min_score=0.1, k=3, block_nnz=block_nnz)
     got = sorted((r["post_id"], r["rank"], r["id"]) for r in sim.top_k_from_pairs(pairs, 3, 0.1).collect())
     s = np.round(dense @ dense.T, 9)
     want = []
@@ -63,12 +61,11 @@ def test_top_k_equal_brute_force(spark, block_nnz, product):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("product", ["dense", "sparse"])
-def test_queries_against_corpus(spark, product):
+def test_queries_against_corpus(spark):
     dense, vectors = _weights(spark, 3)
     queries = vectors.where(F.col("post_id") >= 50)
     got = {(r["post_id"], r["id"]) for r in sim.pair_scores(vectors, queries, min_score=0.0, include_self=True,
-                                                             block_nnz=20, product=product).collect()}
+                                                             block_nnz=20).collect()}
     s = dense @ dense.T
     want = {(a, b) for a in range(50, N_POSTS) for b in range(N_POSTS) if s[a, b] > 0}
     assert got == want
@@ -148,50 +145,17 @@ def test_copies_emit_at_most_k_per_tile(spark):
     assert set(got) == set(range(40))
 
 
-def test_sparse_product_chunks_equal_dense(monkeypatch):
+@pytest.mark.parametrize("ratio", [0, 4, 500])
+def test_chunks_of_common_and_rare_terms_equal_full_product(monkeypatch, ratio):
+    """No term, some terms and every shared term go through the dense product."""
     rng = np.random.default_rng(21)
-    left = np.where(rng.random((30, 12)) < 0.3, rng.random((30, 12)), 0.0)
-    right = np.where(rng.random((25, 12)) < 0.3, rng.random((25, 12)), 0.0)
-    lr, lc = np.nonzero(left)
-    rr, rc = np.nonzero(right)
-    want = left @ right.T
-    for budget in (1, 7, 10_000):
-        monkeypatch.setattr(sim, "SPARSE_PRODUCTS", budget)
-        got = np.zeros_like(want)
-        seen = set()
-        for li, ri, v in sim._sparse_products(lr, lc, left[lr, lc], rr, rc, right[rr, rc], 30, 25):
-            for a, b, s in zip(li, ri, v):
-                assert (a, b) not in seen
-                seen.add((a, b))
-                got[a, b] = s
-        assert np.allclose(got, want)
-        assert seen == {tuple(x) for x in zip(*np.nonzero(want))}
-
-
-@pytest.mark.parametrize("diagonal", [False, True])
-def test_dense_product_chunks_equal_full_product(monkeypatch, diagonal):
-    rng = np.random.default_rng(22)
-    left = np.where(rng.random((30, 12)) < 0.3, rng.random((30, 12)), 0.0)
-    right = left if diagonal else np.where(rng.random((25, 12)) < 0.3, rng.random((25, 12)), 0.0)
-    lr, lc = np.nonzero(left)
-    rr, rc = np.nonzero(right)
-    want = left @ right.T
-    for rows, cells in ((1, 1), (4, 10), (7, 30), (128, 4_000_000)):
-        monkeypatch.setattr(sim, "LEFT_CHUNK_ROWS", rows)
+    share = np.linspace(0.02, 0.9, 12)
+    left, right = (np.where(rng.random((n, 12)) < share, rng.random((n, 12)), 0.0) for n in (30, 25))
+    (lr, lc), (rr, rc) = np.nonzero(left), np.nonzero(right)
+    monkeypatch.setattr(sim, "DENSE_COST_RATIO", ratio)
+    for products, cells in ((1, 1_000_000), (40, 100), (10_000, 1), (10_000, 1_000_000)):
+        monkeypatch.setattr(sim, "SPARSE_PRODUCTS", products)
         monkeypatch.setattr(sim, "CHUNK_CELLS", cells)
-        got = np.full_like(want, np.nan)
-        for l0, r0, s, square in sim._dense_products(lr, lc, left[lr, lc], rr, rc, right[rr, rc],
-                                                     left.shape[0], right.shape[0], 12, diagonal):
-            block = got[l0:l0 + s.shape[0], r0:r0 + s.shape[1]]
-            assert np.isnan(block).all()
-            block[:] = s
-            if diagonal and not square:
-                # Mirrored by the caller; the two halves never overlap.
-                assert r0 >= l0 + s.shape[0]
-                got[r0:r0 + s.shape[1], l0:l0 + s.shape[0]] = s.T
-        # Rows with no weights are skipped; their scores are all zero.
-        empty = ~left.any(axis=1)
-        got[empty] = 0.0
-        if diagonal:
-            got[:, empty] = 0.0
-        assert np.allclose(got, want)
+        chunks = list(sim._products(lr, lc, left[lr, lc], rr, rc, right[rr, rc], 30, 25, 12))
+        assert [l0 for l0, _ in chunks] == np.cumsum([0, *[len(s) for _, s in chunks]])[:-1].tolist()
+        assert np.allclose(np.concatenate([s for _, s in chunks]), left @ right.T)
