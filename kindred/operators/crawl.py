@@ -22,6 +22,9 @@ RETRY_WAIT_MS = {1: 2000, 2: 3000}
 DEFAULT_DELAY_MS = 1000
 JITTER_FRACTION = 0.1
 FRONTIER_COLUMNS = ["url", "priority", "depth", "domain", "discovered_at"]
+ADMISSION_ORDER = ["discovered_at", "depth", "priority", "domain"]
+# Parts of the seen table; a round touches at most as many as it has urls.
+SEEN_PARTS = 512
 BATCH_ORDER = ["priority", "depth", "discovered_at", "url"]
 
 
@@ -33,7 +36,7 @@ def first_per_key(df: DataFrame, key: str, order: list[str], keep: list[str]) ->
 
 
 def admit_new_urls(frontier: DataFrame, seen: DataFrame,
-                   order: tuple[str, ...] = ("discovered_at", "depth", "priority", "domain")) -> DataFrame:
+                   order: tuple[str, ...] = tuple(ADMISSION_ORDER)) -> DataFrame:
     """One row per exact URL: the earliest arrival, unless the URL was already seen."""
     first = first_per_key(frontier, "url", list(order), FRONTIER_COLUMNS)
     return first.join(seen.select("url").distinct(), "url", "left_anti").select(*FRONTIER_COLUMNS)
@@ -44,6 +47,33 @@ def next_seen_set(seen: DataFrame, admitted: DataFrame) -> DataFrame:
     return seen.select("url").unionByName(admitted.select("url")).distinct()
 
 
+def seen_parts(urls: DataFrame) -> DataFrame:
+    """``urls`` with the part of the seen table that each url belongs to."""
+    return urls.withColumn("part", F.pmod(F.xxhash64("url"), F.lit(SEEN_PARTS)).cast("int"))
+
+
+def admit_into_table(frontier: DataFrame, seen_path: str, out: str) -> DataFrame:
+    """:func:`admit_new_urls` against the seen table at ``seen_path``, which then gets the admitted urls.
+
+    The table is split by a hash of the url.  Only the parts that the frontier's urls
+    belong to are read, and only those get new files; nothing is rewritten.  A url that
+    a repeated run adds twice counts once.  The admitted rows are written to ``out`` first.
+    """
+    spark = frontier.sparkSession
+    first = seen_parts(first_per_key(frontier, "url", ADMISSION_ORDER, FRONTIER_COLUMNS))
+    parts = [r["part"] for r in seen_parts(frontier.select("url")).select("part").distinct().collect()]
+    seen = spark.read.schema("url string, part int").parquet(seen_path).where(F.col("part").isin(parts))
+    first.join(seen, ["url", "part"], "left_anti").write.mode("overwrite").parquet(out)
+    admitted = spark.read.schema(first.schema).parquet(out)
+    write_seen(admitted, seen_path)
+    return admitted.select(*FRONTIER_COLUMNS)
+
+
+def write_seen(urls: DataFrame, seen_path: str) -> None:
+    """Add urls to the seen table, one file for each part that gets any."""
+    seen_parts(urls.select("url")).repartition("part").write.mode("append").partitionBy("part").parquet(seen_path)
+
+
 def next_fetch_batch(admitted: DataFrame, n: int | None = 1000) -> DataFrame:
     """The first n admitted items by (priority, depth, discovered_at, url), rank 1..n.
 

@@ -10,15 +10,23 @@ the per-token work runs once per vocabulary entry, not once per occurrence.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.text import drop_listed_tokens
+
 # Regular noun plural rules (suffix -> replacement), as used by WordNet's morphy.
 NOUN_SUFFIX_RULES = [
     ("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"),
     ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y"),
 ]
 
+# Stop words that are tested in place; a longer list goes through a join.
+MOST_LISTED = 10_000
+
 
 def _rule_forms(token: Column) -> Column:
     forms = []
@@ -57,30 +65,39 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame, token_col: str = "to
 
 def map_token_arrays(df: DataFrame, key: list[str], tokens_col: str, lookup: DataFrame | None = None,
                      stop_words: DataFrame | None = None, out_col: str | None = None) -> DataFrame:
-    """Rewrite an array column token by token through joins, keeping order and repeats.
+    """Rewrite an array column token by token, keeping order and repeats.
 
     Tokens equal to a stop word are removed; the others are replaced by their
     ``lookup`` lemma when they have one.  Rows with an empty or emptied list
     keep an empty list.  ``key`` must identify rows uniquely.
+
+    A stop list of up to ``MOST_LISTED`` words is tested in place.  For all else each
+    row gets a small map of those of its distinct tokens that change, and applies
+    it to the array; occurrences are never taken apart.
     """
     out_col = out_col or tokens_col
-    exploded = df.select(*key, F.posexplode_outer(tokens_col).alias("_kd_pos", "_kd_tok"))
+    df = df.withColumn(out_col, F.coalesce(tokens_col, F.array().cast("array<string>")))
+    changes = []
     if stop_words is not None:
-        words = stop_words.select(F.col("word").alias("_kd_tok")).where(F.col("_kd_tok").isNotNull())
-        exploded = exploded.join(words.withColumn("_kd_stop", F.lit(True)), "_kd_tok", "left") \
-            .where(F.col("_kd_stop").isNull()).drop("_kd_stop")
-    value = F.col("_kd_tok")
+        words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+        listed = [r["word"] for r in words.limit(MOST_LISTED + 1).collect()]
+        if len(listed) <= MOST_LISTED:
+            df = df.withColumn(out_col, drop_listed_tokens(out_col, listed))
+        else:
+            # No token is empty, so an empty string marks one to leave out.
+            changes.append(words.select(F.col("word").alias("_kd_token"), F.lit("").alias("_kd_becomes")))
     if lookup is not None:
-        exploded = exploded.join(lookup.select(F.col("token").alias("_kd_tok"), F.col("lemma").alias("_kd_lem")),
-                                 "_kd_tok", "left")
-        value = F.coalesce(F.col("_kd_lem"), F.col("_kd_tok"))
-    item = F.when(F.col("_kd_pos").isNotNull(), F.struct(F.col("_kd_pos").alias("p"), value.alias("v")))
-    regrouped = exploded.groupBy(*key).agg(F.array_sort(F.collect_list(item)).alias("_kd_items"))
-    tokens = F.coalesce(F.transform("_kd_items", lambda s: s["v"]), F.array().cast("array<string>"))
-    rest = df.drop(tokens_col) if out_col == tokens_col else df
-    if stop_words is None and set(rest.columns) <= set(key):
-        # Without stop words no exploded row is removed and the outer explode keeps
-        # every key (an empty list gives one null row), so with nothing else to carry
-        # the regrouped rows are the whole result.
-        return regrouped.select(*key, tokens.alias(out_col))
-    return rest.join(regrouped, key, "left").withColumn(out_col, tokens).drop("_kd_items")
+        lemmas = lookup.select(F.col("token").alias("_kd_token"), F.col("lemma").alias("_kd_becomes")) \
+            .where("_kd_token <> _kd_becomes")
+        changes.append(lemmas.join(changes[0], "_kd_token", "left_anti") if changes else lemmas)
+    if not changes:
+        return df
+    changed = reduce(DataFrame.unionByName, changes)
+    keys = [F.col(c).alias(f"_kd_key{i}") for i, c in enumerate(key)]
+    maps = (df.select(*keys, F.explode(F.array_distinct(out_col)).alias("_kd_token")).join(changed, "_kd_token")
+            .groupBy(*[f"_kd_key{i}" for i in range(len(key))])
+            .agg(F.map_from_entries(F.collect_list(F.struct("_kd_token", "_kd_becomes"))).alias("_kd_map")))
+    same_row = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_kd_key{i}")) for i, c in enumerate(key)])
+    becomes = F.transform(out_col, lambda t: F.coalesce(F.try_element_at("_kd_map", t), t))
+    return df.join(maps, same_row, "left").withColumn(out_col, F.filter(becomes, lambda t: t.isNull() | (t != ""))) \
+        .drop("_kd_map", *[f"_kd_key{i}" for i in range(len(key))])

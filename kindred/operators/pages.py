@@ -124,6 +124,30 @@ def all_links_resolved(pages: DataFrame) -> DataFrame:
     return page_links(pages, "any", keep_invalid=True)
 
 
+def rejected_links(pages: DataFrame, kind: str, against_root: bool = False) -> DataFrame:
+    """(page_url, href) of every selected link that forms no valid url, repeats kept."""
+    def run(batches):
+        for batch in batches:
+            found = []
+            for page_url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
+                base = rfc3986.site_root(page_url) if against_root else page_url
+                found += [(page_url, href) for href in html_fn.extract_links(page, kind) if rfc3986.resolve(base, href) is None]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["page_url", "href"])
+
+    return pages.select("url", "html").mapInArrow(run, "page_url string, href string")
+
+
+def rejected_urls(rows: DataFrame) -> DataFrame:
+    """(href) of every ``url`` that is not absolute, has no host or is invalid; nulls are no urls."""
+    def run(batches):
+        for batch in batches:
+            urls = batch.column("url").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([u for u in urls if not (rfc3986.resolve(u, u) and rfc3986.host(u))], pa.string())], ["href"])
+
+    return rows.select("url").where("url is not null").mapInArrow(run, "href string")
+
+
 def at_resolved_urls(rows: DataFrame) -> DataFrame:
     """``rows`` with each url resolved against itself, so spellings that differ in escapes or fragment meet.
 

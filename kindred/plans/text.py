@@ -40,18 +40,16 @@ def drop_stopwords(spark: SparkSession, data_dir: str, stop_words: DataFrame | N
     """Tokens of each body without stop words, order and repeats kept."""
     rows = _bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens"))
     stop = stop_words if stop_words is not None else read_table(spark, data_dir, "stop_words")
-    return map_token_arrays(stored(rows, "tokens"), ["content_path"], "tokens", stop_words=stop) \
+    return map_token_arrays(rows, ["content_path"], "tokens", stop_words=stop) \
         .select("content_path", "tokens")
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each body mapped to their noun lemmas; unknown tokens pass through."""
     rows = stored(_bodies(spark, data_dir).select("content_path", T.normalized_tokens("body").alias("tokens")), "tokens")
-    lemmas = lemma_table(rows.select(F.explode("tokens").alias("token")), read_table(spark, data_dir, "lemma_nouns"),
+    lemmas = lemma_table(rows.select(F.explode(F.array_distinct("tokens")).alias("token")), read_table(spark, data_dir, "lemma_nouns"),
                          read_table(spark, data_dir, "lemma_exceptions"))
-    # Most tokens are their own lemma and need no entry.
-    changed = lemmas.where("token <> lemma")
-    return map_token_arrays(rows, ["content_path"], "tokens", lookup=changed,
+    return map_token_arrays(rows, ["content_path"], "tokens", lookup=lemmas,
                             stop_words=read_table(spark, data_dir, "stop_words")).select("content_path", "tokens")
 
 

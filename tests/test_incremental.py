@@ -8,7 +8,7 @@ import random
 from kindred.operators import crawl as ops
 from kindred.operators.paths import assign_content_paths
 from naming_rule import assign_in_order
-from kindred.plans import crawl_run, fetch, recommend
+from kindred.plans import crawl, crawl_run, fetch, recommend
 from kindred.sources import content_files, posts_csv
 
 T0 = dt.datetime(2026, 1, 1)
@@ -108,3 +108,55 @@ def test_refresh_tells_whose_neighbours_changed(spark, tmp_path):
     frame(rows[4:]).write.mode("append").parquet(corpus)
     assert changes() == {0: "same", 1: "same", 2: "changed", 3: "same", 4: "new"}
     assert set(changes().values()) == {"same"} and spark.read.parquet(table).count() == 9
+
+
+def test_appended_rows_come_after_all_earlier_ones(spark, tmp_path):
+    path = str(tmp_path / "posts.csv")
+    row = lambda i: (i, f"u{i}", "line\nbreak", None, "", f"posts/{i}.txt", "#a")
+    for first, mode in ((0, "overwrite"), (8, "append"), (16, "append")):
+        part = spark.createDataFrame([row(i) for i in range(first, first + 8)],
+                                     "seq long, url string, title string, author string, published_at string, "
+                                     "content_path string, tags string").repartitionByRange(4, "seq")
+        posts_csv.write_posts_csv(part, path, order_col="seq", mode=mode)
+    got = {r["row_no"]: r["url"] for r in posts_csv.read_posts_csv(spark, path).collect()}
+    assert got == {i: f"u{i}" for i in range(24)}
+
+
+def test_admission_touches_only_the_parts_of_its_urls(spark, tmp_path):
+    seen, rounds = str(tmp_path / "seen"), []
+    urls = [f"https://h.example/{i}" for i in range(3000)]
+    ops.write_seen(spark.createDataFrame([(u,) for u in urls[:2000]], "url string"), seen)
+    files = lambda: {str(f.relative_to(seen)) for f in (tmp_path / "seen").rglob("*.parquet")}
+    before = files()
+    for batch in (urls[1995:2003] * 2, urls[2000:2005]):
+        frontier = spark.createDataFrame([(u, 0, 0, "h.example", T0 + dt.timedelta(seconds=i)) for i, u in enumerate(batch)],
+                                         "url string, priority int, depth int, domain string, discovered_at timestamp")
+        rounds.append({r["url"]: r["discovered_at"] for r in
+                       ops.admit_into_table(frontier, seen, str(tmp_path / f"round{len(rounds)}")).collect()})
+    assert rounds[0] == {u: T0 + dt.timedelta(seconds=i) for i, u in enumerate(urls[1995:2003]) if i >= 5}
+    assert set(rounds[1]) == set(urls[2003:2005])
+    # Earlier files stay as they are; five urls add at most five.
+    assert before <= files() and len(files() - before) <= 5
+
+
+def test_rejected_urls_and_links(spark, tmp_path):
+    folder, pages = str(tmp_path), "page_id long, url string, html string"
+    site = "https://h.example"
+    links = "<a aria-labelledby=x href='/%zz'>a</a><a aria-labelledby=x href='/ok'>b</a><a aria-labelledby=x>c</a>"
+    tables = {
+        "index_pages": [(1, site + "/tags", "<a href='/t/%zz'>a</a><a href='/t/go'>b</a><a href='/x/%zz'>c</a>")],
+        "tag_pages": [(1, site + "/t/a", links + links), (1, site + "/t/b", links), (2, site + "/t/b", links), (3, None, None)],
+        "crawl_tag_pages": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, pages).write.parquet(f"{folder}/{name}.parquet")
+    queued = [site + "/a", "/relative", "/relative", "https:///x", site + "/%zz", "", None]
+    spark.createDataFrame([(u, 1, T0) for u in queued], "url string, depth int, discovered_at timestamp") \
+        .write.parquet(f"{folder}/frontier.parquet")
+    got = {tuple(r) for r in crawl.rejected_links(spark, folder).collect()}
+    assert got == {("index_pages", site + "/tags", "/t/%zz", 1), ("tag_pages", site + "/t/a", "/%zz", 2),
+                   ("tag_pages", site + "/t/b", "/%zz", 2), ("frontier", "", "/relative", 2), ("frontier", "", "https:///x", 1),
+                   ("frontier", "", site + "/%zz", 1), ("frontier", "", "", 1)}
+    items = crawl.frontier_items(spark, folder, str(tmp_path / "out"))
+    assert items.count() == 7
+    rejected = [r["url"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()]
+    assert sorted(rejected, key=str) == sorted(queued[1:], key=str)

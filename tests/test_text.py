@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from kindred.functions import text as T
+from kindred.operators import lexicon
 from kindred.operators.lexicon import build_lemma_table, map_token_arrays
 
 
@@ -44,7 +47,9 @@ def test_lemma_table(spark):
                    "ponies": "pony"}
 
 
-def test_map_token_arrays_keeps_order_repeats_and_empty_rows(spark):
+@pytest.mark.parametrize("listed", [10_000, 0])
+def test_map_token_arrays_keeps_order_repeats_and_empty_rows(spark, monkeypatch, listed):
+    monkeypatch.setattr(lexicon, "MOST_LISTED", listed)
     rows = spark.createDataFrame([(1, ["the", "cats", "and", "cats"]), (2, ["the"]), (3, [])],
                                  "id int, tokens array<string>")
     stop = spark.createDataFrame([("the",), ("and",)], "word string")
