@@ -36,6 +36,8 @@ BLOCK_TAGS = frozenset(
 DROPPED_TAGS = frozenset(
     "aside audio button canvas dialog footer form head iframe input menu nav noscript object select svg textarea "
     "title video".split())
+# Dropped elements that lie within a line of text, which goes on after them.
+INLINE_DROPPED = frozenset("audio button canvas iframe input object select svg textarea video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noscript title".split())
 # Whole names of dropped blocks: one of the middle words, alone or with words that only say where or what part it is.
@@ -46,6 +48,8 @@ DROPPED_NAME = re.compile(
     r"sponsored|subscribe|toolbar|widget)(?:[-_]+|\d*\Z))+"
     r"(?:(?:area|articles|bar|block|body|bottom|box|buttons|container|content|form|icons|inner|items?|left|links?|lists?|message|"
     r"overlay|policy|posts|primary|right|secondary|section|signup|slot|text|thread|top|unit|widgets|wrap|wrapper|\d+)(?:[-_]+|\Z))*")
+# Names of a page's own header; an article may have one as well, and keeps it.
+PAGE_HEADER = re.compile(r"(?:(?:global|main|site|top)[-_]+)*(?:header|masthead)(?:[-_]+(?:area|bar|container|inner|top|wrap|wrapper))*")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # HTML5's implied ends: a start tag ends the nearest of these elements, unless one of the others lies between.
 CELL = frozenset(["table"])
@@ -66,8 +70,10 @@ UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u34
 MOST_LINKS, FEWEST_WORDS, LEAST_STOP_WORDS = 0.4, 8, 0.1
 
 # A comment, a raw-text element with its content, or a tag; unclosed ones reach to the end of the page.
+# A quote mark counts only where an attribute's value begins.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)"
+    r"((?:=\s*(?:\"[^\"]*\"|'[^']*')|=(?!\s*[\"'])|[^>=])*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
@@ -82,10 +88,11 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """Non-empty blocks in page order, without elements that never hold article text."""
     found, articles, at = [], 0, 0
-    # Open elements: tag, innermost article, whether its tag or one around it is dropped, and which names around it are.
-    opened: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    # Open elements: tag, innermost article (negative for a main element), whether its tag or one around it is
+    # dropped (2: within a line), and which names around it are.
+    opened: list[tuple[str, int, int, tuple[int, ...]]] = []
     around: dict[int, tuple[int, ...]] = {}
-    block, in_link = Block(0, False), False
+    block, in_link, link_depth = Block(0, False), False, 0
 
     def end(tags: frozenset[str], within: frozenset[str]) -> None:
         for i in range(len(opened) - 1, -1, -1):
@@ -116,10 +123,10 @@ def blocks_of(html: str) -> list[Block]:
         if tag == "br":
             block.pieces.append(" ")
         elif tag == "a":
-            in_link = not closing
+            in_link, link_depth = not closing, len(opened)
         if tag not in BLOCK_TAGS and tag not in DROPPED_TAGS:
             continue
-        found.append(block)
+        within_line = tag in INLINE_DROPPED or bool(opened) and opened[-1][2] == 2
         if closing:
             # What follows </body> or </html> still belongs to the page's body.
             if tag not in ("html", "body"):
@@ -132,16 +139,23 @@ def blocks_of(html: str) -> list[Block]:
             if tag in HEADINGS and opened and opened[-1][0] in HEADINGS:
                 opened.pop()
         _, article, dropped, named = opened[-1] if opened else ("", 0, False, ())
-        if not closing and tag not in VOID_TAGS and tag not in ("html", "body"):
-            if tag == "form" or tag != "main" and mark[4] and _is_dropped(mark[4]):
-                named = (*named, len(found))
-            dropped = dropped or tag in DROPPED_TAGS and tag != "form" or tag == "header" and not article
+        closes_itself = tag in VOID_TAGS or tag == "svg" and mark[4].endswith("/")
+        if not closing and not closes_itself and tag not in ("html", "body"):
+            if tag == "form" or tag != "main" and mark[4] and _is_dropped(mark[4], bool(article)):
+                named = (*named, at)
+            if not dropped:
+                dropped = 2 if tag in INLINE_DROPPED else int(
+                    tag in DROPPED_TAGS and tag != "form" or tag == "header" and not article)
             if tag in ("article", "main"):
                 articles += 1
-                article = articles
+                article = articles if tag == "article" else -articles
                 around[article] = named
             opened.append((tag, article, dropped, named))
-        block, in_link = Block(article, tag in HEADINGS and not closing, named), False
+        # A link may hold blocks, but ends with the element that it began in.
+        in_link = in_link and len(opened) >= link_depth
+        if not within_line:
+            found.append(block)
+            block = Block(article, tag in HEADINGS and not closing, named)
     text_until(len(html))
     for block in [*found, block]:
         block.text = " ".join("".join(block.pieces).split())
@@ -161,9 +175,10 @@ def _around_article(blocks: list[Block], around: dict[int, tuple[int, ...]]) ->
     return set(around[largest]) if largest else set()
 
 
-def _is_dropped(attributes: str) -> bool:
-    return any(DROPPED_NAME.fullmatch(re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
-               for names in NAMES.findall(attributes) for name in names.strip("\"'").split())
+def _is_dropped(attributes: str, in_article: bool) -> bool:
+    names = [re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()
+             for names in NAMES.findall(attributes) for name in names.strip("\"'").split()]
+    return any(DROPPED_NAME.fullmatch(name) or not in_article and PAGE_HEADER.fullmatch(name) for name in names)
 
 
 def words_of(text: str) -> list[str]:
@@ -192,6 +207,9 @@ def main_text(html: str | None, stop_words: frozenset[str] = frozenset()) -> str
     """The page's article, one line for each block; empty when there is none."""
     blocks = blocks_of(html or "")
     first = judge(blocks, stop_words)
+    # Lists of links in an article that has text, such as its references, belong to it.
+    with_text = {b.article for b, label in zip(blocks, first) if label}
+    first = [None if label is False and b.article > 0 and b.article in with_text else label for b, label in zip(blocks, first)]
     if True not in first:
         first = [label is None for label in first]
     before, after = _nearest(blocks, first, 1), _nearest(blocks, first, -1)[::-1]

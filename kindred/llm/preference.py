@@ -6,8 +6,9 @@ completion, in which only the assistant's words are learned from.
 
 The result has one row for each rendered turn, not one for each pair: a pair of any
 length is then spread over tasks like any other rows.  Joined in order of ``position``,
-the texts of ``prompt`` and ``chosen`` (or ``rejected``) are the training example, and
-``learn`` is its mask.  Everything is built-in functions.
+each turn's ``header`` and ``text`` of ``prompt`` and ``chosen`` (or ``rejected``) are the
+training example.  ``learn`` is the mask of ``text``, which ends with the turn's end mark;
+headers are never learned.  Everything is built-in functions.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
-def render(role: Column, text: Column) -> Column:
-    """A turn in the ChatML layout; a null role or text counts as empty."""
-    return F.concat(F.lit(TURN_START), F.coalesce(role, F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")),
-                    F.lit(TURN_END))
+def _plain(text: Column) -> Column:
+    """Text in which no turn can begin or end: a backslash breaks up marks that it holds; null counts as empty."""
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|im_"), F.lit("<\\|im_"))
+
+
+def render(role: Column, text: Column) -> tuple[Column, Column]:
+    """(header, text) of a turn in the ChatML layout; the role is a single line."""
+    return (F.concat(F.lit(TURN_START), F.regexp_replace(_plain(role), r"\s+", " "), F.lit("\n")),
+            F.concat(_plain(text), F.lit(TURN_END)))
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, pair_col: str = "conv_id") -> DataFrame:
-    """(pair_id, side, position, role, text, learn) for two tables of turns (``pair_col``, turn, role, text).
+    """(pair_id, side, position, role, header, text, learn) for two tables of turns (``pair_col``, turn, role, text).
 
     ``side`` is prompt, chosen or rejected; ``position`` is the turn.  Rows
     without a pair or turn are left out, and of several rows for one turn the
@@ -47,8 +53,9 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, pair_col: str = "
     sides = F.when(is_prompt, F.array(F.struct(F.lit("prompt").alias("side"), F.col("chosen").alias("turn")))).otherwise(
         F.array(F.struct(F.lit("chosen").alias("side"), F.col("chosen").alias("turn")),
                 F.struct(F.lit("rejected").alias("side"), F.col("rejected").alias("turn"))))
+    header, text = render(F.col("part.turn.role"), F.col("part.turn.text"))
     return (both.join(forks, "pair_id").select("pair_id", "position", F.explode(sides).alias("part"))
             .where(F.col("part.turn").isNotNull())
             .select("pair_id", "part.side", "position", "part.turn.role",
-                    render(F.col("part.turn.role"), F.col("part.turn.text")).alias("text"),
+                    header.alias("header"), text.alias("text"),
                     ((F.col("part.side") != "prompt") & F.col("part.turn.role").eqNullSafe("assistant")).alias("learn")))

@@ -28,10 +28,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
 
     The sample is drawn from the narrow label table, so only its own texts are
     read into the join; it has about ``2 * per_label`` rows and is broadcast.
+    Of documents that share an id the smallest text counts.
     """
     known = labels.select(F.col(id_col), F.col(label).cast("int").alias("known_label")) \
         .where("known_label in (0, 1)").distinct()
     sample = labelled_sample(known, "known_label", id_col, per_label)
     found = (docs.select(F.col(id_col), F.col(text_col).alias("known_text")).join(F.broadcast(sample), id_col)
-             .orderBy(id_col).select("known_text", "known_label").toArrow().to_pydict())
+             .groupBy(id_col, "known_label").agg(F.min("known_text").alias("known_text")).orderBy(id_col, "known_label").select("known_text", "known_label").toArrow().to_pydict())
     return found["known_text"], found["known_label"]
