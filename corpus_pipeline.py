@@ -14,7 +14,9 @@ from kindred.llm import decontamination, language_id, simhash, toxicity
 from kindred.llm.packing import pack_documents
 from kindred.llm.queries import TOXIC, read
 from kindred.llm.tokens import default_tokenizer, tokenizer_json
-from kindred.session import scratch_path
+from kindred.session import scratch_path, stored
+
+ROW = "pipeline_row"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,17 +34,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return found.where(F.col("score") < TOXIC).select("doc.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row; ids may repeat or be null.  Stored, so that the numbers stay."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, the one with the smallest id."""
-    found = simhash.near_duplicates(docs, distance=3, words=3)
-    others = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near-duplicates, the first of them."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows, distance=3, words=3, id_col=ROW)
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = decontamination.leaked_items(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.leaked_items(rows, read(spark, data_dir, "benchmark"), id_col=ROW)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
