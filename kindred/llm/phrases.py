@@ -38,7 +38,9 @@ LONGEST = 4
 # Bits of the map of frequent fingerprints, whatever the corpus holds; it is 16 MB.
 MAP_BITS = 27
 # Text that one batch holds; its arrays take about forty times as much.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+# Fingerprints that a task counts before it hands them on.
+HELD_PRINTS = 2_500_000
 # Text whose fingerprints are added up in one task.
 BUCKET_BYTES = 8 << 20
 UNKNOWN = "und"
@@ -214,8 +216,15 @@ def frequent_phrases(docs: DataFrame, least: int = 30, lang_col: str = "lang", t
     def frequent(prints_of):
         """Broadcasts the map of what ``prints_of`` finds in each batch and is frequent in all."""
         def run(batches):
+            held, size = [], 0
             for found in batches_of(batches):
-                yield _packed(prints_of(found), buckets)
+                held.append(prints_of(found))
+                size += len(held[-1])
+                if size >= HELD_PRINTS:
+                    yield _packed(np.concatenate(held), buckets)
+                    held, size = [], 0
+            if held:
+                yield _packed(np.concatenate(held), buckets)
 
         packed = rows.mapInArrow(run, "bucket int, fps array<bigint>, uses array<int>")
         return spark.sparkContext.broadcast(_frequent_map(packed, least))
