@@ -37,6 +37,8 @@ ship_by_value(__name__)
 LONGEST = 4
 # Bits of the map of frequent fingerprints, whatever the corpus holds; it is 16 MB.
 MAP_BITS = 27
+# Leading bits, in whole bytes, that fingerprints are counted by; more would only be shuffled for little.
+COUNTED_BITS = 40
 # Text that one batch holds; its arrays take about forty times as much.
 BATCH_BYTES = 1 << 20
 # Fingerprints that a task counts before it hands them on.
@@ -163,24 +165,29 @@ class Words:
 
 def _packed(prints: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Fingerprints with their uses, one row for each bucket of the fingerprints' range that has any."""
-    different, uses = np.unique(prints, return_counts=True)
-    edges = np.searchsorted(different, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64))
+    different, uses = np.unique(prints >> np.uint64(64 - COUNTED_BITS), return_counts=True)
+    edges = np.searchsorted(different, np.array([(i << COUNTED_BITS) // buckets for i in range(buckets)], np.uint64))
     filled = np.flatnonzero(np.diff(np.append(edges, len(different))))
-    cuts = pa.array(np.append(edges[filled], len(different)).astype(np.int32))
+    cuts, width = np.append(edges[filled], len(different)).astype(np.int32), COUNTED_BITS // 8
+    raw = np.ascontiguousarray(different.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
     return pa.RecordBatch.from_pydict({
-        "bucket": filled.astype(np.int32), "fps": pa.ListArray.from_arrays(cuts, pa.array(different.view(np.int64))),
-        "uses": pa.ListArray.from_arrays(cuts, pa.array(uses.astype(np.int32)))})
+        "bucket": filled.astype(np.int32),
+        "fps": pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(cuts * width), pa.py_buffer(raw)]),
+        "uses": pa.ListArray.from_arrays(pa.array(cuts), pa.array(uses.astype(np.int32)))})
 
 
 def _frequent_map(packed: DataFrame, least: int) -> np.ndarray:
     """The bit map of the fingerprints that are used at least ``least`` times."""
     def add_up(table):
-        prints, uses = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("fps", "uses"))
+        uses = table.column("uses").combine_chunks().flatten().to_numpy()
+        prints = np.zeros((len(uses), 8), np.uint8)
+        prints[:, :COUNTED_BITS // 8] = np.frombuffer(b"".join(table.column("fps").to_pylist()), np.uint8).reshape(len(uses), -1)
+        prints = prints.view("<u8").ravel()
         order = np.argsort(prints)
         prints = prints[order]
         heads = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
-        often = prints[heads][np.add.reduceat(uses[order], heads, dtype=np.int64) >= least].view(np.uint64)
-        place = np.unique(often >> np.uint64(64 - MAP_BITS))
+        often = prints[heads][np.add.reduceat(uses[order], heads, dtype=np.int64) >= least]
+        place = np.unique(often >> np.uint64(COUNTED_BITS - MAP_BITS))
         words, first = np.unique(place >> np.uint64(6), return_index=True)
         bits = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), first) if len(first) else place
         return pa.table({"word": words.astype(np.int64), "bits": bits.view(np.int64)})
@@ -226,7 +233,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, lang_col: str = "lang", t
             if held:
                 yield _packed(np.concatenate(held), buckets)
 
-        packed = rows.mapInArrow(run, "bucket int, fps array<bigint>, uses array<int>")
+        packed = rows.mapInArrow(run, "bucket int, fps binary, uses array<int>")
         return spark.sparkContext.broadcast(_frequent_map(packed, least))
 
     def pairs(found):
