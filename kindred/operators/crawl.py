@@ -25,6 +25,8 @@ FRONTIER_COLUMNS = ["url", "priority", "depth", "domain", "discovered_at"]
 ADMISSION_ORDER = ["discovered_at", "depth", "priority", "domain"]
 # Parts of the seen table; a round touches at most as many as it has urls.
 SEEN_PARTS = 512
+# Rows of 64 bits that tell which fetches may be repeated: bounds what is broadcast, whatever the size of the log.
+REPEAT_WORDS = 1 << 20
 BATCH_ORDER = ["priority", "depth", "discovered_at", "url"]
 
 
@@ -137,11 +139,19 @@ def is_success() -> Column:
 def distinct_fetches(log: DataFrame) -> DataFrame:
     """One row per fetch_id; rows repeated under one fetch_id are exact copies.
 
-    Because repeats are exact copies, a plain ``distinct`` gives the same rows
-    as deduplicating on fetch_id, and runs as a hash aggregation with map-side
-    combine instead of sorting every page by fetch_id.
+    Few fetches are delivered twice.  A first pass over the ids alone marks a bit
+    for each repeated one in a table of at most ``REPEAT_WORDS`` rows.  Only pages
+    whose bit is marked are shuffled and compared; all others stay where they are.
     """
-    return log.distinct()
+    spot = F.xxhash64("fetch_id")
+    word = F.pmod(spot, F.lit(REPEAT_WORDS))
+    bit = F.pmod(F.shiftrightunsigned(spot, 32), F.lit(64)).cast("int")
+    marks = (log.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_kd_n")).where("_kd_n > 1")
+             .groupBy(word.alias("_kd_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_kd_bits")))
+    marked = log.withColumn("_kd_word", word).join(F.broadcast(marks), "_kd_word", "left")
+    may_repeat = F.coalesce(F.getbit("_kd_bits", bit), F.lit(0)) == 1
+    return (marked.where(~may_repeat).select(*log.columns)
+            .unionByName(marked.where(may_repeat).select(*log.columns).distinct()))
 
 
 def successful_fetches(log: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ passes through the driver.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -21,6 +23,9 @@ from kindred._worker import ship_by_value
 
 ship_by_value(__name__)
 
+# Files that one task reads at a time, so that it doesn't wait for each answer of an object store in turn.
+FILES_AT_ONCE = 16
+
 WRITE_REPORT = T.StructType([
     T.StructField("content_path", T.StringType()), T.StructField("ok", T.BooleanType()),
     T.StructField("n_bytes", T.LongType()), T.StructField("error", T.StringType())])
@@ -124,17 +129,39 @@ def _lister(base: str, recursive: bool):
     return run
 
 
+def _read_text(fs: pafs.FileSystem, target: str) -> str:
+    with fs.open_input_stream(target) as stream:
+        return stream.read().decode("utf-8")
+
+
+def _read_ahead(files: list[tuple[str, pafs.FileSystem, str]]) -> Iterator[pa.RecordBatch]:
+    """(content_path, text) batches for (path, file system, target), with several files being read at a time.
+
+    A group of files is handed on while the next one is being read, so two groups are in memory at most.
+    """
+    def texts(group, reads) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([path for path, _, _ in group], pa.string()),
+                                           pa.array([read.result() for read in reads], pa.string())],
+                                          names=["content_path", "text"])
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        waiting = None
+        for i in range(0, len(files), FILES_AT_ONCE):
+            group = files[i:i + FILES_AT_ONCE]
+            started = group, [pool.submit(_read_text, fs, target) for _, fs, target in group]
+            if waiting:
+                yield texts(*waiting)
+            waiting = started
+        if waiting:
+            yield texts(*waiting)
+
+
 def _reader(base: str):
     def run(batches):
         fs, root = _open(base)
         for batch in batches:
             rel = batch.column(0).to_pylist()
-            texts = []
-            for name in rel:
-                with fs.open_input_stream(root + "/" + name) as stream:
-                    texts.append(stream.read().decode("utf-8"))
-            yield pa.RecordBatch.from_arrays([pa.array(rel, pa.string()), pa.array(texts, pa.string())],
-                                             names=["content_path", "text"])
+            yield from _read_ahead([(name, fs, root + "/" + name) for name in rel])
     return run
 
 
@@ -185,14 +212,7 @@ def _path_reader(base: str, absolute_root: str | None):
     def run(batches):
         targets = _Targets(base, absolute_root)
         for batch in batches:
-            paths = batch.column(0).to_pylist()
-            texts = []
-            for p in paths:
-                fs, target = targets(p)
-                with fs.open_input_stream(target) as stream:
-                    texts.append(stream.read().decode("utf-8"))
-            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())],
-                                             names=["content_path", "text"])
+            yield from _read_ahead([(path, *targets(path)) for path in batch.column(0).to_pylist()])
     return run
 
 

@@ -3,63 +3,36 @@ post-URL discovery and per-URL fetch outcomes."""
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kindred._worker import ship_by_value
 from kindred.operators import crawl as crawl_ops
 from kindred.operators import pages
 from kindred.sources.url_list import clean_url_lines
 
-ship_by_value(__name__)
-
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-SEEN_STATE = "seen boolean"
-
-
-def _first_arrival_fn(order: list[str]):
-    def emit_once(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Keep only the running first row, so a key holding a large share of a
-        # micro-batch never has all its rows in memory at once.
-        best = None
-        for batch in batches:
-            if len(batch):
-                head = batch.sort_values(order, kind="stable").iloc[:1]
-                best = head if best is None else \
-                    pd.concat([best, head], ignore_index=True).sort_values(order, kind="stable").iloc[:1]
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best
-    return emit_once
-
-
-def _batch_firsts_fn(key: str, order: list[str]):
-    def keep_firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield batch.sort_values(order, kind="stable").drop_duplicates(key, keep="first")
-    return keep_firsts
+# Parts of the outcome table; a micro-batch rewrites only those that its urls belong to.
+OUTCOME_PARTS = 512
 
 
 def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Each key's first row ever; inside one micro-batch the smallest ``order`` wins.
+    """Each key's first row ever, for update mode; inside one micro-batch the smallest ``order`` wins.
 
-    Before the shuffle each input batch keeps only its best row per key (a
-    map-side combine), so a key repeated in a large share of the arrivals
-    sends at most one row per batch to its stateful task.  The per-key state
-    is one flag and never expires, so a key seen before a restart is never
-    emitted again.
+    The current time is one value for a whole micro-batch, also when that is
+    replayed, so a key is new exactly when all its rows so far carry the same
+    time.  It is a plain aggregation, combined before the shuffle, and its
+    state never expires: a key seen before a restart is never emitted again.
     """
     _keep_state_on_disk(stream)
-    reduced = stream.mapInPandas(_batch_firsts_fn(key, order), stream.schema)
-    return reduced.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(order), stream.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    rest = [c for c in stream.columns if c != key and c not in order]
+    found = stream.withColumn("_kd_now", F.current_timestamp()).groupBy(key).agg(
+        F.min(F.struct(*order, *rest)).alias("_kd_best"),
+        F.min("_kd_now").alias("_kd_first"), F.max("_kd_now").alias("_kd_last"))
+    return found.where("_kd_first = _kd_last").select(
+        *[F.col(c) if c == key else F.col(f"_kd_best.{c}").alias(c) for c in stream.columns])
 
 
 def _keep_state_on_disk(stream: DataFrame) -> None:
@@ -72,12 +45,23 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict) -
             .trigger(**trigger).start(path))
 
 
+def _start_updates(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Hands the rows that each micro-batch changed to ``write``, which must give the same result when replayed."""
+    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
+
+
 def start_new_urls(frontier_stream: DataFrame, sink: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Frontier arrivals -> each exact URL once ever, as Parquet under ``sink``."""
+    """Frontier arrivals -> each exact URL once ever, as Parquet under ``sink``, in a folder for each micro-batch."""
     firsts = first_arrivals(frontier_stream.select(*crawl_ops.FRONTIER_COLUMNS), "url",
                             ["discovered_at", "depth", "priority"])
-    return _start(firsts, "parquet", sink, checkpoint, trigger or {"processingTime": "1 second"})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return _start_updates(firsts, write, checkpoint, trigger)
 
 
 def start_url_sink(lines_stream: DataFrame, sink: str, checkpoint: str,
@@ -122,8 +106,7 @@ def start_discover_post_urls(tag_pages_stream: DataFrame, out: str, checkpoint:
         urls = batch.sparkSession.read.schema(batch.schema).parquet(found)
         urls.select(F.col("url").alias("value")).write.mode("overwrite").text(f"{out}/urls/batch_id={batch_id}")
 
-    return (firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
+    return _start_updates(firsts, write, checkpoint, trigger)
 
 
 def read_discovered(spark: SparkSession, out: str) -> DataFrame:
@@ -134,32 +117,50 @@ def start_fetch_outcomes(log_stream: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keeps a table of outcomes with one row per URL, updated as attempts arrive, late ones included.
 
-    Each micro-batch's changed URLs replace their rows in the table.  The new
-    table is written beside the old one, which the next batch overwrites, so a
-    replayed batch starts from the same rows and two copies are all there is.
+    The table is split by a hash of the URL, and each part has two copies.  A
+    micro-batch reads the parts that its URLs belong to and writes each to the
+    copy that isn't current; all others stay as they are.  A replayed batch
+    leaves out what it wrote itself, so it starts from the same rows.
     """
     _keep_state_on_disk(log_stream)
     counted = F.col("attempt") <= crawl_ops.MAX_ATTEMPTS
     state = log_stream.groupBy("url").agg(
         F.min(F.when(counted & crawl_ops.is_success(), F.col("attempt"))).alias("ok_attempt"),
         F.max(F.when(counted, F.col("attempt"))).alias("max_attempt"))
+    table = f"{out}/outcomes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = batch
+        spark = batch.sparkSession
+        part = F.pmod(F.xxhash64("url"), F.lit(OUTCOME_PARTS)).cast("int")
+        changes = batch.withColumn("part", part).persist()
+        touched = changes.select("part").distinct()
         if batch_id:
-            before = batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/outcomes/copy={(batch_id - 1) % 2}")
-            table = before.join(batch.select("url"), "url", "left_anti").unionByName(batch)
-        table.withColumn("as_of", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/outcomes/copy={batch_id % 2}")
+            before = _current_parts(spark.read.schema(OUTCOME_TABLE).parquet(table)
+                                    .where(F.col("as_of") < batch_id).join(F.broadcast(touched), "part", "left_semi"))
+            kept = before.join(changes.select("url"), "url", "left_anti").select(*changes.columns)
+            copies = before.groupBy("part").agg((1 - F.max("copy")).alias("copy"))
+            rows = kept.unionByName(changes).join(F.broadcast(copies), "part", "left").fillna(0, ["copy"])
+        else:
+            rows = changes.withColumn("copy", F.lit(0))
+        (rows.withColumn("as_of", F.lit(batch_id).cast("long")).repartition("part").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part", "copy").parquet(table))
+        changes.unpersist()
 
-    return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
+    return _start_updates(state, write, checkpoint, trigger)
+
+
+OUTCOME_TABLE = "url string, ok_attempt int, max_attempt int, as_of long, part int, copy int"
+
+
+def _current_parts(table: DataFrame) -> DataFrame:
+    """The rows of each part's latest copy."""
+    # One row for each part, so the broadcast is bounded.
+    latest = table.groupBy("part").agg(F.max("as_of").alias("as_of"))
+    return table.join(F.broadcast(latest), ["part", "as_of"])
 
 
 def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """The outcome table as of the last finished micro-batch."""
-    copies = spark.read.parquet(f"{out}/outcomes")
-    last = copies.agg(F.max("as_of")).first()[0]
     outcome, retry_after = crawl_ops.outcome_columns(F.col("ok_attempt"), F.col("max_attempt"))
-    return copies.where(F.col("as_of") == F.lit(last)).select(
-        "url", outcome.alias("outcome"), F.col("ok_attempt").cast("int").alias("ok_attempt"),
-        retry_after.alias("retry_after_ms"))
+    return _current_parts(spark.read.schema(OUTCOME_TABLE).parquet(f"{out}/outcomes")).select(
+        "url", outcome.alias("outcome"), "ok_attempt", retry_after.alias("retry_after_ms"))

@@ -159,3 +159,17 @@ def test_numbered_slugs_are_replayed_only_below_repeated_ones(spark, monkeypatch
     df = spark.createDataFrame([(i, f"https://blog.example/{s}") for i, s in enumerate(slugs)], "row_no long, url string")
     got = {r["row_no"]: r["content_path"] for r in assign_content_paths(df, "row_no").collect()}
     assert got == dict(enumerate(assign_in_order(slugs)))
+
+
+def test_only_pages_that_may_repeat_are_shuffled(spark):
+    log = "fetch_id long, url string, status int, error string, html string"
+    rows = [(i, f"u{i}", 200, None, None if i % 7 == 0 else f"page {i}") for i in range(500)]
+    copies = rows[::50] * 3 + [rows[7]] * 200
+    table = spark.createDataFrame(rows + copies, log)
+    got = ops.distinct_fetches(table)
+    assert sorted(map(tuple, got.collect())) == rows
+    assert ops.distinct_fetches(table.limit(0)).count() == 0
+    # Pages enter a shuffle only behind the test for a marked bit.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    page_aggregates = [line for line in plan.splitlines() if "Aggregate" in line and "html" in line]
+    assert len(page_aggregates) == 1 and "getbit" in plan.split(page_aggregates[0])[1]
