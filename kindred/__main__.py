@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from kindred.plans import corpus, crawl, crawl_run, fetch, recommend, text, weights
+from kindred.plans import corpus, crawl, crawl_run, explore, fetch, recommend, text, weights
 from kindred.session import get_session
 
-MODULES = [recommend, fetch, crawl, crawl_run, corpus, text, weights]
+MODULES = [recommend, explore, fetch, crawl, crawl_run, corpus, text, weights]
 
 
 def jobs() -> dict:

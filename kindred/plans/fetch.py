@@ -7,6 +7,7 @@ columns the parser needs cross into Python.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from kindred.operators import crawl as ops
 from kindred.operators import pages
 from kindred.operators.ordering import with_dense_index
 from kindred.operators.paths import assign_content_paths
+from kindred.operators.versions import post_versions as versions_of
 from kindred.functions.html import Selectors
 from kindred.operators.corpus import assemble_corpus, missing_bodies
 from kindred.plans.recommend import Lexicon, recommend_corpus
@@ -23,6 +25,8 @@ from kindred.sources import recommendations as rec_io
 from kindred.sources.tables import read_table, table_path
 from kindred.sources.url_list import clean_url_lines
 
+ROUND_SCHEMA = ("post_id long, month date, url string, title string, content_path string, "
+                "recommendations array<struct<id: long, title: string, score: double>>")
 POST_COLUMNS = ["fetch_id", "url", "fetched_at", "title", "author", "published_at", "tags", "body"]
 
 
@@ -102,6 +106,11 @@ def post_body(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_posts(spark, data_dir).select("fetch_id", "body")
 
 
+def post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change history of articles: each version of an article's content, when it applied and what changed."""
+    return versions_of(stored(extract_posts(spark, data_dir), "posts"))
+
+
 def numbered_winners(log: DataFrame, id_col: str) -> DataFrame:
     """The winning fetch of every URL whose outcome is ok, numbered from 0 by time; no page is read."""
     return with_dense_index(ops.winning_fetches(log), ["fetched_at", "fetch_id"], id_col)
@@ -127,6 +136,16 @@ def extract_post_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return posts_csv.read_posts_csv(spark, f"{out}/posts.csv").drop("row_no")
 
 
+def _posts_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """The metadata rows of an extraction; none before its first run."""
+    try:
+        return posts_csv.read_posts_csv(spark, f"{out}/posts.csv")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], posts_csv.CSV_SCHEMA)
+
+
 def extract_new_posts(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     """Continue an extraction in the folder ``out`` with the posts that its CSV lacks; returns their CSV rows.
 
@@ -135,7 +154,7 @@ def extract_new_posts(spark: SparkSession, log: DataFrame, out: str) -> DataFram
     overwritten.  Bodies are written before the CSV rows that name them; the
     same log adds nothing the second time.
     """
-    earlier = posts_csv.read_posts_csv(spark, f"{out}/posts.csv").select("url", "content_path")
+    earlier = _posts_so_far(spark, out).select("url", "content_path")
     fresh = ops.winning_fetches(log).join(earlier, "url", "left_anti")
     placed = assign_content_paths(with_dense_index(fresh, ["fetched_at", "fetch_id"], "seq"), "seq", held=earlier)
     posts = stored(pages.parse_posts(ops.with_pages(placed, log)), "posts")
@@ -187,6 +206,27 @@ def recommend_from_files(spark: SparkSession, csv_path: str, base: str, lexicon:
     return rec_io.read_recommendations(spark, f"{out}/recommendations")
 
 
+def refresh_in_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replays the fetch log month after month: each month's new posts join the files, then recommendations are renewed.
+
+    A post's id is its position in <out>/posts.csv and never changes, nor do its
+    fields and file.  ``month`` is the month (UTC) that added the post.
+    """
+    out, lexicon = out_dir or scratch_path(spark, "rounds"), Lexicon.read(spark, data_dir)
+    log, month = _log(spark, data_dir), F.trunc(F.to_utc_timestamp("fetched_at", F.current_timezone()), "month")
+    records, added, size = None, F.lit(None).cast("date"), 0
+    for current in sorted(r["month"] for r in log.select(month.alias("month")).distinct().collect()):
+        extract_new_posts(spark, log.where(month <= F.lit(current)), out)
+        records = recommend_from_files(spark, f"{out}/posts.csv", f"{out}/files", lexicon, out)
+        added = F.when(F.col("post_id") >= size, F.lit(current)).otherwise(added)
+        size = records.count()
+    if records is None:
+        return spark.createDataFrame([], ROUND_SCHEMA)
+    rows = posts_csv.read_posts_csv(spark, f"{out}/posts.csv").select(F.col("row_no").alias("post_id"), "url", "content_path")
+    return (records.join(rows, "post_id").withColumn("month", added)
+            .select("post_id", "month", "url", "title", "content_path", "recommendations"))
+
+
 def recommend_files_of_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts the fetch log's posts to files and recommends from those files alone."""
     out = scratch_path(spark, "extract")
