@@ -210,13 +210,15 @@ def refresh_in_rounds(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replays the fetch log month after month: each month's new posts join the files, then recommendations are renewed.
 
     A post's id is its position in <out>/posts.csv and never changes, nor do its
-    fields and file.  ``month`` is the month (UTC) that added the post.
+    fields and file.  ``month`` is the month (UTC) that added the post.  A month
+    without new posts leaves the recommendations as they are.
     """
     out, lexicon = out_dir or scratch_path(spark, "rounds"), Lexicon.read(spark, data_dir)
     log, month = _log(spark, data_dir), F.trunc(F.to_utc_timestamp("fetched_at", F.current_timezone()), "month")
     records, added, size = None, F.lit(None).cast("date"), 0
     for current in sorted(r["month"] for r in log.select(month.alias("month")).distinct().collect()):
-        extract_new_posts(spark, log.where(month <= F.lit(current)), out)
+        if extract_new_posts(spark, log.where(month <= F.lit(current)), out).isEmpty():
+            continue
         records = recommend_from_files(spark, f"{out}/posts.csv", f"{out}/files", lexicon, out)
         added = F.when(F.col("post_id") >= size, F.lit(current)).otherwise(added)
         size = records.count()

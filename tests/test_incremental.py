@@ -65,6 +65,9 @@ def test_whole_crawl_on_a_small_site(spark, tmp_path):
         (site + "/b", "B", [(2, "A", 1.0)]), (site + "/c", "", []), (site + "/a", "A", [(0, "B", 1.0)])]
     assert sorted(r["value"] for r in spark.read.text(f"{out}/urls").collect()) == [site + x for x in ("/a", "/b", "/c", "/missing")]
     assert [r["url"] for r in spark.read.parquet(f"{out}/not_fetched").collect()] == [site + "/missing"]
+    assert {tuple(r) for r in crawl_run.trace_articles(spark, folder).collect()} == {
+        (site + "/a", "matched"), (site + "/b", "matched"), (site + "/c", "no_terms"), (site + "/d", "unlinked"),
+        (site + "/missing", "failed")}
 
 
 def test_extraction_continues_without_touching_earlier_posts(spark, tmp_path):
@@ -160,3 +163,79 @@ def test_rejected_urls_and_links(spark, tmp_path):
     assert items.count() == 7
     rejected = [r["url"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()]
     assert sorted(rejected, key=str) == sorted(queued[1:], key=str)
+
+
+def test_monthly_rounds_keep_ids_fields_and_files(spark, tmp_path):
+    site, folder, out = "https://h.example", str(tmp_path / "tables"), str(tmp_path / "out")
+
+    def fetched(i, month, url, *args, **kwargs):
+        return (*_fetch(i, site + url, *args, **kwargs)[:6], dt.datetime(2026, month, 1 + i), kwargs.get("html"))
+
+    log = [fetched(5, 1, "/x/a", 2, html=_page("First")), fetched(1, 1, "/b", html=_page("")),
+           # A lower attempt that succeeds later changes nothing; a url that failed before joins in its own month.
+           fetched(2, 2, "/x/a", 1, html=_page("Changed")), fetched(3, 1, "/late", 1, 500), fetched(4, 2, "/late", 2, html=_page("Late", "leaf")),
+           fetched(6, 2, "/y/a", html=_page("Second")), fetched(7, 3, "/lost", 3, 404)]
+    tables = {"fetch_log": spark.createDataFrame(log + log[:2], LOG)}
+    lexicon = _lexicon(spark)
+    tables |= {"stop_words": lexicon.stop_words, "lemma_nouns": lexicon.nouns, "lemma_exceptions": lexicon.exceptions}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    rows = fetch.refresh_in_rounds(spark, folder, out).orderBy("post_id").collect()
+    assert [tuple(r)[:5] for r in rows] == [
+        (0, dt.date(2026, 1, 1), site + "/b", "", "posts/b.txt"), (1, dt.date(2026, 1, 1), site + "/x/a", "First", "posts/a.txt"),
+        (2, dt.date(2026, 2, 1), site + "/late", "Late", "posts/late.txt"), (3, dt.date(2026, 2, 1), site + "/y/a", "Second", "posts/a_1.txt")]
+    assert [[x["id"] for x in r["recommendations"]] for r in rows] == [[1, 3], [0, 3], [], [0, 1]]
+    assert fetch.extract_new_posts(spark, tables["fetch_log"], out).count() == 0
+
+
+def test_listed_urls_get_their_outcome_and_post(spark, tmp_path):
+    site, folder, out = "https://h.example", str(tmp_path), str(tmp_path / "out")
+    log = [_fetch(1, site + "/a", 2, html=_page("Second try")), _fetch(2, site + "/a", 1, html=_page("First try", "one")),
+           _fetch(3, site + "/b", 1, 500), _fetch(4, site + "/c", 3, 404), _fetch(5, site + "/unlisted", html=_page("No"))]
+    spark.createDataFrame(log + log[:1], LOG).write.parquet(f"{folder}/fetch_log.parquet")
+    lines = [f" {site}/a\r", site + "/a", site + "/b", site + "/c", site + "/new", "  ", None]
+    spark.createDataFrame([(1, i, x) for i, x in enumerate(lines)], "list_id long, line_no long, line string") \
+        .write.parquet(f"{folder}/url_list_lines.parquet")
+    got = {tuple(r) for r in fetch.extract_listed_posts(spark, folder, out).drop("tags").collect()}
+    empty = (None,) * 4
+    not_ok = {(site + "/b", "retry"), (site + "/c", "failed"), (site + "/new", "missing")}
+    assert got == {(site + "/a", "ok", "First try", "", "", "one")} | {(*x, *empty) for x in not_ok}
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/not_ok").collect()} == not_ok
+
+
+def test_fetch_plan_spaces_each_host(spark, tmp_path):
+    folder, hosts = str(tmp_path), ["slow.example", "plain.example", "unknown.example"]
+    queued = [(f"https://{hosts[i % 3]}/{i // 2}", i % 2, i % 4, hosts[i % 3], T0 + dt.timedelta(seconds=i % 5)) for i in range(40)]
+    tables = {"frontier": (queued, "url string, priority int, depth int, domain string, discovered_at timestamp"),
+              "seen_urls": ([(queued[0][0],)], "url string"),
+              "host_policies": ([(hosts[0], 5000, T0), (hosts[1], None, None)], "domain string, delay_ms long, last_request_at timestamp")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    first = {}
+    for row in sorted(queued, key=lambda r: (r[4], r[2], r[1])):
+        first.setdefault(row[0], row)
+    del first[queued[0][0]]
+    want, spent = [], dict.fromkeys(hosts, 0)
+    for rank, row in enumerate(sorted(first.values(), key=lambda r: (r[1], r[2], r[4], r[0])), 1):
+        delay = 5000 if row[3] == hosts[0] else 1000
+        want.append((rank, row[0], row[3], delay, spent[row[3]]))
+        spent[row[3]] += delay
+    for n in (None, 7):
+        rows = crawl.plan_fetches(spark, folder, n).orderBy("rank").collect()
+        assert [tuple(r)[:5] for r in rows] == want[:n]
+        assert all(-0.1 * r["delay_ms"] <= r["jitter_ms"] < 0.1 * r["delay_ms"] for r in rows)
+
+
+def test_other_site_by_its_own_selectors(spark, tmp_path):
+    folder, lexicon = str(tmp_path), _lexicon(spark)
+    page = "<nav>river cloud</nav><article><h1>{}</h1><p>{}</p></article>"
+    rows = [(3, "https://o.example/a", page.format("A", "river stone")), (1, "https://o.example/b", page.format("B", "river stone")),
+            (7, "https://o.example/a", page.format("Later copy", "leaf")), (4, "https://o.example/c", page.format("C", "wind")),
+            (5, None, page.format("D", "river stone")), (6, "https://o.example/e", None)]
+    tables = {"pages": spark.createDataFrame(rows, "page_id long, url string, html string"), "stop_words": lexicon.stop_words,
+              "lemma_nouns": lexicon.nouns, "lemma_exceptions": lexicon.exceptions}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    got = {r["post_id"]: (r["url"][-1], r["title"], [x["id"] for x in r["recommendations"]])
+           for r in fetch.recommend_other_site(spark, folder).collect()}
+    assert got == {1: ("b", "B", [3]), 3: ("a", "A", [1]), 4: ("c", "C", [])}
