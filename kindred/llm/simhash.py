@@ -15,7 +15,7 @@ band that many nodes share is cut into blocks, and every pair of blocks is a tas
 of its own.
 
 **Components.**  Each task returns only a spanning forest of the links it found,
-never all pairs of a group, and :func:`kindred.llm.components.connected` joins
+never all pairs of a group, and :func:`kindred.operators.components.connected` joins
 the forests.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred._worker import ship_by_value
-from kindred.llm.components import connected
+from kindred.operators.components import connected
 from kindred.session import stored
 
 ship_by_value(__name__)
