@@ -25,7 +25,7 @@ def recommend_articles(articles: DataFrame, corpus: DataFrame, fitted: Weights,
     counts = tf_ops.term_counts(posts, lexicon.stop_words, lexicon.nouns, lexicon.exceptions, text_col="body")
     vectors = stored(sim.post_vectors(tf_ops.tfidf(counts, fitted.vocab)), "article-vectors")
     # A corpus has each url once, so one more than k leaves k others.
-    pairs = sim.pair_scores(fitted.vectors, vectors, min_score, k + 1, include_self=True)
+    pairs = sim.pair_scores(fitted.vectors, vectors, min_score, k + 1, include_self=True, folder=fitted.folder)
     itself = posts.select("post_id", "url").join(corpus.select(F.col("post_id").alias("id"), "url"), "url").drop("url")
     best = sim.top_k_from_pairs(pairs.join(itself, ["post_id", "id"], "left_anti"), k, min_score)
     nested = nest_recommendations(best, posts, corpus)

@@ -159,3 +159,20 @@ def test_chunks_of_common_and_rare_terms_equal_full_product(monkeypatch, ratio):
         chunks = list(sim._products(lr, lc, left[lr, lc], rr, rc, right[rr, rc], 30, 25, 12))
         assert [l0 for l0, _ in chunks] == np.cumsum([0, *[len(s) for _, s in chunks]])[:-1].tolist()
         assert np.allclose(np.concatenate([s for _, s in chunks]), left @ right.T)
+
+
+def test_top_k_leaves_the_tasks_with_k_rows_a_post(spark):
+    # Forty identical made-up vectors in many small blocks.
+    vectors = sim.post_vectors(spark.createDataFrame([(i, t, w) for i in range(40) for t, w in [(0, 0.6), (1, 0.8)]],
+                                                     "post_id long, term_id long, weight double"))
+    pairs = sim.pair_scores(vectors, min_score=0.4, k=5, block_nnz=10)
+    assert {r["count"] for r in pairs.groupBy("post_id").count().collect()} == {5}
+
+
+def test_all_pairs_leave_a_task_in_small_batches(spark, tmp_path, monkeypatch):
+    _, vectors = _weights(spark, 9)
+    vectors.coalesce(1).write.parquet(str(tmp_path / "vectors"))
+    monkeypatch.setattr(sim, "CHUNK_CELLS", 100)
+    score = sim._scorer(str(tmp_path / "vectors"), 0.0, None, True, 10_000)
+    sizes = [batch.num_rows for batch in score(sim._stored_batches(str(tmp_path / "vectors")))]
+    assert sum(sizes) == sim.cosine_pairs(vectors).count() and max(sizes) <= 100
