@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kindred.operators.tfidf import token_counts
 from kindred.plans.recommend import Lexicon, fit_weights, recommend_corpus
 
 # Six made-up posts: 'post' is in every post (above max_df), 'unique' in one (below min_df),
@@ -62,3 +63,17 @@ def test_upper_bound_is_inclusive(spark):
 def test_no_term_survives(spark):
     got = _as_dict(recommend_corpus(_corpus(spark, POSTS[:2]), _lexicon(spark)))
     assert got == {0: [], 1: []}
+
+
+def test_tokens_are_counted_without_a_shuffle(spark, tmp_path):
+    texts = _corpus(spark, [(0, "", "spark Spark, the cluster spark"), (1, "", "of it"), (2, "", None)])
+    _lexicon(spark).stop_words.write.parquet(str(tmp_path / "stop_words"))
+    counts = token_counts(texts, spark.read.parquet(str(tmp_path / "stop_words")))
+    assert sorted(map(tuple, counts.collect())) == [(0, "cluster", 1), (0, "spark", 3)]
+    assert "Exchange hashpartitioning" not in counts._jdf.queryExecution().toString()
+
+
+def test_vocabulary_and_lemmas_do_not_shuffle_all_terms(spark):
+    w = fit_weights(_corpus(spark, POSTS), _lexicon(spark))
+    # The one shuffle left brings the terms of each post together.
+    assert w.weights._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
