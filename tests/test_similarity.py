@@ -176,3 +176,14 @@ def test_all_pairs_leave_a_task_in_small_batches(spark, tmp_path, monkeypatch):
     score = sim._scorer(str(tmp_path / "vectors"), 0.0, None, True, 10_000)
     sizes = [batch.num_rows for batch in score(sim._stored_batches(str(tmp_path / "vectors")))]
     assert sum(sizes) == sim.cosine_pairs(vectors).count() and max(sizes) <= 100
+
+
+def test_stored_vectors_pass_in_smaller_blocks_than_a_task_scores(spark, tmp_path, monkeypatch):
+    _, vectors = _weights(spark, 9)
+    vectors.coalesce(1).write.parquet(str(tmp_path / "vectors"))
+    monkeypatch.setattr(sim, "PASSING_NNZ", 20)
+    sizes, matches = [], sim.Matcher.matches
+    monkeypatch.setattr(sim.Matcher, "matches", lambda self, right: sizes.append(len(right.terms)) or matches(self, right))
+    score = sim._scorer(str(tmp_path / "vectors"), 0.4, 5, False, 10_000)
+    assert sum(batch.num_rows for batch in score(sim._stored_batches(str(tmp_path / "vectors")))) > 0
+    assert len(sizes) > 1 and max(sizes) < 20 + N_TERMS
