@@ -3,7 +3,8 @@ post-URL discovery and per-URL fetch outcomes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,35 @@ def _keep_state_on_disk(stream: DataFrame) -> None:
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+@contextmanager
+def one_state_part_per_core(spark: SparkSession) -> Iterator[None]:
+    """For the start of a query: its state gets no more parts than the cluster has cores.
+
+    Every micro-batch opens and commits each part of the state, however few rows
+    it has, so hundreds of parts take longer than the data.  A query takes its
+    settings over when it starts and keeps the number of parts in its checkpoint.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), max(1, spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start(path))
+    with one_state_part_per_core(df.sparkSession):
+        return (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+                .trigger(**trigger).start(path))
 
 
 def _start_updates(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
                    trigger: dict | None) -> StreamingQuery:
     """Hands the rows that each micro-batch changed to ``write``, which must give the same result when replayed."""
-    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
+    with one_state_part_per_core(df.sparkSession):
+        return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 second"})).foreachBatch(write).start())
 
 
 def start_new_urls(frontier_stream: DataFrame, sink: str, checkpoint: str,

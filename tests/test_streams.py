@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 import tempfile
 from collections import Counter
@@ -142,3 +143,18 @@ def test_streamed_articles_get_their_related_posts(spark):
     for i, found in got.items():
         assert [x[:2] for x in found] == [x[:2] for x in want[i]]
         assert all(abs(a[2] - b[2]) < 1e-7 for a, b in zip(found, want[i]))
+
+
+def test_state_has_no_more_parts_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 9))
+    try:
+        rows = [(f"u{i}", 1, 1, "h.example", T0 + dt.timedelta(seconds=i)) for i in range(20)]
+        root = _run_in_two_parts(spark, rows, "url string, priority int, depth int, domain string, discovered_at timestamp",
+                                 lambda s, r, c: jobs.start_new_urls(s, f"{r}/sink", c, {"availableNow": True}))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(f"{root}/checkpoint/state/0") if d.isdigit()]) <= cores
+    assert spark.read.parquet(f"{root}/sink").count() == 20
