@@ -11,7 +11,7 @@ from kindred.operators import tfidf as tf_ops
 from kindred.operators.recommend import nest_recommendations
 from kindred.plans.recommend import Lexicon, Weights
 from kindred.session import stored
-from kindred.streaming.jobs import successful_posts
+from kindred.streaming.jobs import one_state_part_per_core, successful_posts
 
 
 def recommend_articles(articles: DataFrame, corpus: DataFrame, fitted: Weights, lexicon: Lexicon,
@@ -48,5 +48,6 @@ def start_recommend_posts(log_stream: DataFrame, corpus: DataFrame, fitted: Weig
         recommend_articles(spark.read.parquet(path), corpus, fitted, lexicon) \
             .write.mode("overwrite").parquet(f"{out}/recommendations/batch_id={batch_id}")
 
-    return (successful_posts(log_stream).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 minute"})).foreachBatch(write).start())
+    with one_state_part_per_core(spark):
+        return (successful_posts(log_stream).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 minute"})).foreachBatch(write).start())
