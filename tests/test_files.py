@@ -86,3 +86,16 @@ def test_url_list_append_and_clean(spark):
     url_list.write_url_list(cleaned, path)
     url_list.write_url_list(cleaned, path)
     assert url_list.read_url_list(spark, path).count() == 6
+
+
+def test_files_are_read_in_few_tasks(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        (tmp_path / "a" / "b").mkdir(parents=True)
+        (tmp_path / "a" / "b" / "c.txt").write_text("One")
+        texts = content_files.read_content_files(spark, str(tmp_path))
+        assert texts.rdd.getNumPartitions() <= content_files.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        assert [tuple(r) for r in texts.collect()] == [("a/b/c.txt", "one")]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
